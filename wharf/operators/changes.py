@@ -77,7 +77,7 @@ def change_key_conflicts(changes: DataFrame, key: str, id_col: str, ts_col: str)
     size of the group at the greatest time.
     """
     valid = valid_changes(changes, [key])
-    distinct_ids = valid.groupBy(key, ts_col, id_col).agg()
+    distinct_ids = valid.select(key, ts_col, id_col).distinct()
     per_time = distinct_ids.groupBy(key, ts_col).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_time.groupBy(key).agg(
         F.sum("n").alias("n_changes"),

@@ -74,18 +74,31 @@ def column_cardinality_estimate(
     """HyperLogLog++ estimate of distinct non-NULL values of every column.
 
     ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps
-    estimates within 5% with a wide margin while each sketch stays a few
-    kilobytes, merged map-side.
+    estimates within 5% with a wide margin. Each table is scanned once: its
+    columns are stacked into (column, 64-bit hash of the value) pairs and
+    sketched per column in one grouped aggregation, combined map-side. One
+    sketch buffer serves every column, whatever their number and types;
+    text and bytes hash exactly as stored.
     """
     parts = []
     for table, cols in sorted(_catalog_columns(catalog, schema, binary_only=False).items()):
         df = source.read(spark, table)
-        aggs = [
-            F.approx_count_distinct(_source_column(df, c), rsd).cast("double").alias(f"{c.lower()}__approx_distinct")
-            for c in cols
-        ]
+        pairs = df.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(
+                            F.lit(c.lower()).alias("column_name"),
+                            F.when(_source_column(df, c).isNotNull(), F.xxhash64(_source_column(df, c))).alias("h"),
+                        )
+                        for c in cols
+                    ]
+                )
+            )
+        )
         parts.append(
-            rows_per_column(df.agg(*aggs), [c.lower() for c in cols], ["approx_distinct"], {"table_name": F.lit(table.lower())})
+            pairs.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+            .select(F.lit(table.lower()).alias("table_name"), "column_name", "approx_distinct")
         )
     return union_all(parts)
 
