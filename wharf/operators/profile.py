@@ -69,16 +69,16 @@ def blob_size_profile(spark: SparkSession, source, catalog: DataFrame, schema: s
 
 
 def column_cardinality_estimate(
-    spark: SparkSession, source, catalog: DataFrame, schema: str, rsd: float = 0.01
+    spark: SparkSession, source, catalog: DataFrame, schema: str, lg_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values of every column.
-
-    ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps
-    estimates within 5% with a wide margin. Each table is scanned once: its
-    columns are stacked into (column, 64-bit hash of the value) pairs and
-    sketched per column in one grouped aggregation, combined map-side. One
-    sketch buffer serves every column, whatever their number and types;
-    text and bytes hash exactly as stored.
+    """HyperLogLog estimate of distinct non-NULL values of every column.
+
+    Each table is scanned once: its columns are stacked into (column, 64-bit
+    hash of the value) pairs and sketched per column in one grouped
+    aggregation of mergeable DataSketches HLL sketches, combined map-side.
+    With ``lg_k = 14`` a sketch has 16,384 buckets (about 8 KB) and a
+    relative standard error near 0.8%, so estimates stay within 5% with a
+    wide margin. Text and bytes hash exactly as stored.
     """
     parts = []
     for table, cols in sorted(_catalog_columns(catalog, schema, binary_only=False).items()):
@@ -97,7 +97,8 @@ def column_cardinality_estimate(
             )
         )
         parts.append(
-            pairs.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"))
+            pairs.groupBy("column_name")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_k)).cast("double").alias("approx_distinct"))
             .select(F.lit(table.lower()).alias("table_name"), "column_name", "approx_distinct")
         )
     return union_all(parts)
