@@ -25,9 +25,36 @@ def run_time(as_of: datetime | str | None = None) -> datetime:
     return as_of
 
 
+def ntz_literal(value: datetime | str) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock value, independent of any time zone
+    (built from ISO text, so neither the Python process nor the session zone
+    shifts it)."""
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def time_literal(as_of: datetime | str | None = None) -> Column:
     """A TIMESTAMP_NTZ literal for the run time."""
-    return F.lit(run_time(as_of)).cast("timestamp_ntz")
+    return ntz_literal(run_time(as_of))
+
+
+def hours_between(start: Column | str, end: Column | str) -> Column:
+    """Exact wall-clock hours from ``start`` to ``end`` (TIMESTAMP_NTZ), as a double.
+
+    Subtracting wall-clock timestamps gives a day-time interval with no time
+    zone involved, so daylight-saving changes of the session zone do not
+    shift the result.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    span = e.cast("timestamp_ntz") - s.cast("timestamp_ntz")
+    seconds = (
+        F.extract(F.lit("DAY"), span).cast("decimal(20,6)") * 86400
+        + F.extract(F.lit("HOUR"), span).cast("decimal(20,6)") * 3600
+        + F.extract(F.lit("MINUTE"), span).cast("decimal(20,6)") * 60
+        + F.extract(F.lit("SECOND"), span).cast("decimal(20,6)")
+    )
+    return seconds.cast("double") / F.lit(3600.0)
 
 
 def stamp(df: DataFrame, column: str, as_of: datetime | str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wharf.functions.time import hours_between
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -107,7 +109,7 @@ def late_changes(
     all strictly later event times (a suffix minimum), which is joined back.
     """
     valid = valid_changes(changes, [key]).dropDuplicates([id_col])
-    lag_hours = F.timestamp_diff("MICROSECOND", F.col(event_ts), F.col(arrival_ts)) / F.lit(3_600_000_000.0)
+    lag_hours = hours_between(event_ts, arrival_ts)
     per_time = (
         valid.filter(F.col(event_ts).isNotNull() & F.col(arrival_ts).isNotNull())
         .groupBy(key, event_ts)

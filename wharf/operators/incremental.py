@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.binary import override_types
+from wharf.functions.time import ntz_literal
 from wharf.operators.scd import scd1_merge
 from wharf.sources import warehouse
 
@@ -35,7 +36,7 @@ def select_since(source_df: DataFrame, ts_col: str, watermark: datetime) -> Data
     The comparison is a plain filter on the scan, so it reaches the Parquet
     reader (or the database, for a JDBC source) as a pushed predicate.
     """
-    since = source_df.filter(F.col(ts_col) > F.lit(watermark).cast("timestamp_ntz"))
+    since = source_df.filter(F.col(ts_col) > ntz_literal(watermark))
     return override_types(since, binary="hex")
 
 

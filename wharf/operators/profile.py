@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.binary import content_key
+from wharf.session import scratch_dir
 from wharf.operators.combine import rows_per_column, union_all
 from wharf.plans.catalog import in_schema, integer_primary_keys
 from wharf.functions.binary import is_binary_type
@@ -214,15 +215,18 @@ def hot_keys(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFram
 def duplicate_content(df: DataFrame, id_col: str, content_col: str) -> DataFrame:
     """Rows whose bytes equal those of at least one other row (NULLs ignored).
 
-    Rows are grouped by :func:`content_key` (the bytes, or their SHA-256 for
-    values over 32 bytes), so only short keys are shuffled. The small
-    per-content summary is joined back to the rows; a placeholder image
-    shared by many rows is a hot key there, which adaptive skew-join handling
+    Each row is reduced once to (id, :func:`content_key`, size): the bytes, or
+    their SHA-256 for values over 32 bytes. These short rows are checkpointed
+    to the shared checkpoint folder, so the blobs are read and hashed once
+    although the keys are used twice: grouped (counted and combined
+    map-side) and joined back to the rows. A placeholder image shared by
+    many rows is a hot key in that join, which adaptive skew-join handling
     splits across tasks.
     """
+    scratch_dir(df.sparkSession)
     keyed = df.filter(F.col(content_col).isNotNull()).select(
         F.col(id_col), content_key(content_col).alias("_ck"), F.length(content_col).cast("long").alias("nbytes")
-    )
+    ).checkpoint(eager=True)
     groups = (
         keyed.groupBy("_ck")
         .agg(F.count(F.lit(1)).alias("n_copies"), F.min(id_col).alias("canonical_id"))

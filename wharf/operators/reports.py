@@ -15,7 +15,8 @@ def sales_by_product_month(detail: DataFrame, header: DataFrame) -> DataFrame:
     and month cross the shuffle; adaptive skew-join handling splits an order
     with very many lines. The final aggregation is combined map-side.
     """
-    months = header.select("salesorderid", F.date_format("orderdate", "yyyy-MM").alias("month"))
+    month = F.format_string("%04d-%02d", F.year("orderdate"), F.month("orderdate"))
+    months = header.select("salesorderid", month.alias("month"))
     lines = detail.select("salesorderid", "productid", "orderqty", line_amount().alias("amount"))
     return (
         lines.join(months, "salesorderid")
@@ -41,13 +42,15 @@ def top_products_by_revenue(detail: DataFrame, product: DataFrame, n: int = 10)
     """The ``n`` products with the greatest revenue (ties to the smaller id), named.
 
     Revenue per product is aggregated map-side first; the top ``n`` is taken
-    without a global sort (take-ordered), and only those ``n`` rows, a side of
-    proven size, are broadcast to look up the names.
+    without a global sort (take-ordered). The names are looked up by a semi
+    join that broadcasts only the ``n`` top keys (a side of proven size) and
+    streams the product table, so product is never shuffled or broadcast;
+    the final outer join has at most ``n`` rows per product key on each side.
     """
     revenue = detail.groupBy("productid").agg(round_money(F.sum(line_amount())).alias("revenue"))
     top = revenue.orderBy(F.col("revenue").desc(), F.col("productid").asc()).limit(n)
-    names = product.select("productid", "name")
-    ranked = names.join(F.broadcast(top), "productid", "right")
+    names = product.select("productid", "name").join(F.broadcast(top.select("productid")), "productid", "left_semi")
+    ranked = top.join(names, "productid", "left")
     order = Window.orderBy(F.col("revenue").desc(), F.col("productid").asc())
     return ranked.select(
         F.row_number().over(order).cast("int").alias("rank"), "productid", "name", "revenue"
