@@ -14,6 +14,11 @@ from pyspark.sql import SparkSession
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
+def stored_tables(spark, database: str) -> set[str]:
+    """Names of the catalog tables of a database (temporary views excluded)."""
+    return {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
+
+
 def data_folder(name: str) -> str:
     return os.path.join(DATA_DIR, name)
 

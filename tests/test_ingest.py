@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tests.conftest import stored_tables
+
 import pytest
 
 from wharf.operators.ingest import conversion_frame, ingest_schema, plan_schema
@@ -74,7 +76,7 @@ def test_ingest_routes_converts_and_orders(spark, cat, db):
 def test_only_selected_routes(spark, cat, db):
     summary = ingest_schema(spark, MemorySource(spark), cat, "shop", db, routes=["blob"]).collect()
     assert [r["table_name"] for r in summary] == ["mixed"]
-    assert {t.name for t in spark.catalog.listTables(db)} == {"mixed"}
+    assert stored_tables(spark, db) == {"mixed"}
 
 
 def test_resume_keeps_finished_tables_and_rebuilds_unfinished(spark, cat, db):
@@ -87,7 +89,7 @@ def test_resume_keeps_finished_tables_and_rebuilds_unfinished(spark, cat, db):
     assert summary == {"culture": (2, "kept"), "address": (2, "loaded"), "mixed": (2, "loaded"), "digest": (1, "loaded")}
     again = {r["table_name"]: r["status"] for r in ingest_schema(spark, src, cat, "shop", db).collect()}
     assert set(again.values()) == {"kept"}
-    assert {t.name for t in spark.catalog.listTables(db)} == {"culture", "address", "mixed", "digest"}
+    assert stored_tables(spark, db) == {"culture", "address", "mixed", "digest"}
 
 
 def test_existing_table_is_an_error_without_resume(spark, cat, db):
@@ -99,4 +101,4 @@ def test_existing_table_is_an_error_without_resume(spark, cat, db):
 def test_one_failing_table_fails_the_job_after_the_others(spark, cat, db):
     with pytest.raises(RuntimeError, match="address"):
         ingest_schema(spark, MemorySource(spark, broken={"address"}), cat, "shop", db)
-    assert {t.name for t in spark.catalog.listTables(db)} == {"culture", "mixed", "digest"}
+    assert stored_tables(spark, db) == {"culture", "mixed", "digest"}

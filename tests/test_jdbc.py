@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from wharf.sources.jdbc import JdbcSource, split_predicates
+from wharf.sources.jdbc import JdbcSource, point_predicates, split_predicates
 
 
 @pytest.mark.parametrize("lo, hi, parts", [(1, 100, 4), (5, 5, 4), (-10, 3, 3), (0, 2**40, 7)])
@@ -24,3 +24,12 @@ def test_each_row_in_exactly_one_range(spark, lo, hi, parts):
 def test_credentials_stay_out_of_repr():
     src = JdbcSource("jdbc:mysql://db/shop", {"user": "etl", "password": "made-up-secret"})
     assert "made-up-secret" not in repr(src)
+
+
+def test_point_predicates_split_skewed_keys(spark):
+    keys = [None] + [7] * 50 + list(range(100, 150))
+    spark.createDataFrame([(k,) for k in keys], "k bigint").createOrReplaceTempView("skewed_keys")
+    preds = point_predicates("k", [7, 7, 120, 130])
+    hits = [spark.sql(f"SELECT count(*) FROM skewed_keys WHERE {p}").first()[0] for p in preds]
+    assert hits == [1, 70, 10, 20]
+    assert sum(hits) == len(keys)

@@ -5,6 +5,8 @@ The change feed is made up for the test.
 
 from __future__ import annotations
 
+from tests.conftest import stored_tables
+
 import os
 import tempfile
 from datetime import datetime, timedelta
@@ -82,4 +84,4 @@ def test_restart_neither_skips_nor_reapplies(spark, db):
     _run(spark, landing, table, root)
     _run(spark, landing, table, root)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == _expected(spark, df)
-    assert {t.name for t in spark.catalog.listTables(db)} == {"dim"}
+    assert stored_tables(spark, db) == {"dim"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tests.conftest import stored_tables
+
 from datetime import datetime
 
 import pytest
@@ -45,7 +47,7 @@ def test_replace_reading_itself(spark, db):
     warehouse.load(_orders(spark), name, "errorifexists")
     out = warehouse.replace_table(spark, name, lambda cur: cur.filter(F.col("status") == 0))
     assert sorted(r["k"] for r in out.collect()) == list(range(0, 50, 5))
-    assert spark.catalog.listTables(db)[0].name == "t" and len(spark.catalog.listTables(db)) == 1
+    assert stored_tables(spark, db) == {"t"}
 
 
 def _keep_status0(cur):
@@ -65,11 +67,11 @@ def test_rerun_after_stop_at_each_step(spark, db, stop_after):
     if stop_after == "published":
         warehouse.rename(spark, warehouse.stage_name(name), name)
     # Old or new rows are always recoverable.
-    present = {t.name for t in spark.catalog.listTables(db)}
+    present = stored_tables(spark, db)
     assert "t" in present or "t__backup" in present
     out = warehouse.replace_table(spark, name, _keep_status0)
     assert sorted(r["k"] for r in out.collect()) == list(range(0, 50, 5))
-    assert {t.name for t in spark.catalog.listTables(db)} == {"t"}
+    assert stored_tables(spark, db) == {"t"}
 
 
 def test_stage_left_unmarked_is_discarded(spark, db):

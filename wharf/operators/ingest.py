@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharf.functions.binary import binary_as_hex, is_binary_type
-from wharf.plans.catalog import in_schema, table_routes
+from wharf.functions.binary import binary_as_hex, is_binary_type, is_blob_type, is_varbinary_type
+from wharf.plans.catalog import in_schema, route_expr
 from wharf.sources import warehouse
 
 log = logging.getLogger(__name__)
@@ -51,21 +51,26 @@ class TablePlan:
 
 
 def plan_schema(catalog: DataFrame, schema: str, routes: Iterable[str] | None = None) -> list[TablePlan]:
-    """Per table of ``schema``: route and (column, is_binary) pairs by ordinal position."""
-    cols = in_schema(catalog, schema).select(
-        "table_schema",
-        "table_name",
-        "ordinal_position",
-        "column_name",
-        is_binary_type("data_type").alias("is_binary"),
-    )
-    per_table = cols.groupBy("table_schema", "table_name").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal_position", "column_name", "is_binary"))).alias("columns")
+    """Per table of ``schema``: route and (column, is_binary) pairs by ordinal position.
+
+    One aggregation over the schema's catalog rows; only its result (one row
+    per table) reaches the driver.
+    """
+    per_table = (
+        in_schema(catalog, schema)
+        .groupBy("table_schema", "table_name")
+        .agg(
+            F.array_sort(
+                F.collect_list(F.struct("ordinal_position", "column_name", is_binary_type("data_type").alias("is_binary")))
+            ).alias("columns"),
+            F.max(is_blob_type("data_type").cast("int")).alias("has_blob"),
+            F.max(is_varbinary_type("data_type").cast("int")).alias("has_varbinary"),
+        )
+        .select("table_name", "columns", route_expr(F.col("has_blob") == 1, F.col("has_varbinary") == 1).alias("route"))
     )
-    routed = per_table.join(table_routes(catalog, schema), ["table_schema", "table_name"])
     wanted = set(routes) if routes is not None else None
     plans = []
-    for r in routed.select("table_name", "route", "columns").collect():
+    for r in per_table.collect():
         if wanted is not None and r["route"] not in wanted:
             continue
         plans.append(TablePlan(r["table_name"], r["route"], [(c["column_name"], bool(c["is_binary"])) for c in r["columns"]]))

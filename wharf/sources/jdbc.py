@@ -37,6 +37,25 @@ def split_predicates(column: str, lo: int, hi: int, partitions: int) -> list[str
     return preds
 
 
+def point_predicates(column: str, points: list[int]) -> list[str]:
+    """WHERE clauses for ranges cut at measured split points.
+
+    ``points`` are ascending key values, for example from
+    :func:`wharf.operators.profile.balanced_split_points` over the previous
+    warehouse copy, so that a skewed key gets ranges of nearly equal row
+    counts instead of equal width. Range i covers ``[p_(i-1), p_i)``; the first
+    range also takes NULL keys and the last everything from the last point on.
+    Repeated points collapse, so no range is empty by construction.
+    """
+    cuts = sorted(set(points))
+    if not cuts:
+        return ["1 = 1"]
+    preds = [f"{column} < {cuts[0]} OR {column} IS NULL"]
+    preds += [f"{column} >= {lo} AND {column} < {hi}" for lo, hi in zip(cuts, cuts[1:])]
+    preds.append(f"{column} >= {cuts[-1]}")
+    return preds
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """A relational source reached through Spark's JDBC reader."""
@@ -80,6 +99,11 @@ class JdbcSource:
         preds = split_predicates(column, int(lo), int(hi), partitions)
         return spark.read.jdbc(self.url, table, predicates=preds, properties=self._props())
 
+    def read_at_points(self, spark: SparkSession, table: str, column: str, points: list[int]) -> DataFrame:
+        """Read a table in ranges cut at ``points`` (see :func:`point_predicates`)."""
+        preds = point_predicates(column, points)
+        return spark.read.jdbc(self.url, table, predicates=preds, properties=self._props())
+
     def columns(self, spark: SparkSession, schema: str) -> DataFrame:
         """The source's column catalog for one schema (information_schema.columns)."""
         query = (
