@@ -146,3 +146,26 @@ def test_order_by_required_for_raw_feeds(spark):
 
     with pytest.raises(ValueError):
         latest_per_key(_change(spark), ["cultureid"], [])
+
+
+def test_bucketed_dimension_is_not_shuffled_and_keeps_its_layout(spark, db):
+    table = f"{db}.dim"
+    dim = spark.range(2000).select(F.col("id").alias("k"), (F.col("id") % 7).cast("string").alias("v"))
+    layout = warehouse.Buckets(8, ("k",))
+    warehouse.load(dim, table, "errorifexists", layout)
+    changes = spark.range(0, 4000, 3).select(F.col("id").alias("k"), F.lit("new").alias("v"), F.col("id").alias("o"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = scd1_upsert(spark.table(table), changes, ["k"], ["o"])
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        dim_branch = plan.split("SortMergeJoin")[1].split("Sort [")[1]
+        assert "Exchange" not in dim_branch and "dim" in dim_branch
+        out = publish_scd1(spark, table, changes, ["k"], ["o"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert warehouse.bucket_layout(spark, table) == layout
+    assert out.count() == 2000 + len(range(2001, 4000, 3))
+    assert out.filter(F.col("v") == "new").count() == len(range(0, 4000, 3))

@@ -32,6 +32,13 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return source(folder).read(spark, table)
 
 
+def key_buckets(spark: SparkSession, *keys: str) -> warehouse.Buckets:
+    """Bucket layout for a dimension keyed by ``keys``: one bucket per shuffle
+    partition of the session, so a change set shuffled to the same number of
+    partitions meets the dimension bucket for bucket."""
+    return warehouse.Buckets(int(spark.conf.get("spark.sql.shuffle.partitions")), tuple(keys))
+
+
 def run_database(spark: SparkSession, purpose: str) -> str:
     """Create a fresh database for one run below the shared checkpoint folder."""
     name = f"{purpose}_{run_token()}"

@@ -17,6 +17,7 @@ from wharf.jobs.common import (
     AS_OF,
     CHANGE_ID,
     CHANGE_ORDER,
+    key_buckets,
     read,
     run_database,
 )
@@ -180,7 +181,7 @@ def dimension_scd1_update(spark: SparkSession, folder: str) -> DataFrame:
     """
     db = run_database(spark, "dim")
     table = f"{db}.address"
-    warehouse.load(read(spark, folder, "address"), table, "errorifexists")
+    warehouse.load(read(spark, folder, "address"), table, "errorifexists", key_buckets(spark, ADDRESS_KEY))
     return publish_scd1(
         spark, table, _changes(spark, folder), [ADDRESS_KEY], CHANGE_ORDER,
         stamp_column="modifieddate", as_of=AS_OF,

@@ -22,13 +22,6 @@ from wharf.operators.combine import sum_parts
 from wharf.sources import warehouse
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def conform(rows: DataFrame, like: DataFrame, stamp_column: str | None = None, as_of=None) -> DataFrame:
     """Project ``rows`` onto the columns, order and types of ``like``; stamp one column."""
     out = []
@@ -54,14 +47,31 @@ def scd1_merge(
     with ``replace_where`` every dimension row for which it is TRUE is dropped
     as well (NULL counts as not TRUE), which is how a key can be renamed.
     Incoming rows get ``as_of`` in ``stamp_column`` when one is named.
+
+    Changes with a NULL in a key column are never applied, so comparing keys
+    with plain equality is exactly the NULL-safe comparison; as an equi-join
+    on the bare key columns it lets a dimension bucketed by its key be
+    joined without being shuffled.
     """
+    winners = winners.filter(F.lit(True) if not keys else _all_not_null(keys))
     kept = dim if replace_where is None else dim.filter(~F.coalesce(replace_where, F.lit(False)))
-    changed_keys = winners.select(*keys)
-    kept = kept.join(changed_keys, _key_match(kept, changed_keys, keys), "left_anti")
+    changed_keys = winners.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        c = kept[k] == changed_keys[f"_key{i}"]
+        cond = c if cond is None else cond & c
+    kept = kept.join(changed_keys, cond, "left_anti")
     incoming = conform(winners, dim, stamp_column, as_of)
     return kept.unionByName(incoming)
 
 
+def _all_not_null(keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
 def scd1_upsert(
     dim: DataFrame,
     changes: DataFrame,

@@ -15,11 +15,15 @@ is better run against a table format with atomic swaps.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.session import run_token
+
 ROLE = "wharf.role"
 ROW_COUNT = "wharf.row_count"
 FORMAT = "parquet"
@@ -38,6 +42,29 @@ def backup_name(name: str) -> str:
     return f"{name}__backup"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Hash-bucketed layout of a table: ``count`` buckets on ``columns``.
+
+    A dimension stored bucketed by its key is read already partitioned by
+    that key, so joining it with a change set on the key shuffles only the
+    change set, never the dimension.
+    """
+
+    count: int
+    columns: tuple[str, ...]
+
+
+def bucket_layout(spark: SparkSession, name: str) -> Buckets | None:
+    """The bucket layout of a catalog table, or None."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    info = {r["col_name"]: r["data_type"] for r in rows}
+    if "Num Buckets" not in info or "Bucket Columns" not in info:
+        return None
+    columns = tuple(re.findall(r"`((?:[^`]|``)+)`", info["Bucket Columns"]))
+    return Buckets(int(info["Num Buckets"]), tuple(c.replace("``", "`") for c in columns))
+
+
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the warehouse database if it is missing."""
     where = f" LOCATION '{location}'" if location else ""
@@ -79,26 +106,53 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def create_table(
-    df: DataFrame, name: str, properties: Mapping[str, str] | None = None, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    name: str,
+    properties: Mapping[str, str] | None = None,
+    partition_by: Sequence[str] = (),
+    buckets: Buckets | None = None,
 ) -> None:
-    """Store a query result as a new Parquet table; fails if the name is taken."""
-    writer = df.writeTo(name).using(FORMAT)
-    for key, value in (properties or {}).items():
-        writer = writer.tableProperty(key, value)
-    if partition_by:
-        writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
-    writer.create()
+    """Store a query result as a new Parquet table; fails if the name is taken.
 
-
-def load(df: DataFrame, name: str, mode: str) -> None:
+    Properties (and the bucket layout, if any) are part of the same CREATE
+    statement, so the table never exists without them.
+    """
+    if buckets is None:
+        writer = df.writeTo(name).using(FORMAT)
+        for key, value in (properties or {}).items():
+            writer = writer.tableProperty(key, value)
+        if partition_by:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+        writer.create()
+        return
+    view = f"_wharf_ctas_{run_token()}"
+    df.createOrReplaceTempView(view)
+    try:
+        props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
+        parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})" if partition_by else ""
+        cols = ", ".join(quote_name(c) for c in buckets.columns)
+        df.sparkSession.sql(
+            f"CREATE TABLE {quote_name(name)} USING {FORMAT}{parts} CLUSTERED BY ({cols}) INTO {buckets.count} BUCKETS"
+            + (f" TBLPROPERTIES ({props})" if props else "")
+            + f" AS SELECT * FROM {view}"
+        )
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+
+
+def load(df: DataFrame, name: str, mode: str, buckets: Buckets | None = None) -> None:
     """Load rows into a warehouse table with an explicit save mode.
 
     ``errorifexists`` creates the table and fails if it exists; ``append``
-    adds rows by column name (creating the table on first use).
+    adds rows by column name (creating the table on first use). ``buckets``
+    stores a new table hash-bucketed on its key columns.
     """
     if mode not in ("errorifexists", "append", "overwrite", "ignore"):
         raise ValueError(f"unknown save mode {mode!r}")
-    df.write.format(FORMAT).mode(mode).saveAsTable(name)
+    writer = df.write.format(FORMAT).mode(mode)
+    if buckets is not None:
+        writer = writer.bucketBy(buckets.count, *buckets.columns)
+    writer.saveAsTable(name)
 
 
 def insert_rows(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> None:
@@ -130,18 +184,23 @@ def recover(spark: SparkSession, name: str) -> None:
         drop_owned(spark, stage)
 
 
-def write_stage(df: DataFrame, name: str, properties: Mapping[str, str] | None = None) -> int:
+def write_stage(
+    df: DataFrame, name: str, properties: Mapping[str, str] | None = None, buckets: Buckets | None = None
+) -> int:
     """Write all new rows to the stage table and return how many there are.
 
-    The row count is observed during the write (no second scan) and recorded
-    as a table property after the write has finished, which marks the stage
-    as complete.
+    The stage takes the bucket layout of the published table (or ``buckets``
+    for a new one), so a replacement keeps the table's layout. The row count
+    is observed during the write (no second scan) and recorded as a table
+    property after the write has finished, which marks the stage as complete.
     """
     spark = df.sparkSession
     stage = stage_name(name)
-    obs = Observation(f"rows_{abs(hash(stage))}")
+    if buckets is None and table_exists(spark, name):
+        buckets = bucket_layout(spark, name)
+    obs = Observation(f"rows_{run_token()}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    create_table(observed, stage, {ROLE: "stage", **(properties or {})})
+    create_table(observed, stage, {ROLE: "stage", **(properties or {})}, buckets=buckets)
     count = int(obs.get["n"])
     set_properties(spark, stage, {ROW_COUNT: str(count)})
     return count
@@ -184,12 +243,18 @@ def replace_table(
     return spark.table(name)
 
 
-def publish_new(spark: SparkSession, df: DataFrame, name: str, properties: Mapping[str, str] | None = None) -> int:
+def publish_new(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    properties: Mapping[str, str] | None = None,
+    buckets: Buckets | None = None,
+) -> int:
     """Create ``name`` from ``df`` through a stage, so that a table under its final
     name is always complete. Returns the number of rows written."""
     recover(spark, name)
     if table_exists(spark, name):
         raise RuntimeError(f"table {name} already exists")
-    count = write_stage(df, name, properties)
+    count = write_stage(df, name, properties, buckets)
     swap_in(spark, name)
     return count
