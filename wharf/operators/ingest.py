@@ -107,7 +107,7 @@ def ingest_schema(
     database: str,
     routes: Sequence[str] | None = None,
     resume: bool = True,
-    max_parallel: int = 4,
+    max_parallel: int = 8,
     database_location: str | None = None,
 ) -> DataFrame:
     """Copy the tables of ``schema`` (optionally only some routes) into ``database``.

@@ -202,7 +202,7 @@ def write_stage(
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
     create_table(observed, stage, {ROLE: "stage", **(properties or {})}, buckets=buckets)
     count = int(obs.get["n"])
-    set_properties(spark, stage, {ROW_COUNT: str(count)})
+    set_properties(spark, stage, {ROW_COUNT: str(count), ROLE: "published"})
     return count
 
 
@@ -213,7 +213,6 @@ def swap_in(spark: SparkSession, name: str) -> None:
         set_properties(spark, name, {ROLE: "backup"})
         rename(spark, name, backup)
     rename(spark, stage, name)
-    set_properties(spark, name, {ROLE: "published"})
 
 
 def cleanup(spark: SparkSession, name: str) -> None:
