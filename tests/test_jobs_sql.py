@@ -46,6 +46,8 @@ CASES = [
     (dimension.duplicate_change_rows, dimension.DUPLICATE_ROWS_SQL),
     (dimension.dimension_scd1_update, dimension.ADDRESS_UPSERT_SQL),
     (dimension.culture_scd1_refresh, dimension.CULTURE_REFRESH_SQL),
+    (dimension.change_text_anomalies, dimension.TEXT_ANOMALIES_SQL),
+    (dimension.scd1_rerun_check, dimension.RERUN_CHECK_SQL),
     (dimension.culture_scd1_keyed, dimension.CULTURE_KEYED_SQL),
     (dimension.stamp_modified_time, dimension.STAMP_SQL),
     (dimension.source_timezone_utc, dimension.TIMEZONE_SQL),
@@ -86,3 +88,14 @@ def test_culture_refresh_and_keyed_update_differ_only_in_ar_rows(spark, small):
     assert sum(refreshed.values()) == 30 and sum(keyed.values()) == 36
     assert refreshed - keyed == {}
     assert all("ar" in r[0] for r in (keyed - refreshed).elements())
+
+
+def test_storage_report_after_build(spark, small):
+    import duckdb
+
+    report = {r["table_name"]: r for r in ingest.warehouse_storage_report(spark, small).collect()}
+    assert sorted(report) == ["address", "culture", "document_file", "order_detail", "order_header", "product", "product_photo"]
+    for table, r in report.items():
+        exact = duckdb.sql(f"SELECT count(*) FROM '{small}/{table}.parquet'").fetchone()[0]
+        assert r["row_count"] == exact
+        assert r["n_files"] >= 1 and r["bytes"] > 0

@@ -22,6 +22,7 @@ from wharf.jobs.common import (
     run_database,
 )
 from wharf.operators import changes as ch
+from wharf.operators.verify import table_differences
 from wharf.operators.scd import change_summary, publish_scd1, quarantine, scd1_upsert
 from wharf.sources import warehouse
 
@@ -100,6 +101,23 @@ u AS (SELECT change_id, count(*) AS variants FROM (SELECT DISTINCT * FROM addres
 SELECT c.change_id, c.copies::BIGINT AS copies, u.variants = 1 AS identical FROM c JOIN u USING (change_id)
 """
 
+TEXT_ANOMALIES_SQL = """
+WITH v AS (SELECT DISTINCT change_id, addressid, addressline1, addressline2, city, postalcode
+           FROM address_changes WHERE addressid IS NOT NULL),
+p AS (
+  SELECT v.change_id, v.addressid, 'addressline1' AS column_name, a.addressline1 AS current_value, v.addressline1 AS incoming_value
+  FROM v JOIN address a ON a.addressid = v.addressid
+  UNION ALL SELECT v.change_id, v.addressid, 'addressline2', a.addressline2, v.addressline2 FROM v JOIN address a ON a.addressid = v.addressid
+  UNION ALL SELECT v.change_id, v.addressid, 'city', a.city, v.city FROM v JOIN address a ON a.addressid = v.addressid
+  UNION ALL SELECT v.change_id, v.addressid, 'postalcode', a.postalcode, v.postalcode FROM v JOIN address a ON a.addressid = v.addressid)
+SELECT * FROM p
+WHERE current_value <> incoming_value AND lower(trim(current_value)) = lower(trim(incoming_value))
+"""
+
+RERUN_CHECK_SQL = f"""
+SELECT count(*)::BIGINT AS n_first, count(*)::BIGINT AS n_second, 0::BIGINT AS n_differing FROM ({ADDRESS_UPSERT_SQL})
+"""
+
 CULTURE_REFRESH_SQL = """
 SELECT * FROM culture WHERE cultureid NOT LIKE '%ar%' AND cultureid <> 'AR'
 UNION ALL SELECT 'AR', 'Arabic', TIMESTAMP '2025-06-01 00:00:00'
@@ -230,3 +248,23 @@ def source_timezone_utc(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["orderdate", "duedate", "shipdate", "modifieddate"]
     df = read(spark, folder, "order_header").select("salesorderid", *cols)
     return to_utc(df, cols, "America/Sao_Paulo")
+
+
+ADDRESS_TEXT_COLUMNS = ["addressline1", "addressline2", "city", "postalcode"]
+
+
+def change_text_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed values that differ from the current address only by case or surrounding blanks."""
+    return ch.text_anomalies(
+        _changes(spark, folder), read(spark, folder, "address"), ADDRESS_KEY, CHANGE_ID, ADDRESS_TEXT_COLUMNS
+    )
+
+
+def scd1_rerun_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the Type 1 update of address twice with the same run time and count the
+    rows that differ between the two results (a correct update gives 0)."""
+    changes = _changes(spark, folder)
+    once = scd1_upsert(read(spark, folder, "address"), changes, [ADDRESS_KEY], CHANGE_ORDER,
+                       stamp_column="modifieddate", as_of=AS_OF)
+    twice = scd1_upsert(once, changes, [ADDRESS_KEY], CHANGE_ORDER, stamp_column="modifieddate", as_of=AS_OF)
+    return table_differences(once, twice, [ADDRESS_KEY])

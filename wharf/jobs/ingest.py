@@ -159,3 +159,10 @@ def blob_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 def column_cardinality_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct values of every source column (HyperLogLog++)."""
     return profile.column_cardinality_estimate(spark, source(folder), catalog(spark, folder), SCHEMA)
+
+
+def warehouse_storage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then report rows, files and bytes of every table."""
+    database = _built(spark, folder)
+    names = [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if not t.isTemporary]
+    return verify.storage_report(spark, sorted(names))

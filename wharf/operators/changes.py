@@ -147,3 +147,32 @@ def duplicate_deliveries(changes: DataFrame, id_col: str) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select(id_col, F.col("copies").cast("long"), F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
     )
+
+
+def text_anomalies(
+    changes: DataFrame, dim: DataFrame, key: str, id_col: str, text_columns: Sequence[str]
+) -> DataFrame:
+    """Changes whose text differs from the current row only by letter case or
+    surrounding blanks, one row per (change, column).
+
+    Such values would overwrite a clean dimension value with a variant of
+    itself; the report sizes the problem before deciding on normalisation.
+    Only the key and the compared columns cross the join's shuffle.
+    """
+    valid = valid_changes(changes, [key]).dropDuplicates([id_col])
+    incoming = valid.select(id_col, key, *[F.col(c).alias(f"_in_{c}") for c in text_columns])
+    current = dim.select(key, *[F.col(c).alias(f"_cur_{c}") for c in text_columns])
+    joined = incoming.join(current, key)
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"_cur_{c}").alias("current_value"),
+                F.col(f"_in_{c}").alias("incoming_value"),
+            )
+            for c in text_columns
+        ]
+    )
+    stacked = joined.select(id_col, key, F.inline(pairs))
+    folded_equal = F.lower(F.trim(F.col("current_value"))) == F.lower(F.trim(F.col("incoming_value")))
+    return stacked.filter((F.col("current_value") != F.col("incoming_value")) & folded_equal)

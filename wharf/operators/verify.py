@@ -148,3 +148,46 @@ def binary_roundtrip_check(spark: SparkSession, source, catalog: DataFrame, sche
             rows_per_column(joined.agg(*aggs), [c.lower() for c in cols], ["n_values", "n_mismatch"], {"table_name": F.lit(table.lower())})
         )
     return union_all(parts)
+
+
+def table_differences(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """One row: rows of each side and keys whose rows differ (or exist on one side only).
+
+    A full outer join on the keys with NULL-safe comparison of every other
+    column; both sides are aggregated in the same job.
+    """
+    others = [c for c in left.columns if c not in keys]
+    l = left.select(*keys, F.struct(*others).alias("_l"), F.lit(1).alias("_lp"))
+    r = right.select(*keys, F.struct(*others).alias("_r"), F.lit(1).alias("_rp"))
+    joined = l.join(r, keys, "full")
+    differs = F.col("_lp").isNull() | F.col("_rp").isNull() | ~F.col("_l").eqNullSafe(F.col("_r"))
+    return joined.agg(
+        F.count("_lp").cast("long").alias("n_first"),
+        F.count("_rp").cast("long").alias("n_second"),
+        F.count(F.when(differs, 1)).cast("long").alias("n_differing"),
+    )
+
+
+def storage_report(spark: SparkSession, tables: list[str]) -> DataFrame:
+    """Rows, data files and bytes on disk of warehouse tables.
+
+    File paths and sizes come from Parquet's hidden ``_metadata`` column, so
+    the report is computed by the executors from the files themselves; only
+    the small per-file summary is aggregated.
+    """
+    parts = []
+    for name in tables:
+        files = (
+            spark.table(name)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size"))
+            .groupBy("path")
+            .agg(F.count(F.lit(1)).alias("n"), F.first("size").alias("size"))
+        )
+        parts.append(
+            files.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count"),
+                F.count(F.lit(1)).cast("long").alias("n_files"),
+                F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"),
+            ).select(F.lit(name.split(".")[-1]).alias("table_name"), "row_count", "n_files", "bytes")
+        )
+    return union_all(parts)
