@@ -96,6 +96,6 @@ def test_storage_report_after_build(spark, small):
     report = {r["table_name"]: r for r in ingest.warehouse_storage_report(spark, small).collect()}
     assert sorted(report) == ["address", "culture", "document_file", "order_detail", "order_header", "product", "product_photo"]
     for table, r in report.items():
-        exact = duckdb.sql(f"SELECT count(*) FROM '{small}/{table}.parquet'").fetchone()[0]
+        exact = duckdb.sql(f"SELECT count(*) FROM '{small}/{table}.parquet'").fetchall()[0][0]
         assert r["row_count"] == exact
         assert r["n_files"] >= 1 and r["bytes"] > 0
