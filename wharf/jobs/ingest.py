@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharf.functions.binary import override_types
 from wharf.jobs.common import SCHEMA, catalog, read, run_database, source

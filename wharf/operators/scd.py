@@ -53,7 +53,7 @@ def scd1_merge(
     on the bare key columns it lets a dimension bucketed by its key be
     joined without being shuffled.
     """
-    winners = winners.filter(F.lit(True) if not keys else _all_not_null(keys))
+    winners = valid_changes(winners, keys)
     kept = dim if replace_where is None else dim.filter(~F.coalesce(replace_where, F.lit(False)))
     changed_keys = winners.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
     cond = None
@@ -65,12 +65,6 @@ def scd1_merge(
     return kept.unionByName(incoming)
 
 
-def _all_not_null(keys: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return cond
-
 
 def scd1_upsert(
     dim: DataFrame,
