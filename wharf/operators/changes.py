@@ -103,10 +103,18 @@ def late_changes(
     """Changes that arrived late (lag over ``late_hours``) or out of order.
 
     ``out_of_order``: another change of the same key has a strictly greater
-    event time and a strictly smaller arrival time. Rather than comparing all
-    pairs of a key, changes are first reduced to the earliest arrival per
-    (key, event time); a window then takes, per key, the minimum arrival over
-    all strictly later event times (a suffix minimum), which is joined back.
+    event time and a strictly smaller arrival time, i.e. the earliest
+    arrival among the key's later event times comes before this change.
+    That suffix minimum is computed without comparing pairs and without
+    gathering a key in one task:
+
+    1. changes are reduced to the earliest arrival per (key, event time);
+    2. within each (key, event day) a window takes the minimum over later
+       event times of the same day, so a hot key is spread over its days;
+    3. per (key, day) minima feed a window over the key's later days, which
+       has one row per day (bounded by the feed's time span, however many
+       changes a key gets);
+    4. the smaller of the two is joined back to the changes.
     """
     valid = valid_changes(changes, [key]).dropDuplicates([id_col])
     lag_hours = hours_between(event_ts, arrival_ts)
@@ -114,10 +122,20 @@ def late_changes(
         valid.filter(F.col(event_ts).isNotNull() & F.col(arrival_ts).isNotNull())
         .groupBy(key, event_ts)
         .agg(F.min(arrival_ts).alias("_first_arrival"))
+        .withColumn("_day", F.col(event_ts).cast("date"))
     )
-    later = Window.partitionBy(key).orderBy(F.col(event_ts)).rowsBetween(1, Window.unboundedFollowing)
-    suffix = per_time.select(
-        key, event_ts, F.min("_first_arrival").over(later).alias("_min_later_arrival")
+    later_same_day = Window.partitionBy(key, "_day").orderBy(F.col(event_ts)).rowsBetween(1, Window.unboundedFollowing)
+    in_day = per_time.select(
+        key, event_ts, "_day", F.min("_first_arrival").over(later_same_day).alias("_later_in_day")
+    )
+    later_days = Window.partitionBy(key).orderBy(F.col("_day")).rowsBetween(1, Window.unboundedFollowing)
+    across = (
+        per_time.groupBy(key, "_day")
+        .agg(F.min("_first_arrival").alias("_day_first"))
+        .select(key, "_day", F.min("_day_first").over(later_days).alias("_later_days"))
+    )
+    suffix = in_day.join(across, [key, "_day"]).select(
+        key, event_ts, F.least("_later_in_day", "_later_days").alias("_min_later_arrival")
     )
     joined = valid.join(suffix, [key, event_ts], "left")
     out_of_order = F.coalesce(F.col("_min_later_arrival") < F.col(arrival_ts), F.lit(False))
@@ -125,7 +143,7 @@ def late_changes(
         joined.select(
             F.col(id_col),
             F.col(key),
-            lag_hours.cast("double").alias("lag_hours"),
+            lag_hours.alias("lag_hours"),
             F.coalesce(lag_hours > F.lit(late_hours), F.lit(False)).alias("is_late"),
             out_of_order.alias("out_of_order"),
         )
