@@ -101,3 +101,19 @@ def test_one_failing_table_fails_the_job_after_the_others(spark, cat, db):
     with pytest.raises(RuntimeError, match="address"):
         ingest_schema(spark, MemorySource(spark, broken={"address"}), cat, "shop", db)
     assert stored_tables(spark, db) == {"culture", "mixed", "digest"}
+
+
+class RangeReadingSource(MemorySource):
+    """A source that also offers key-range reads, recording how each table was read."""
+
+    def read_parallel(self, spark, table, column, partitions):
+        self.reads.append((table, column, partitions))
+        return self.tables[table].repartition(partitions)
+
+
+def test_integer_keyed_tables_are_read_in_key_ranges(spark, cat, db):
+    src = RangeReadingSource(spark)
+    summary = {r["table_name"]: r["row_count"] for r in ingest_schema(spark, src, cat, "shop", db, read_partitions=4).collect()}
+    assert summary == {"address": 2, "culture": 2, "digest": 1, "mixed": 2}
+    assert ("address", "AddressID", 4) in src.reads
+    assert "culture" in src.reads and "mixed" in src.reads and "digest" in src.reads

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharf.functions.binary import binary_as_hex, is_binary_type, is_blob_type, is_varbinary_type
-from wharf.plans.catalog import in_schema, route_expr
+from wharf.plans.catalog import in_schema, integer_primary_keys, route_expr
 from wharf.sources import warehouse
 
 log = logging.getLogger(__name__)
@@ -109,10 +109,15 @@ def ingest_schema(
     resume: bool = True,
     max_parallel: int = 8,
     database_location: str | None = None,
+    read_partitions: int = 1,
 ) -> DataFrame:
     """Copy the tables of ``schema`` (optionally only some routes) into ``database``.
 
-    ``source`` has ``read(spark, table)``. Every table is written once under its
+    ``source`` has ``read(spark, table)``. With ``read_partitions`` above 1 and a
+    source that also offers ``read_parallel(spark, table, column, partitions)``
+    (a JDBC source), tables whose primary key is a single integer column
+    (from the catalog) are read as that many key ranges in parallel; others
+    are read by one reader. Every table is written once under its
     lower-case name. With ``resume`` a table already published by an earlier
     run is kept as it is and reported with its recorded row count, and an
     unfinished stage left by an interrupted run is discarded and rebuilt;
@@ -124,10 +129,20 @@ def ingest_schema(
     """
     warehouse.create_database(spark, database, database_location)
     plans = plan_schema(catalog, schema, routes)
+    parallel = getattr(source, "read_parallel", None) if read_partitions > 1 else None
+    split_keys = (
+        {r["table_name"]: r["key_column"] for r in integer_primary_keys(catalog, schema).collect()} if parallel else {}
+    )
+
+    def read(plan: TablePlan) -> DataFrame:
+        key = split_keys.get(plan.table_name)
+        if parallel is not None and key is not None:
+            return parallel(spark, plan.table_name, key, read_partitions)
+        return source.read(spark, plan.table_name)
 
     def run(plan: TablePlan):
         name = f"{database}.{plan.target}"
-        frame, converted = conversion_frame(source.read(spark, plan.table_name), plan)
+        frame, converted = conversion_frame(read(plan), plan)
         warehouse.recover(spark, name)
         if warehouse.table_exists(spark, name):
             if not resume:
