@@ -84,3 +84,17 @@ def test_restart_neither_skips_nor_reapplies(spark, db):
     _run(spark, landing, table, root)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == _expected(spark, df)
     assert stored_tables(spark, db) == {"dim"}
+
+
+def test_a_new_stream_is_not_blocked_by_another_streams_progress(spark):
+    from wharf.jobs.common import run_database
+
+    table, df = _dim(spark, run_database(spark, "s"))
+    first, second = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    rows = sorted(_feed_rows(), key=lambda r: r[4])
+    spark.createDataFrame(rows[:2], FEED).coalesce(1).write.mode("append").parquet(f"{first}/landing")
+    spark.createDataFrame(rows[:2], FEED).coalesce(1).write.mode("append").parquet(f"{first}/landing")
+    _run(spark, f"{first}/landing", table, first)
+    _land(spark, f"{second}/landing", [])
+    _run(spark, f"{second}/landing", table, second)
+    assert sorted(tuple(r) for r in spark.table(table).collect()) == _expected(spark, df)

@@ -65,7 +65,6 @@ def scd1_merge(
     return kept.unionByName(incoming)
 
 
-
 def scd1_upsert(
     dim: DataFrame,
     changes: DataFrame,

@@ -20,6 +20,7 @@ session with the RocksDB state store provider.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,15 @@ from wharf.sources import warehouse
 BATCH_PROP = "wharf.stream_batch"
 
 
-def _applied_batch(spark: SparkSession, table: str) -> int:
+def batch_property(checkpoint: str) -> str:
+    """Table property holding the last batch applied by the stream with this
+    checkpoint; another stream (another checkpoint) keeps its own count."""
+    return f"{BATCH_PROP}.{hashlib.sha1(checkpoint.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def _applied_batch(spark: SparkSession, table: str, prop: str) -> int:
     props = warehouse.table_properties(spark, table)
-    return int(props.get(BATCH_PROP, "-1"))
+    return int(props.get(prop, "-1"))
 
 
 def winners_stream(changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -62,16 +69,18 @@ def start_stream_upsert(
     state of both queries. With ``available_now`` the queries process what is
     there (in as many batches as the source allows) and stop.
     """
+    prop = batch_property(checkpoint)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.recover(spark, table)
-        if batch_id <= _applied_batch(spark, table):
+        if batch_id <= _applied_batch(spark, table, prop):
             return
         # The merge reads the batch twice (changed keys and new rows); keep it so
         # the stateful part of the micro-batch runs once.
         rows = batch.select("_w.row.*").persist()
         try:
             merged = scd1_merge(spark.table(table), rows, keys)
-            warehouse.write_stage(merged, table, {BATCH_PROP: str(batch_id)})
+            warehouse.write_stage(merged, table, {prop: str(batch_id)})
             warehouse.swap_in(spark, table)
             warehouse.cleanup(spark, table)
         finally:
