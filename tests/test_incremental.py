@@ -38,3 +38,14 @@ def test_merge_and_watermark_commit(spark, db):
     again, mark2 = incremental_merge(spark, _source(spark), table, "id", "modified", W)
     assert again.count() == 0 and mark2 == mark
     assert sorted((r["id"], r["v"]) for r in spark.table(table).collect()) == merged
+
+
+def test_key_partitioned_copy(spark, db):
+    table = f"{db}.orders_p"
+    old = spark.createDataFrame([(1, "a", b"\x01", datetime(2024, 11, 1)), (2, "b", b"\x02", datetime(2024, 10, 1))], SCHEMA)
+    warehouse.create_key_partitioned(override_types(old, binary="hex"), table, ["id"], 4, {WATERMARK: W})
+    selected, mark = incremental_merge(spark, _source(spark), table, "id", "modified", W)
+    assert sorted(r["id"] for r in selected.collect()) == [2, 4]
+    assert committed_watermark(spark, table, W) == mark == datetime(2025, 1, 5)
+    merged = sorted((r["id"], r["v"], r["guid"]) for r in spark.table(table).collect())
+    assert merged == [(1, "a", "01"), (2, "b-new", "02"), (4, "d", "04")]

@@ -98,3 +98,17 @@ def test_a_new_stream_is_not_blocked_by_another_streams_progress(spark):
     _land(spark, f"{second}/landing", [])
     _run(spark, f"{second}/landing", table, second)
     assert sorted(tuple(r) for r in spark.table(table).collect()) == _expected(spark, df)
+
+
+def test_key_partitioned_dimension(spark):
+    from wharf.jobs.common import run_database
+
+    root = tempfile.mkdtemp(prefix="run-")
+    table = f"{run_database(spark, 's')}.dim"
+    df = spark.createDataFrame([(1, "one", T), (2, "two-old", T), (3, "three", T), (4, "four", T)], DIM)
+    warehouse.create_key_partitioned(df, table, ["k"], 8)
+    _land(spark, os.path.join(root, "landing"), [2, 5])
+    _run(spark, os.path.join(root, "landing"), table, root)
+    _run(spark, os.path.join(root, "landing"), table, root)
+    got = sorted(tuple(r) for r in spark.table(table).drop(warehouse.BUCKET_COLUMN).collect())
+    assert got == _expected(spark, df)

@@ -96,3 +96,34 @@ def test_publish_new_records_row_count(spark, db):
     assert warehouse.table_properties(spark, name)[warehouse.ROW_COUNT] == "7"
     with pytest.raises(RuntimeError):
         warehouse.publish_new(spark, _orders(spark, 7), name)
+
+
+def _partition_files(spark, name):
+    import glob
+    import os
+
+    loc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()[1].replace("file:", "")
+    return {os.path.basename(p): sorted(os.listdir(p)) for p in glob.glob(os.path.join(loc, "_bucket=*"))}
+
+
+def test_merge_by_key_rewrites_only_touched_partitions(spark, db):
+    name = f"{db}.p"
+    warehouse.create_key_partitioned(_orders(spark, 500), name, ["k"], 16)
+    assert warehouse.key_partitioning(spark, name) == (["k"], 16)
+    before = _partition_files(spark, name)
+    rows = spark.createDataFrame([(7, 99), (10_000, 1)], "k bigint, status bigint")
+    touched = warehouse.merge_by_key(spark, name, rows)
+    after = _partition_files(spark, name)
+    assert touched == sum(1 for p in after if after[p] != before.get(p)) <= 2
+    got = {r["k"]: r["status"] for r in spark.table(name).collect()}
+    assert len(got) == 501 and got[7] == 99 and got[10_000] == 1 and got[8] == 3
+    first = sorted(tuple(r) for r in spark.table(name).collect())
+    warehouse.merge_by_key(spark, name, rows)
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == first
+
+
+def test_merge_by_key_needs_the_layout(spark, db):
+    name = f"{db}.plain"
+    warehouse.load(_orders(spark, 5), name, "errorifexists")
+    with pytest.raises(ValueError):
+        warehouse.merge_by_key(spark, name, _orders(spark, 1))

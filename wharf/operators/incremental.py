@@ -1,10 +1,12 @@
 """Incremental import: copy rows modified after the last watermark and merge them by key.
 
-The watermark is stored as a property of the warehouse table and is written
-together with the merged rows (on the stage, before the swap), so it moves
-forward exactly when the merge commits. A stop at any point leaves either
-the old table with the old watermark or the new table with the new one; a
-rerun continues from what was committed.
+The watermark is stored as a property of the warehouse table. For a table
+replaced through a stage it is written on the stage before the swap, so it
+moves forward exactly when the merge commits. For a table partitioned by
+key buckets only the partitions the selected keys fall into are rewritten,
+and the watermark is recorded after that rewrite has committed; a stop in
+between leaves the old watermark, and the rerun merges the same rows again
+to the same table. Either way a rerun continues from what was committed.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from wharf.functions.binary import override_types
 from wharf.functions.time import ntz_literal
 from wharf.operators.scd import scd1_merge
+from wharf.session import run_token
 from wharf.sources import warehouse
 
 WATERMARK = "wharf.watermark"
@@ -52,13 +55,20 @@ def incremental_merge(
     warehouse.recover(spark, table)
     mark = committed_watermark(spark, table, initial)
     selected = select_since(source_df, ts_col, mark)
-    obs = Observation(f"watermark_{abs(hash(table))}")
+    obs = Observation(f"watermark_{run_token()}")
     observed = selected.observe(obs, F.max(F.col(ts_col)).alias("hi"))
-    merged = scd1_merge(spark.table(table), observed, [key])
-    warehouse.write_stage(merged, table)
+    partitioned = warehouse.key_partitioning(spark, table) is not None
+    if partitioned:
+        warehouse.merge_by_key(spark, table, observed)
+    else:
+        warehouse.write_stage(scd1_merge(spark.table(table), observed, [key]), table)
     hi = obs.get["hi"]
     new_mark = hi if hi is not None and hi > mark else mark
-    warehouse.set_properties(spark, warehouse.stage_name(table), {WATERMARK: new_mark.isoformat(sep=" ")})
-    warehouse.swap_in(spark, table)
-    warehouse.cleanup(spark, table)
+    recorded = {WATERMARK: new_mark.isoformat(sep=" ")}
+    if partitioned:
+        warehouse.set_properties(spark, table, recorded)
+    else:
+        warehouse.set_properties(spark, warehouse.stage_name(table), recorded)
+        warehouse.swap_in(spark, table)
+        warehouse.cleanup(spark, table)
     return select_since(source_df, ts_col, mark), new_mark

@@ -16,6 +16,7 @@ is better run against a table format with atomic swaps.
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -257,3 +258,88 @@ def publish_new(
     count = write_stage(df, name, properties, buckets)
     swap_in(spark, name)
     return count
+
+
+# Key-bucket partitioning: a table partitioned by a hash bucket of its key, so
+# that a small change set rewrites only the partitions its keys fall into.
+BUCKET_COLUMN = "_bucket"
+BUCKET_KEYS = "wharf.bucket_keys"
+BUCKET_COUNT = "wharf.bucket_count"
+
+
+def key_bucket(keys: Sequence[str], count: int):
+    """Partition number of a row: a 64-bit hash of its key modulo ``count``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(count)).cast("int")
+
+
+def create_key_partitioned(
+    df: DataFrame, name: str, keys: Sequence[str], count: int, properties: Mapping[str, str] | None = None
+) -> None:
+    """Create ``name`` partitioned by ``count`` hash buckets of ``keys``.
+
+    The layout is recorded in table properties, so later merges find it.
+    """
+    props = {BUCKET_KEYS: ",".join(keys), BUCKET_COUNT: str(count), **(properties or {})}
+    with_bucket = df.withColumn(BUCKET_COLUMN, key_bucket(keys, count)).repartition(F.col(BUCKET_COLUMN))
+    create_table(with_bucket, name, props, partition_by=[BUCKET_COLUMN])
+
+
+def key_partitioning(spark: SparkSession, name: str) -> tuple[list[str], int] | None:
+    """Key columns and bucket count of a key-partitioned table, or None."""
+    props = table_properties(spark, name)
+    if BUCKET_KEYS not in props or BUCKET_COUNT not in props:
+        return None
+    return props[BUCKET_KEYS].split(","), int(props[BUCKET_COUNT])
+
+
+def merge_by_key(spark: SparkSession, name: str, rows: DataFrame) -> int:
+    """Put ``rows`` (at most one per key) into a key-partitioned table, rewriting
+    only the partitions their keys hash to; returns how many partitions were
+    rewritten.
+
+    Rows of those partitions whose key is not in ``rows`` are kept as they
+    are. The touched partition numbers (at most the bucket count) are the
+    only data that reach the driver; they prune the read of the current
+    table to those partitions. The write is a dynamic partition overwrite:
+    new files are staged and replace the old partitions when the job
+    commits. Applying the same rows again gives the same table, so a merge
+    interrupted during its commit is finished by running it again.
+    """
+    layout = key_partitioning(spark, name)
+    if layout is None:
+        raise ValueError(f"{name} is not partitioned by key buckets")
+    keys, count = layout
+    current = spark.table(name)
+    columns = [c for c in current.columns if c != BUCKET_COLUMN]
+    types = {f.name: f.dataType for f in current.schema.fields}
+    incoming = rows.select(*[F.col(c).cast(types[c]).alias(c) for c in columns]).withColumn(
+        BUCKET_COLUMN, key_bucket(keys, count)
+    )
+    touched = sorted(r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect())
+    if not touched:
+        return 0
+    in_touched = current.filter(F.col(BUCKET_COLUMN).isin(touched))
+    changed = incoming.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    cond = None
+    for i, k in enumerate(keys):
+        c = in_touched[k] == changed[f"_key{i}"]
+        cond = c if cond is None else cond & c
+    kept = in_touched.join(changed, cond, "left_anti")
+    rewritten = kept.unionByName(incoming).select(*current.columns).repartition(F.col(BUCKET_COLUMN))
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rewritten.write.insertInto(name, overwrite=True)
+    return len(touched)
+
+
+@contextmanager
+def session_conf(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block, then restore it."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -7,10 +7,15 @@ changed, already holding the winner over everything seen so far. Because the
 maximum is associative and idempotent, the result does not depend on how the
 feed is cut into batches, and redelivered copies change nothing.
 
-Each micro-batch is merged into the published dimension through the staged
-replacement (anti join on the changed keys plus the new rows). The batch id
-is stored as a property of the staged table, so it commits together with the
-swap; a batch replayed after a restart is recognised and skipped. Rows
+Each micro-batch is merged into the published dimension. A dimension
+partitioned by key buckets (:func:`wharf.sources.warehouse.create_key_partitioned`)
+has only the partitions its changed keys fall into rewritten, so the cost
+of a batch follows the batch, not the dimension; the batch id is recorded
+after the merge, and a batch replayed after a stop in between is merged
+again to the same result. Any other dimension goes through the staged
+replacement (anti join on the changed keys plus the new rows), with the
+batch id stored on the staged table so that it commits together with the
+swap. A batch already recorded is skipped after a restart. Rows
 without a key are written by a second query to a quarantine folder through
 the exactly-once file sink.
 
@@ -70,6 +75,7 @@ def start_stream_upsert(
     there (in as many batches as the source allows) and stop.
     """
     prop = batch_property(checkpoint)
+    partitioned = warehouse.key_partitioning(spark, table) is not None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse.recover(spark, table)
@@ -79,10 +85,14 @@ def start_stream_upsert(
         # the stateful part of the micro-batch runs once.
         rows = batch.select("_w.row.*").persist()
         try:
-            merged = scd1_merge(spark.table(table), rows, keys)
-            warehouse.write_stage(merged, table, {prop: str(batch_id)})
-            warehouse.swap_in(spark, table)
-            warehouse.cleanup(spark, table)
+            if partitioned:
+                warehouse.merge_by_key(spark, table, rows)
+                warehouse.set_properties(spark, table, {prop: str(batch_id)})
+            else:
+                merged = scd1_merge(spark.table(table), rows, keys)
+                warehouse.write_stage(merged, table, {prop: str(batch_id)})
+                warehouse.swap_in(spark, table)
+                warehouse.cleanup(spark, table)
         finally:
             rows.unpersist()
 
