@@ -73,3 +73,16 @@ def test_blob_profile_matches_exact_counts(spark, odd, table):
             f"SELECT count(DISTINCT {col}), coalesce(sum(octet_length({col})), 0) FROM '{odd}/{table}.parquet'"
         ).fetchone()
         assert (r["n_distinct"], r["total_bytes"]) == exact
+
+
+def test_cardinality_of_an_all_null_column_is_zero(spark):
+    class OneTable:
+        def read(self, spark_, table):
+            return spark_.createDataFrame([(1, None), (2, None), (2, None)], "id bigint, note string")
+
+    cat = spark.createDataFrame(
+        [("s", "t", "id", 1, "bigint"), ("s", "t", "note", 2, "text")],
+        "table_schema string, table_name string, column_name string, ordinal_position int, data_type string",
+    )
+    got = {r["column_name"]: r["approx_distinct"] for r in profile.column_cardinality_estimate(spark, OneTable(), cat, "s").collect()}
+    assert got == {"id": 2.0, "note": 0.0}
