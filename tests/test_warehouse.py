@@ -127,3 +127,20 @@ def test_merge_by_key_needs_the_layout(spark, db):
     warehouse.load(_orders(spark, 5), name, "errorifexists")
     with pytest.raises(ValueError):
         warehouse.merge_by_key(spark, name, _orders(spark, 1))
+
+
+def test_every_write_path_compresses_with_zstd(spark, db):
+    import glob
+
+    def files(name):
+        loc = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()[1].replace("file:", "")
+        return glob.glob(f"{loc}/**/*.parquet", recursive=True)
+
+    warehouse.load(_orders(spark, 20), f"{db}.a", "errorifexists")
+    warehouse.insert_rows(spark, f"{db}.a", [(100, 1)])
+    warehouse.publish_new(spark, _orders(spark, 20), f"{db}.b", buckets=warehouse.Buckets(4, ("k",)))
+    warehouse.create_key_partitioned(_orders(spark, 20), f"{db}.c", ["k"], 4)
+    warehouse.merge_by_key(spark, f"{db}.c", _orders(spark, 3))
+    for name in ("a", "b", "c"):
+        paths = files(f"{db}.{name}")
+        assert paths and all(p.endswith(".zstd.parquet") for p in paths), (name, paths)

@@ -28,6 +28,10 @@ from wharf.session import run_token
 ROLE = "wharf.role"
 ROW_COUNT = "wharf.row_count"
 FORMAT = "parquet"
+# Parquet compression of every warehouse write: zstd stores hexadecimal text
+# of binary columns at about the size of the original bytes (snappy leaves
+# it near twice that).
+CODEC = "zstd"
 
 
 def quote_name(name: str) -> str:
@@ -119,7 +123,7 @@ def create_table(
     statement, so the table never exists without them.
     """
     if buckets is None:
-        writer = df.writeTo(name).using(FORMAT)
+        writer = df.writeTo(name).using(FORMAT).option("compression", CODEC)
         for key, value in (properties or {}).items():
             writer = writer.tableProperty(key, value)
         if partition_by:
@@ -133,7 +137,8 @@ def create_table(
         parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})" if partition_by else ""
         cols = ", ".join(quote_name(c) for c in buckets.columns)
         df.sparkSession.sql(
-            f"CREATE TABLE {quote_name(name)} USING {FORMAT}{parts} CLUSTERED BY ({cols}) INTO {buckets.count} BUCKETS"
+            f"CREATE TABLE {quote_name(name)} USING {FORMAT} OPTIONS ('compression' = '{CODEC}')"
+            f"{parts} CLUSTERED BY ({cols}) INTO {buckets.count} BUCKETS"
             + (f" TBLPROPERTIES ({props})" if props else "")
             + f" AS SELECT * FROM {view}"
         )
@@ -150,7 +155,7 @@ def load(df: DataFrame, name: str, mode: str, buckets: Buckets | None = None) ->
     """
     if mode not in ("errorifexists", "append", "overwrite", "ignore"):
         raise ValueError(f"unknown save mode {mode!r}")
-    writer = df.write.format(FORMAT).mode(mode)
+    writer = df.write.format(FORMAT).mode(mode).option("compression", CODEC)
     if buckets is not None:
         writer = writer.bucketBy(buckets.count, *buckets.columns)
     writer.saveAsTable(name)
@@ -160,7 +165,8 @@ def insert_rows(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> Non
     """Append rows of literal values to an existing table, by column position."""
     target = spark.table(name)
     values = spark.createDataFrame([tuple(r) for r in rows], schema=target.schema)
-    values.write.insertInto(name, overwrite=False)
+    with session_conf(spark, "spark.sql.parquet.compression.codec", CODEC):
+        values.write.insertInto(name, overwrite=False)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -326,7 +332,9 @@ def merge_by_key(spark: SparkSession, name: str, rows: DataFrame) -> int:
         cond = c if cond is None else cond & c
     kept = in_touched.join(changed, cond, "left_anti")
     rewritten = kept.unionByName(incoming).select(*current.columns).repartition(F.col(BUCKET_COLUMN))
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), session_conf(
+        spark, "spark.sql.parquet.compression.codec", CODEC
+    ):
         rewritten.write.insertInto(name, overwrite=True)
     return len(touched)
 
