@@ -117,3 +117,15 @@ def test_integer_keyed_tables_are_read_in_key_ranges(spark, cat, db):
     assert summary == {"address": 2, "culture": 2, "digest": 1, "mixed": 2}
     assert ("address", "AddressID", 4) in src.reads
     assert "culture" in src.reads and "mixed" in src.reads and "digest" in src.reads
+
+
+def test_source_timezone_converts_wall_clock_columns(spark, db):
+    from datetime import datetime
+
+    from wharf.operators.ingest import TablePlan
+
+    df = spark.createDataFrame([(1, datetime(2024, 1, 1, 22, 0), b"\x01")], "id int, ts timestamp_ntz, g binary")
+    plan = TablePlan("t", "varbinary", [("ID", False), ("Ts", False), ("g", True)])
+    frame, converted = conversion_frame(df, plan, "America/Sao_Paulo")
+    assert frame.columns == ["id", "ts", "g"] and converted == ["g"]
+    assert [tuple(r) for r in frame.collect()] == [(1, datetime(2024, 1, 2, 1, 0), "01")]

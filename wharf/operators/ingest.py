@@ -77,12 +77,16 @@ def plan_schema(catalog: DataFrame, schema: str, routes: Iterable[str] | None =
     return sorted(plans, key=lambda p: p.table_name)
 
 
-def conversion_frame(source_df: DataFrame, plan: TablePlan) -> tuple[DataFrame, list[str]]:
+def conversion_frame(
+    source_df: DataFrame, plan: TablePlan, source_timezone: str | None = None
+) -> tuple[DataFrame, list[str]]:
     """Select the catalog's columns in catalog order (matched case-insensitively),
     named in lower case, with binary columns as hexadecimal text.
 
     A column is converted when the catalog declares a binary type or the
-    source delivers bytes. Returns the frame and the converted column names.
+    source delivers bytes. With ``source_timezone``, wall-clock timestamps
+    (TIMESTAMP_NTZ) are read as local times of that zone and stored as UTC
+    wall-clock times. Returns the frame and the converted binary column names.
     """
     by_lower = {f.name.lower(): f for f in source_df.schema.fields}
     exprs, converted = [], []
@@ -94,6 +98,8 @@ def conversion_frame(source_df: DataFrame, plan: TablePlan) -> tuple[DataFrame,
         if declared_binary or isinstance(f.dataType, T.BinaryType):
             exprs.append(binary_as_hex(F.col(f"`{f.name}`")).alias(target))
             converted.append(target)
+        elif source_timezone is not None and isinstance(f.dataType, T.TimestampNTZType):
+            exprs.append(F.convert_timezone(F.lit(source_timezone), F.lit("UTC"), F.col(f"`{f.name}`")).alias(target))
         else:
             exprs.append(F.col(f"`{f.name}`").alias(target))
     return source_df.select(*exprs), sorted(converted)
@@ -110,6 +116,7 @@ def ingest_schema(
     max_parallel: int = 8,
     database_location: str | None = None,
     read_partitions: int = 1,
+    source_timezone: str | None = None,
 ) -> DataFrame:
     """Copy the tables of ``schema`` (optionally only some routes) into ``database``.
 
@@ -117,8 +124,9 @@ def ingest_schema(
     source that also offers ``read_parallel(spark, table, column, partitions)``
     (a JDBC source), tables whose primary key is a single integer column
     (from the catalog) are read as that many key ranges in parallel; others
-    are read by one reader. Every table is written once under its
-    lower-case name. With ``resume`` a table already published by an earlier
+    are read by one reader. ``source_timezone`` names the zone in which the
+    source keeps its wall-clock timestamps; they are stored as UTC. Every
+    table is written once under its lower-case name. With ``resume`` a table already published by an earlier
     run is kept as it is and reported with its recorded row count, and an
     unfinished stage left by an interrupted run is discarded and rebuilt;
     without it an existing table is an error. Any failing table fails the
@@ -142,7 +150,7 @@ def ingest_schema(
 
     def run(plan: TablePlan):
         name = f"{database}.{plan.target}"
-        frame, converted = conversion_frame(read(plan), plan)
+        frame, converted = conversion_frame(read(plan), plan, source_timezone)
         warehouse.recover(spark, name)
         if warehouse.table_exists(spark, name):
             if not resume:

@@ -65,7 +65,9 @@ class JdbcSource:
     fetch_size: int = 10_000
 
     def _props(self, **extra: str) -> dict[str, str]:
-        props = {"fetchsize": str(self.fetch_size), **self.properties}
+        # Wall-clock DATETIME columns arrive as TIMESTAMP_NTZ, untouched by
+        # the JVM's or the session's time zone.
+        props = {"fetchsize": str(self.fetch_size), "preferTimestampNTZ": "true", **self.properties}
         props.update(extra)
         return props
 
