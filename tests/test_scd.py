@@ -52,7 +52,7 @@ def test_predicate_form_removes_matches_but_keeps_null(spark):
     assert sorted(_as_dict(out), key=str) == sorted(["AR", "en", "", None], key=str)
 
 
-def test_reference_predicate_drops_null_keys_too(spark):
+def test_not_like_predicate_form_drops_null_keys_too(spark):
     contains = F.coalesce(F.col("cultureid").like("%ar%"), F.lit(True))
     out = scd1_upsert(_culture(spark), _change(spark), ["cultureid"], (), replace_where=contains,
                       stamp_column="modified_at", as_of=AS_OF)
