@@ -142,15 +142,17 @@ def range_bounds(lo: Column, hi: Column, partitions: int) -> list[Column]:
 def partition_ranges(df: DataFrame, key: str, partitions: int = 4) -> DataFrame:
     """Key ranges of a ``partitions``-way parallel read and the rows in each.
 
-    Rows are counted by range in one aggregation whose bounds are scalar
-    subqueries over the same table (each evaluated once, no cross join). NULL
-    keys count in the first range, as a range read that adds
-    ``OR key IS NULL`` to its first range would read them.
+    The key's minimum and maximum come from one aggregate, used both as a
+    scalar subquery (evaluated once) for the range of every row and for the
+    four range rows, so there is no cross join. Rows are counted by range in
+    one aggregation, combined map-side. NULL keys count in the first range,
+    as a range read that adds ``OR key IS NULL`` to its first range would
+    read them.
     """
     k = F.col(key)
-    lo = df.select(F.min(k).cast("long")).scalar()
-    hi = df.select(F.max(k).cast("long")).scalar()
-    b = range_bounds(lo, hi, partitions)
+    bounds = df.agg(F.min(k).cast("long").alias("lo"), F.max(k).cast("long").alias("hi"))
+    span = bounds.select(F.struct("lo", "hi")).scalar()
+    b = range_bounds(span.getField("lo"), span.getField("hi"), partitions)
     part = F.lit(0)
     for i in range(1, partitions):
         part = F.when(k >= b[i], F.lit(i)).otherwise(part)
@@ -160,7 +162,7 @@ def partition_ranges(df: DataFrame, key: str, partitions: int = 4) -> DataFrame:
         F.struct(F.lit(i).cast("int").alias("partition"), edges[i].alias("lower_bound"), edges[i + 1].alias("upper_bound"))
         for i in range(partitions)
     ]
-    ranges = df.agg(F.min(k).cast("long").alias("lo"), F.max(k).cast("long").alias("hi")).select(F.inline(F.array(*spans)))
+    ranges = bounds.select(F.inline(F.array(*spans)))
     return ranges.join(counts, "partition", "left").select(
         "partition", "lower_bound", "upper_bound", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
     )
