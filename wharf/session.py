@@ -15,9 +15,10 @@ def scratch_dir(spark: SparkSession) -> str:
 
     Stage tables of one-off runs, stream checkpoints and quarantine output
     live below it. On a cluster the setting must be present (every executor
-    has to reach the folder). Only a local-mode session without the setting
-    gets a fresh folder of its own, which is then registered as the
-    session's checkpoint folder.
+    has to reach the folder). A checkpoint folder set on the SparkContext at
+    run time counts as well. Only a local-mode session without either gets a
+    fresh folder of its own, registered as the context's checkpoint folder
+    (the setting itself cannot change once the session runs).
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -31,8 +32,7 @@ def scratch_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="run-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_token() -> str:
