@@ -169,3 +169,16 @@ def test_bucketed_dimension_is_not_shuffled_and_keeps_its_layout(spark, db):
     assert warehouse.bucket_layout(spark, table) == layout
     assert out.count() == 2000 + len(range(2001, 4000, 3))
     assert out.filter(F.col("v") == "new").count() == len(range(0, 4000, 3))
+
+
+def test_publish_into_key_partitioned_dimension_touches_only_changed_partitions(spark, db):
+    table = f"{db}.kp"
+    dim = spark.range(400).select(F.col("id").alias("k"), F.lit("old").alias("v"), F.lit(T0).cast("timestamp_ntz").alias("ts"))
+    warehouse.create_key_partitioned(dim, table, ["k"], 32)
+    changes = spark.createDataFrame([(3, "new", None, 1), (3, "newer", None, 2), (None, "x", None, 3), (999, "ins", None, 4)],
+                                    "k bigint, v string, ts timestamp_ntz, o int")
+    for _ in range(2):
+        out = publish_scd1(spark, table, changes, ["k"], ["o"], stamp_column="ts", as_of=AS_OF)
+    rows = {r["k"]: (r["v"], r["ts"]) for r in out.drop(warehouse.BUCKET_COLUMN).collect()}
+    assert len(rows) == 401
+    assert rows[3] == ("newer", AS_OF) and rows[999] == ("ins", AS_OF) and rows[4] == ("old", T0)

@@ -172,6 +172,11 @@ def publish_scd1(
     stays in place, then swapped in (see :func:`wharf.sources.warehouse.replace_table`).
     A rerun after a stop at any step restores the published table from the
     kept copy and finishes with the same result.
+
+    A dimension partitioned by buckets of its key (and no ``replace_where``,
+    which may drop rows anywhere) is instead updated in place by
+    :func:`wharf.sources.warehouse.merge_by_key`: only the partitions the
+    changed keys fall into are rewritten, and a rerun gives the same table.
     """
     if quarantine_table is not None:
         if id_col is None or len(keys) != 1:
@@ -182,6 +187,14 @@ def publish_scd1(
         if len(keys) != 1:
             raise ValueError("required columns need a single key column")
         usable = usable_changes(changes, keys[0], required)
+    layout = warehouse.key_partitioning(spark, table) if warehouse.table_exists(spark, table) else None
+    if layout is not None and replace_where is None and sorted(layout[0]) == sorted(keys):
+        warehouse.recover(spark, table)
+        valid = valid_changes(usable, keys)
+        winners = latest_per_key(valid, keys, order_by) if order_by else valid
+        current = spark.table(table).drop(warehouse.BUCKET_COLUMN)
+        warehouse.merge_by_key(spark, table, conform(winners, current, stamp_column, as_of))
+        return spark.table(table)
     return warehouse.replace_table(
         spark,
         table,
