@@ -286,7 +286,9 @@ def create_key_partitioned(
     The layout is recorded in table properties, so later merges find it.
     """
     props = {BUCKET_KEYS: ",".join(keys), BUCKET_COUNT: str(count), **(properties or {})}
-    with_bucket = df.withColumn(BUCKET_COLUMN, key_bucket(keys, count)).repartition(F.col(BUCKET_COLUMN))
+    # Rebalance by bucket: adaptive execution splits large buckets over several
+    # tasks and merges small ones, so output files stay near the advisory size.
+    with_bucket = df.withColumn(BUCKET_COLUMN, key_bucket(keys, count)).hint("rebalance", BUCKET_COLUMN)
     create_table(with_bucket, name, props, partition_by=[BUCKET_COLUMN])
 
 
@@ -331,7 +333,7 @@ def merge_by_key(spark: SparkSession, name: str, rows: DataFrame) -> int:
         c = in_touched[k] == changed[f"_key{i}"]
         cond = c if cond is None else cond & c
     kept = in_touched.join(changed, cond, "left_anti")
-    rewritten = kept.unionByName(incoming).select(*current.columns).repartition(F.col(BUCKET_COLUMN))
+    rewritten = kept.unionByName(incoming).select(*current.columns).hint("rebalance", BUCKET_COLUMN)
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), session_conf(
         spark, "spark.sql.parquet.compression.codec", CODEC
     ):
