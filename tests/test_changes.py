@@ -101,3 +101,24 @@ def test_rejected_changes(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     got = sorted(tuple(r) for r in ch.rejected_changes(df, "change_id", "k", ["v", "m"]).collect())
     assert got == [(1, None, "null_key"), (2, 5, "null_required"), (3, 5, "null_required")]
+
+
+def test_late_changes_for_a_hot_key_within_hours_and_days(spark):
+    # Made-up feed: one key holds most changes, many within the same hour and day.
+    rnd = random.Random(11)
+    rows = []
+    for cid in range(400):
+        k = 1 if cid % 5 else rnd.randrange(2, 6)
+        m = BASE + timedelta(minutes=rnd.randrange(0, 3 * 24 * 60))
+        l = m + timedelta(minutes=rnd.choice([1, 5, 90, 2000]))
+        rows.append((cid, k, "v", m, l))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r["change_id"]: (r["is_late"], r["out_of_order"]) for r in ch.late_changes(df, "k", "change_id", "m", "l").collect()}
+    expected = {}
+    for r in rows:
+        late = (r[4] - r[3]).total_seconds() / 3600 > 24
+        ooo = any(o[1] == r[1] and o[3] > r[3] and o[4] < r[4] for o in rows)
+        if late or ooo:
+            expected[r[0]] = (late, ooo)
+    assert got == expected
+    assert sum(1 for v in expected.values() if v[1]) > 50

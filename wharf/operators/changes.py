@@ -106,15 +106,19 @@ def late_changes(
     event time and a strictly smaller arrival time, i.e. the earliest
     arrival among the key's later event times comes before this change.
     That suffix minimum is computed without comparing pairs and without
-    gathering a key in one task:
+    gathering a key in one task, as a three-level scan:
 
     1. changes are reduced to the earliest arrival per (key, event time);
-    2. within each (key, event day) a window takes the minimum over later
-       event times of the same day, so a hot key is spread over its days;
-    3. per (key, day) minima feed a window over the key's later days, which
-       has one row per day (bounded by the feed's time span, however many
-       changes a key gets);
-    4. the smaller of the two is joined back to the changes.
+    2. within each (key, hour) a window takes the minimum over later event
+       times of that hour;
+    3. per (key, hour) minima feed a window over the later hours of the same
+       day (at most 24 rows per window);
+    4. per (key, day) minima feed a window over the key's later days (one row
+       per day, bounded by the feed's time span);
+    5. the smallest of the three is joined back to the changes.
+
+    Every window partition is bounded by time, not by how many changes a key
+    receives.
     """
     valid = valid_changes(changes, [key]).dropDuplicates([id_col])
     lag_hours = hours_between(event_ts, arrival_ts)
@@ -123,19 +127,30 @@ def late_changes(
         .groupBy(key, event_ts)
         .agg(F.min(arrival_ts).alias("_first_arrival"))
         .withColumn("_day", F.col(event_ts).cast("date"))
+        .withColumn("_hour", F.hour(F.col(event_ts)))
     )
-    later_same_day = Window.partitionBy(key, "_day").orderBy(F.col(event_ts)).rowsBetween(1, Window.unboundedFollowing)
-    in_day = per_time.select(
-        key, event_ts, "_day", F.min("_first_arrival").over(later_same_day).alias("_later_in_day")
+
+    def later(partition: list[str], order: str) -> Window:
+        return Window.partitionBy(*partition).orderBy(F.col(order)).rowsBetween(1, Window.unboundedFollowing)
+
+    in_hour = per_time.select(
+        key, event_ts, "_day", "_hour",
+        F.min("_first_arrival").over(later([key, "_day", "_hour"], event_ts)).alias("_later_in_hour"),
+    )
+    hours = (
+        per_time.groupBy(key, "_day", "_hour")
+        .agg(F.min("_first_arrival").alias("_hour_first"))
+        .select(key, "_day", "_hour", F.min("_hour_first").over(later([key, "_day"], "_hour")).alias("_later_hours"))
     )
-    later_days = Window.partitionBy(key).orderBy(F.col("_day")).rowsBetween(1, Window.unboundedFollowing)
-    across = (
+    days = (
         per_time.groupBy(key, "_day")
         .agg(F.min("_first_arrival").alias("_day_first"))
-        .select(key, "_day", F.min("_day_first").over(later_days).alias("_later_days"))
+        .select(key, "_day", F.min("_day_first").over(later([key], "_day")).alias("_later_days"))
     )
-    suffix = in_day.join(across, [key, "_day"]).select(
-        key, event_ts, F.least("_later_in_day", "_later_days").alias("_min_later_arrival")
+    suffix = (
+        in_hour.join(hours, [key, "_day", "_hour"])
+        .join(days, [key, "_day"])
+        .select(key, event_ts, F.least("_later_in_hour", "_later_hours", "_later_days").alias("_min_later_arrival"))
     )
     joined = valid.join(suffix, [key, event_ts], "left")
     out_of_order = F.coalesce(F.col("_min_later_arrival") < F.col(arrival_ts), F.lit(False))
