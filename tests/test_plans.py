@@ -44,7 +44,10 @@ def test_aggregations_combine_map_side(spark, small, job, partial):
     assert partial in _plan(job(spark, small))
 
 
-@pytest.mark.parametrize("job", [tables.anti_join_not_in, reports.orphan_order_lines, dimension.scd1_upsert_address])
+@pytest.mark.parametrize(
+    "job",
+    [tables.anti_join_not_in, reports.orphan_order_lines, dimension.scd1_upsert_address, dimension.late_change_report],
+)
 def test_no_nested_loop_or_cartesian_joins(spark, small, job):
     plan = _plan(job(spark, small))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
