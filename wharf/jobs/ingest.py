@@ -156,7 +156,7 @@ def blob_size_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_cardinality_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct values of every source column (HyperLogLog++)."""
+    """Approximate distinct values of every source column (mergeable HyperLogLog sketches)."""
     return profile.column_cardinality_estimate(spark, source(folder), catalog(spark, folder), SCHEMA)
 
 
