@@ -32,11 +32,26 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return source(folder).read(spark, table)
 
 
-def key_buckets(spark: SparkSession, *keys: str) -> warehouse.Buckets:
-    """Bucket layout for a dimension keyed by ``keys``: one bucket per shuffle
-    partition of the session, so a change set shuffled to the same number of
-    partitions meets the dimension bucket for bucket."""
-    return warehouse.Buckets(int(spark.conf.get("spark.sql.shuffle.partitions")), tuple(keys))
+# Target size of one bucket of a dimension, in Parquet bytes.
+BUCKET_BYTES = 128 * 1024 * 1024
+
+
+def key_buckets(spark: SparkSession, *keys: str, size_bytes: int | None = None) -> warehouse.Buckets:
+    """Bucket layout for a dimension keyed by ``keys``.
+
+    With the table's size, one bucket per ``BUCKET_BYTES`` (at least one, at
+    most the session's shuffle partitions, so a bucket never exceeds what a
+    shuffle partition is sized for); without it, one bucket per shuffle
+    partition.
+    """
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    count = limit if size_bytes is None else max(1, min(limit, -(-size_bytes // BUCKET_BYTES)))
+    return warehouse.Buckets(count, tuple(keys))
+
+
+def table_buckets(spark: SparkSession, folder: str, table: str, *keys: str) -> warehouse.Buckets:
+    """:func:`key_buckets` sized from the table's files in ``folder``."""
+    return key_buckets(spark, *keys, size_bytes=source(folder).size_bytes(spark, table))
 
 
 def run_database(spark: SparkSession, purpose: str) -> str:

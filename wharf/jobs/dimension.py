@@ -17,9 +17,9 @@ from wharf.jobs.common import (
     AS_OF,
     CHANGE_ID,
     CHANGE_ORDER,
-    key_buckets,
     read,
     run_database,
+    table_buckets,
 )
 from wharf.operators import changes as ch
 from wharf.operators.verify import table_differences
@@ -199,7 +199,8 @@ def dimension_scd1_update(spark: SparkSession, folder: str) -> DataFrame:
     """
     db = run_database(spark, "dim")
     table = f"{db}.address"
-    warehouse.load(read(spark, folder, "address"), table, "errorifexists", key_buckets(spark, ADDRESS_KEY))
+    layout = table_buckets(spark, folder, "address", ADDRESS_KEY)
+    warehouse.load(read(spark, folder, "address"), table, "errorifexists", layout)
     return publish_scd1(
         spark, table, _changes(spark, folder), [ADDRESS_KEY], CHANGE_ORDER,
         stamp_column="modifieddate", as_of=AS_OF,

@@ -67,12 +67,16 @@ def start_stream_upsert(
     checkpoint: str,
     quarantine_path: str | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the queries that keep ``table`` current from the streaming ``changes``.
 
     ``checkpoint`` is a folder on shared storage holding the progress and
     state of both queries. With ``available_now`` the queries process what is
     there (in as many batches as the source allows) and stop.
+    ``state_partitions`` sets the number of state partitions of a new
+    checkpoint (by default the session's shuffle partitions); a stream keeps
+    the number it started with across restarts.
     """
     prop = batch_property(checkpoint)
     partitioned = warehouse.key_partitioning(spark, table) is not None
@@ -103,7 +107,11 @@ def start_stream_upsert(
         .foreachBatch(apply)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    queries = [writer.start()]
+    if state_partitions is None:
+        queries = [writer.start()]
+    else:
+        with warehouse.session_conf(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
+            queries = [writer.start()]
     if quarantine_path is not None:
         cond = F.lit(False)
         for k in keys:
