@@ -17,6 +17,9 @@ Layout:
                 profiling, warehouse reports, ingestion
     streaming/  continuous Type 1 upsert of a change feed
     jobs/       ready-made jobs of (spark, folder) over a folder of tables
+
+``python -m wharf build|verify`` runs a warehouse build and its checks from
+the command line.
 """
 
 __version__ = "0.1.0"
