@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wharf.session import scratch_dir
+from wharf.session import run_token, scratch_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -18,3 +18,10 @@ def materialize(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def store(df: DataFrame) -> DataFrame:
+    """:func:`materialize` for large results: a compressed Parquet table below the same folder."""
+    path = f"{scratch_dir(df.sparkSession)}/kept-{run_token()}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
