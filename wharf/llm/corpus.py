@@ -28,11 +28,17 @@ def keyed_texts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(text_col).alias("text"))
 
 
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of at most ``size`` rows, so that few long texts are Python objects at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            yield batch.slice(start, size)
+
+
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, one at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):  # few long texts are Python objects at once
-            yield from zip(*(c.to_pylist() for c in batch.slice(start, 500).columns), strict=True)
+    for batch in slices(batches, 500):
+        yield from zip(*(c.to_pylist() for c in batch.columns), strict=True)
 
 
 def key_share(key: Column, parts: int) -> Column:

@@ -156,19 +156,18 @@ def duplicate_groups(
 def deduplicate(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """Keep one document of every group of :func:`duplicate_groups`, with all its columns.
 
-    The one with the smallest id stays; of rows that share that id and their
-    fingerprint, one.
+    The one with the smallest id stays. Where several rows share that id, one of
+    each different text stays.
     """
-    groups = materialize(duplicate_groups(df, id_col, text_col, **options))
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component"))).groupBy(F.col("id").alias("_id")).agg(F.count("*").alias("_n"))
+    groups = duplicate_groups(df, id_col, text_col, **options)
+    first = F.col("id").eqNullSafe(F.col("component"))
+    kept = materialize(groups.where(first).groupBy(F.col("id").alias("_id")).agg(F.count("*").alias("_n")))
     same_id = F.col(f"`{id_col}`").eqNullSafe(F.col("_id"))
     once = df.join(kept.where("_n = 1"), same_id, "left_semi")
     repeated = kept.where("_n > 1")
     if repeated.isEmpty():
         return once
-    # Several rows share an id: tell them apart by fingerprint.
-    several = df.join(repeated, same_id, "left_semi")
-    return once.unionByName(several.dropDuplicates([id_col, text_col]))
+    return once.unionByName(df.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
