@@ -21,6 +21,7 @@ SPACE = "▁"
 # Pieces hold spaces at their start only, so a text's words are segmented one by one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED = 600_000
+NEVER = 1e8  # cost of pieces that the model lists but does not use
 
 
 class Segmenter:
@@ -39,8 +40,8 @@ class Segmenter:
         self.pieces = {self.model.id_to_piece(i): (-self.model.get_score(i), i) for i in plain}
         self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in range(size) if self.model.is_byte(i)}
         self.longest = max(map(len, self.pieces))
-        # Spelling a character in bytes costs more than any piece.
-        self.byte_cost = max(cost for cost, _ in self.pieces.values()) + 10
+        # Spelling a character in bytes costs more than any piece that the model would choose.
+        self.byte_cost = max(cost for cost, _ in self.pieces.values() if cost < NEVER) + 10
         self.known: dict[str, list[tuple[float, bytes]]] = {}
 
     def edges(self, word: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
