@@ -53,4 +53,4 @@ def test_content_key_separates_and_matches(spark):
     assert keys[1] == keys[2] and keys[1] != keys[3]
     assert keys[4] == keys[5] and keys[4] != keys[1]
     assert keys[6] is None and keys[7] is not None
-    assert len(keys[1]) == 33
+    assert len(keys[1]) == 32

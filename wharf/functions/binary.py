@@ -48,16 +48,12 @@ def binary_as_hex(col: Column | str) -> Column:
 def content_key(col: Column | str) -> Column:
     """A compact grouping key for byte strings of any length.
 
-    Short values (up to 32 bytes) are used as they are; longer ones are
-    replaced by their SHA-256 digest, so grouping, distinct counting and
-    joins shuffle at most 33 bytes per value instead of whole blobs. A
-    leading tag byte keeps the two forms apart. Equal keys mean equal bytes
-    up to a SHA-256 collision.
+    Every value is replaced by its SHA-256 digest, so grouping, distinct
+    counting and joins shuffle 32 bytes per value instead of whole blobs.
+    Equal keys mean equal bytes up to a SHA-256 collision; NULL stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
-    short = F.concat(F.lit(b"\x00"), c)
-    digest = F.concat(F.lit(b"\x01"), F.unhex(F.sha2(c, 256)))
-    return F.when(c.isNull(), F.lit(None).cast("binary")).when(F.length(c) <= 32, short).otherwise(digest)
+    return F.unhex(F.sha2(c, 256))
 
 
 def override_types(

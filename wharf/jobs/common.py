@@ -39,13 +39,14 @@ BUCKET_BYTES = 128 * 1024 * 1024
 def key_buckets(spark: SparkSession, *keys: str, size_bytes: int | None = None) -> warehouse.Buckets:
     """Bucket layout for a dimension keyed by ``keys``.
 
-    With the table's size, one bucket per ``BUCKET_BYTES`` (at least one, at
-    most the session's shuffle partitions, so a bucket never exceeds what a
-    shuffle partition is sized for); without it, one bucket per shuffle
-    partition.
+    With the table's size, one bucket per ``BUCKET_BYTES``, at least one and
+    without an upper limit of our own (beyond Spark's own limit on buckets the
+    load fails); without it, one bucket per shuffle partition.
     """
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    count = limit if size_bytes is None else max(1, min(limit, -(-size_bytes // BUCKET_BYTES)))
+    if size_bytes is None:
+        count = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    else:
+        count = max(1, -(-size_bytes // BUCKET_BYTES))
     return warehouse.Buckets(count, tuple(keys))
 
 

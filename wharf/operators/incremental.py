@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.binary import override_types
 from wharf.functions.time import ntz_literal
 from wharf.operators.scd import scd1_merge
-from wharf.session import run_token
+from wharf.session import scratch_dir
 from wharf.sources import warehouse
 
 WATERMARK = "wharf.watermark"
@@ -48,21 +48,20 @@ def incremental_merge(
 ) -> tuple[DataFrame, datetime]:
     """Merge the rows changed since the committed watermark into ``table``.
 
-    Returns the selected rows (as read from the source with the watermark of
-    this run) and the new committed watermark (the greatest selected
+    Returns the selected rows and the new committed watermark (the greatest selected
     ``ts_col``, or the old watermark when nothing was selected).
     """
     warehouse.recover(spark, table)
     mark = committed_watermark(spark, table, initial)
-    selected = select_since(source_df, ts_col, mark)
-    obs = Observation(f"watermark_{run_token()}")
-    observed = selected.observe(obs, F.max(F.col(ts_col)).alias("hi"))
+    # Kept once, so a source that goes on changing is read a single time.
+    scratch_dir(spark)
+    selected = select_since(source_df, ts_col, mark).checkpoint()
     partitioned = warehouse.key_partitioning(spark, table) is not None
     if partitioned:
-        warehouse.merge_by_key(spark, table, observed)
+        warehouse.merge_by_key(spark, table, selected)
     else:
-        warehouse.write_stage(scd1_merge(spark.table(table), observed, [key]), table)
-    hi = obs.get["hi"]
+        warehouse.write_stage(scd1_merge(spark.table(table), selected, [key]), table)
+    hi = selected.agg(F.max(ts_col)).first()[0]
     new_mark = hi if hi is not None and hi > mark else mark
     recorded = {WATERMARK: new_mark.isoformat(sep=" ")}
     if partitioned:
@@ -71,4 +70,4 @@ def incremental_merge(
         warehouse.set_properties(spark, warehouse.stage_name(table), recorded)
         warehouse.swap_in(spark, table)
         warehouse.cleanup(spark, table)
-    return select_since(source_df, ts_col, mark), new_mark
+    return selected, new_mark

@@ -73,9 +73,9 @@ def column_cardinality_estimate(
 ) -> DataFrame:
     """HyperLogLog estimate of distinct non-NULL values of every column.
 
-    Each table is scanned once: its columns are stacked into (column, 64-bit
-    hash of the value) pairs and sketched per column in one grouped
-    aggregation of mergeable DataSketches HLL sketches, combined map-side.
+    Each table is scanned once, by one aggregation with a DataSketches HLL
+    sketch of 64-bit value hashes for every column, combined map-side. An
+    empty table gives 0 for each of its columns.
     With ``lg_k = 14`` a sketch has 16,384 buckets (about 8 KB) and a
     relative standard error near 0.8%, so estimates stay within 5% with a
     wide margin. Text and bytes hash exactly as stored.
@@ -83,24 +83,13 @@ def column_cardinality_estimate(
     parts = []
     for table, cols in sorted(_catalog_columns(catalog, schema, binary_only=False).items()):
         df = source.read(spark, table)
-        pairs = df.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(c.lower()).alias("column_name"),
-                            F.when(_source_column(df, c).isNotNull(), F.xxhash64(_source_column(df, c))).alias("h"),
-                        )
-                        for c in cols
-                    ]
-                )
-            )
-        )
-        parts.append(
-            pairs.groupBy("column_name")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("h", lg_k)).cast("double").alias("approx_distinct"))
-            .select(F.lit(table.lower()).alias("table_name"), "column_name", "approx_distinct")
-        )
+        estimates = []
+        for i, c in enumerate(cols):
+            value = _source_column(df, c)
+            sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), F.lit(lg_k))
+            estimates.append(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias(f"e{i}"))
+        rows = [F.struct(F.lit(c.lower()).alias("column_name"), F.col(f"e{i}").alias("approx_distinct")) for i, c in enumerate(cols)]
+        parts.append(df.agg(*estimates).select(F.lit(table.lower()).alias("table_name"), F.inline(F.array(*rows))))
     return union_all(parts)
 
 
@@ -187,7 +176,8 @@ def hot_keys(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFram
 
     Each table is scanned once: its key columns are stacked into
     (column, value) pairs and counted with a map-side combine, so a value
-    holding a third of the rows costs one counter per partition. The top
+    holding a third of the rows costs one counter per partition. Columns of
+    an empty table are listed with 0 rows. The top
     value per column (ties to the smallest) is a min over (-count, value).
     """
     parts = []
@@ -200,13 +190,14 @@ def hot_keys(tables: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFram
             F.sum("n").alias("total_rows"),
             F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v")))).alias("top"),
         )
+        listed = df.sparkSession.range(1).select(F.explode(F.lit(list(cols))).alias("column_name"))
         parts.append(
-            per_col.select(
+            listed.join(per_col, "column_name", "left").select(
                 F.lit(table).alias("table_name"),
                 "column_name",
                 F.col("top.v").alias("top_value"),
                 (-F.col("top.neg")).cast("long").alias("top_rows"),
-                F.col("total_rows").cast("long").alias("total_rows"),
+                F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),
                 ((-F.col("top.neg")) / F.col("total_rows")).cast("double").alias("top_share"),
             )
         )

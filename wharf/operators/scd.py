@@ -145,10 +145,15 @@ def usable_changes(changes: DataFrame, key: str, required: Sequence[str] = ()) -
 def quarantine(
     spark: SparkSession, changes: DataFrame, table: str, id_col: str, key: str, required: Sequence[str] = ()
 ) -> DataFrame:
-    """Write the change rows that cannot be applied, with their reason, to a
-    quarantine table (replacing its earlier content) and return that table."""
+    """Add the change rows that cannot be applied, with their reason, to a
+    quarantine table and return that table. A change that is rejected again
+    replaces its earlier row."""
     rejects = rejected_changes(changes, id_col, key, required)
-    return warehouse.replace_table(spark, table, rejects)
+    warehouse.recover(spark, table)
+    if not warehouse.table_exists(spark, table):
+        return warehouse.replace_table(spark, table, rejects)
+    again = rejects.select(id_col)
+    return warehouse.replace_table(spark, table, lambda kept: kept.join(again, id_col, "left_anti").unionByName(rejects))
 
 
 def publish_scd1(
@@ -194,7 +199,7 @@ def publish_scd1(
         winners = latest_per_key(valid, keys, order_by) if order_by else valid
         current = spark.table(table).drop(warehouse.BUCKET_COLUMN)
         warehouse.merge_by_key(spark, table, conform(winners, current, stamp_column, as_of))
-        return spark.table(table)
+        return spark.table(table).drop(warehouse.BUCKET_COLUMN)
     return warehouse.replace_table(
         spark,
         table,

@@ -114,8 +114,9 @@ def _decimal_target(column_type: Column) -> Column:
     scale = F.regexp_extract(column_type, r",\s*(\d+)\s*\)", 1)
     prec = F.when(prec == "", F.lit("10")).otherwise(prec)
     scale = F.when(scale == "", F.lit("0")).otherwise(scale)
-    capped = F.least(prec.cast("int"), F.lit(38)).cast("string")
-    return F.concat(F.lit("decimal("), capped, F.lit(","), scale, F.lit(")"))
+    exact = F.concat(F.lit("decimal("), prec, F.lit(","), scale, F.lit(")"))
+    # Spark's decimals end at 38 digits; wider ones stay exact as text.
+    return F.when(prec.cast("int") > 38, F.lit("string")).otherwise(exact)
 
 
 def target_type_expr(data_type: Column, column_type: Column) -> Column:

@@ -43,6 +43,15 @@ def stage_name(name: str) -> str:
     return f"{name}__stage"
 
 
+def merge_name(name: str) -> str:
+    """The table that holds rewritten partitions until they are all in place."""
+    return f"{name}__merge"
+
+
+def changes_name(name: str) -> str:
+    return f"{name}__changes"
+
+
 def backup_name(name: str) -> str:
     return f"{name}__backup"
 
@@ -91,6 +100,11 @@ def set_properties(spark: SparkSession, name: str, props: Mapping[str, str]) ->
         spark.sql(f"ALTER TABLE {quote_name(name)} SET TBLPROPERTIES ({body})")
 
 
+def forget_count(spark: SparkSession, name: str) -> None:
+    """Drop the recorded row count, which a write has made out of date."""
+    spark.sql(f"ALTER TABLE {quote_name(name)} UNSET TBLPROPERTIES IF EXISTS ('{ROW_COUNT}')")
+
+
 def rename(spark: SparkSession, old: str, new: str) -> None:
     spark.sql(f"ALTER TABLE {quote_name(old)} RENAME TO {quote_name(new)}")
 
@@ -131,7 +145,7 @@ def create_table(
         writer.create()
         return
     view = f"_wharf_ctas_{run_token()}"
-    df.createOrReplaceTempView(view)
+    df.repartition(buckets.count, *buckets.columns).createOrReplaceTempView(view)
     try:
         props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or {}).items())
         parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})" if partition_by else ""
@@ -151,14 +165,17 @@ def load(df: DataFrame, name: str, mode: str, buckets: Buckets | None = None) ->
 
     ``errorifexists`` creates the table and fails if it exists; ``append``
     adds rows by column name (creating the table on first use). ``buckets``
-    stores a new table hash-bucketed on its key columns.
+    stores a new table hash-bucketed on its key columns, one file per bucket.
     """
     if mode not in ("errorifexists", "append", "overwrite", "ignore"):
         raise ValueError(f"unknown save mode {mode!r}")
+    if buckets is not None:
+        df = df.repartition(buckets.count, *buckets.columns)
     writer = df.write.format(FORMAT).mode(mode).option("compression", CODEC)
     if buckets is not None:
         writer = writer.bucketBy(buckets.count, *buckets.columns)
     writer.saveAsTable(name)
+    forget_count(df.sparkSession, name)
 
 
 def insert_rows(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> None:
@@ -167,6 +184,7 @@ def insert_rows(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> Non
     values = spark.createDataFrame([tuple(r) for r in rows], schema=target.schema)
     with session_conf(spark, "spark.sql.parquet.compression.codec", CODEC):
         values.write.insertInto(name, overwrite=False)
+    forget_count(spark, name)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -178,7 +196,9 @@ def recover(spark: SparkSession, name: str) -> None:
     """Bring a table back to a clean state after an interrupted replacement.
 
     A missing table is restored from its backup; a backup left next to a
-    published table and any unfinished stage are dropped.
+    published table and any unfinished stage are dropped. Partitions that a
+    merge had rewritten in full are put in place again, whatever the stop left
+    of them; a merge that was still rewriting leaves the table as it was.
     """
     backup, stage = backup_name(name), stage_name(name)
     if table_exists(spark, backup):
@@ -189,6 +209,12 @@ def recover(spark: SparkSession, name: str) -> None:
             set_properties(spark, name, {ROLE: "published"})
     if table_exists(spark, stage):
         drop_owned(spark, stage)
+    merged = merge_name(name)
+    if table_exists(spark, merged):
+        if table_properties(spark, merged).get(ROLE) == "merged":
+            put_partitions(spark, name)
+        drop_owned(spark, merged)
+    drop_owned(spark, changes_name(name))
 
 
 def write_stage(
@@ -196,18 +222,21 @@ def write_stage(
 ) -> int:
     """Write all new rows to the stage table and return how many there are.
 
-    The stage takes the bucket layout of the published table (or ``buckets``
-    for a new one), so a replacement keeps the table's layout. The row count
+    The stage takes the buckets and the recorded properties (watermarks, stream
+    progress) of the published table, or ``buckets`` for a new one. The row count
     is observed during the write (no second scan) and recorded as a table
     property after the write has finished, which marks the stage as complete.
     """
     spark = df.sparkSession
     stage = stage_name(name)
-    if buckets is None and table_exists(spark, name):
-        buckets = bucket_layout(spark, name)
+    kept = {}
+    if table_exists(spark, name):
+        buckets = buckets or bucket_layout(spark, name)
+        recorded = table_properties(spark, name)
+        kept = {k: v for k, v in recorded.items() if k.startswith("wharf.") and k not in (ROLE, ROW_COUNT)}
     obs = Observation(f"rows_{run_token()}")
     observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-    create_table(observed, stage, {ROLE: "stage", **(properties or {})}, buckets=buckets)
+    create_table(observed, stage, {**kept, ROLE: "stage", **(properties or {})}, buckets=buckets)
     count = int(obs.get["n"])
     set_properties(spark, stage, {ROW_COUNT: str(count), ROLE: "published"})
     return count
@@ -237,12 +266,22 @@ def replace_table(
 
     ``build`` is either the new rows or a function of the current table; a
     function may read the table it replaces, because the new rows are fully
-    written to the stage before the old table is touched. Reruns after a stop
+    written to the stage before the old table is touched. A table partitioned by
+    key buckets keeps its place, and its partitions are overwritten from the
+    complete new rows (see :func:`merge_by_key`). Reruns after a stop
     at any step end in the same table, provided ``build`` gives the same rows
     when applied again (true for every update in this package).
     """
     recover(spark, name)
-    new_rows = build(spark.table(name)) if callable(build) else build
+    new_rows = build(spark.table(name).drop(BUCKET_COLUMN)) if callable(build) else build
+    layout = key_partitioning(spark, name) if table_exists(spark, name) else None
+    if layout is not None:
+        create_key_partitioned(new_rows, merge_name(name), *layout, {ROLE: "merging", WHOLE: "true"})
+        set_properties(spark, merge_name(name), {ROLE: "merged"})
+        put_partitions(spark, name)
+        drop_owned(spark, merge_name(name))
+        set_properties(spark, name, properties or {})
+        return spark.table(name).drop(BUCKET_COLUMN)
     write_stage(new_rows, name, properties)
     swap_in(spark, name)
     cleanup(spark, name)
@@ -271,6 +310,7 @@ def publish_new(
 BUCKET_COLUMN = "_bucket"
 BUCKET_KEYS = "wharf.bucket_keys"
 BUCKET_COUNT = "wharf.bucket_count"
+WHOLE = "wharf.whole_table"  # marks a merge table that replaces every partition
 
 
 def key_bucket(keys: Sequence[str], count: int):
@@ -306,16 +346,20 @@ def merge_by_key(spark: SparkSession, name: str, rows: DataFrame) -> int:
     rewritten.
 
     Rows of those partitions whose key is not in ``rows`` are kept as they
-    are. The touched partition numbers (at most the bucket count) are the
-    only data that reach the driver; they prune the read of the current
-    table to those partitions. The write is a dynamic partition overwrite:
-    new files are staged and replace the old partitions when the job
-    commits. Applying the same rows again gives the same table, so a merge
-    interrupted during its commit is finished by running it again.
+    are. The incoming rows are evaluated once, into a table of their own, so a
+    source that goes on changing cannot disagree with itself. The touched
+    partition numbers (at most the bucket count) are the only data that reach
+    the driver; they prune the read of the current table to those partitions.
+
+    The new partitions are written in full to a second table before the old
+    ones are overwritten from it. After a stop during the overwrite,
+    :func:`recover` (which every merge begins with) repeats it from that table,
+    so no kept row is lost even where an old partition is already gone.
     """
     layout = key_partitioning(spark, name)
     if layout is None:
         raise ValueError(f"{name} is not partitioned by key buckets")
+    recover(spark, name)
     keys, count = layout
     current = spark.table(name)
     columns = [c for c in current.columns if c != BUCKET_COLUMN]
@@ -323,8 +367,11 @@ def merge_by_key(spark: SparkSession, name: str, rows: DataFrame) -> int:
     incoming = rows.select(*[F.col(c).cast(types[c]).alias(c) for c in columns]).withColumn(
         BUCKET_COLUMN, key_bucket(keys, count)
     )
+    create_table(incoming, changes_name(name), {ROLE: "changes"})
+    incoming = spark.table(changes_name(name))
     touched = sorted(r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect())
     if not touched:
+        drop_owned(spark, changes_name(name))
         return 0
     in_touched = current.filter(F.col(BUCKET_COLUMN).isin(touched))
     changed = incoming.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
@@ -334,11 +381,23 @@ def merge_by_key(spark: SparkSession, name: str, rows: DataFrame) -> int:
         cond = c if cond is None else cond & c
     kept = in_touched.join(changed, cond, "left_anti")
     rewritten = kept.unionByName(incoming).select(*current.columns).hint("rebalance", BUCKET_COLUMN)
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), session_conf(
+    create_table(rewritten, merge_name(name), {ROLE: "merging"}, partition_by=[BUCKET_COLUMN])
+    set_properties(spark, merge_name(name), {ROLE: "merged"})
+    put_partitions(spark, name)
+    drop_owned(spark, merge_name(name))
+    drop_owned(spark, changes_name(name))
+    return len(touched)
+
+
+def put_partitions(spark: SparkSession, name: str) -> None:
+    """Overwrite the partitions of ``name`` that its merge table holds, or all if it holds the whole table."""
+    mode = "static" if WHOLE in table_properties(spark, merge_name(name)) else "dynamic"
+    ready = spark.table(merge_name(name)).select(*spark.table(name).columns).hint("rebalance", BUCKET_COLUMN)
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", mode), session_conf(
         spark, "spark.sql.parquet.compression.codec", CODEC
     ):
-        rewritten.write.insertInto(name, overwrite=True)
-    return len(touched)
+        ready.write.insertInto(name, overwrite=True)
+    forget_count(spark, name)
 
 
 @contextmanager
