@@ -25,11 +25,11 @@ def tree(text: Column) -> Column:
 
     def paragraph(line: Column) -> Column:
         marks = F.transform(F.regexp_extract_all(line, F.lit(PHRASE), F.lit(0)), lambda phrase: F.hash(phrase))
-        return F.struct(F.sha2(line, 256).alias("digest"), marks.alias("marks"))
+        return F.struct(F.unhex(F.sha2(line, 256)).alias("digest"), marks.alias("marks"))
 
     def parent(children: Column, name: str, digest: str) -> Column:
-        joined = F.array_join(F.transform(children, lambda child: child["digest"]), ",")
-        return F.struct(F.sha2(joined, 256).alias(digest), children.alias(name))
+        joined = F.array_join(F.transform(children, lambda child: F.hex(child["digest"])), ",")
+        return F.struct(F.unhex(F.sha2(joined, 256)).alias(digest), children.alias(name))
 
     def section(part: Column) -> Column:
         return let(F.transform(F.split(part, "\n"), paragraph), lambda p: parent(p, "paragraphs", "digest"))
