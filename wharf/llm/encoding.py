@@ -17,6 +17,10 @@ CUT = re.compile(r" (?=\S)")
 NO_CUT = re.compile(r" (?:\s|$)")
 # Distinct pieces a worker remembers before it starts afresh, which bounds its memory.
 REMEMBERED = 700_000
+# Stands between pieces that are encoded together: a word of one token, which no piece
+# without the digit has among its own.
+MARK = " 0"
+TOGETHER = 200
 # Characters split at a time; longer texts go through in several steps.
 STEP = 1_000_000
 
@@ -47,6 +51,7 @@ class Encoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -60,9 +65,22 @@ class Encoder:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
                 new = set(pieces)
-            self.known.update(zip(new, self._ids([f" {piece}" for piece in new]), strict=True))
+            self._learn(new)
         return self._ids([head])[0] + b"".join(map(self.known.__getitem__, pieces))
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces, many in one text; only those that hold the mark's digit are encoded alone."""
+        alone = [piece for piece in new if MARK[1] in piece or len(self.mark) > 1]
+        self.known.update(zip(alone, self._ids([f" {piece}" for piece in alone]), strict=True))
+        joined = list(new.difference(alone))
+        for at in range(0, len(joined), TOGETHER):
+            pieces = joined[at : at + TOGETHER]
+            (ids,) = self._ids([" " + f"{MARK} ".join(pieces)])
+            marks = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[0]) * 4
+            ends = [*marks.tolist(), len(ids)]
+            starts = [0, *(marks + 4).tolist()]
+            self.known.update((piece, ids[a:b]) for piece, a, b in zip(pieces, starts, ends, strict=True))
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
