@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.duck import assert_same
-from wharf.jobs import catalog, dimension, ingest, reports, tables
+from wharf.jobs import catalog, dimension, ingest, reports, sales, tables
 
 CASES = [
     (catalog.find_varbinary_tables, catalog.VARBINARY_TABLES_SQL),
@@ -58,6 +58,9 @@ CASES = [
     (reports.hot_key_report, reports.HOT_KEYS_SQL),
     (reports.photo_duplicate_content, reports.PHOTO_DUPLICATES_SQL),
     (reports.import_partition_ranges, reports.PARTITION_RANGES_SQL),
+    (reports.products_bought_together, reports.BOUGHT_TOGETHER_SQL),
+    (sales.sales_star_build, sales.SALES_STAR_SQL),
+    (dimension.address_history_scd2, dimension.ADDRESS_HISTORY_SQL),
 ]
 
 

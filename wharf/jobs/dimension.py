@@ -22,6 +22,7 @@ from wharf.jobs.common import (
     table_buckets,
 )
 from wharf.operators import changes as ch
+from wharf.operators.history import version_history
 from wharf.operators.verify import table_differences
 from wharf.operators.scd import change_summary, publish_scd1, quarantine, scd1_upsert
 from wharf.sources import warehouse
@@ -118,6 +119,25 @@ RERUN_CHECK_SQL = f"""
 SELECT count(*)::BIGINT AS n_first, count(*)::BIGINT AS n_second, 0::BIGINT AS n_differing FROM ({ADDRESS_UPSERT_SQL})
 """
 
+ADDRESS_HISTORY_SQL = """
+WITH u AS (
+  SELECT DISTINCT * FROM address_changes
+  WHERE addressid IS NOT NULL AND addressline1 IS NOT NULL AND city IS NOT NULL AND stateprovinceid IS NOT NULL
+    AND postalcode IS NOT NULL AND rowguid IS NOT NULL AND modifieddate IS NOT NULL),
+v AS (
+  SELECT * FROM (SELECT *, true AS fed FROM u UNION ALL BY NAME SELECT *, false AS fed FROM address)
+  QUALIFY row_number() OVER (PARTITION BY addressid, modifieddate
+          ORDER BY fed DESC, loaded_at DESC NULLS LAST, change_id DESC NULLS LAST) = 1),
+p AS (
+  SELECT *, row(addressline1, addressline2, city, stateprovinceid, postalcode, spatiallocation, rowguid) AS content,
+         lag(content) OVER w AS before, row_number() OVER w AS place
+  FROM v WINDOW w AS (PARTITION BY addressid ORDER BY modifieddate))
+SELECT addressid, addressline1, addressline2, city, stateprovinceid, postalcode, spatiallocation, rowguid,
+       modifieddate AS valid_from, lead(modifieddate) OVER k AS valid_to, lead(modifieddate) OVER k IS NULL AS is_current
+FROM p WHERE place = 1 OR content IS DISTINCT FROM before
+WINDOW k AS (PARTITION BY addressid ORDER BY modifieddate)
+"""
+
 CULTURE_REFRESH_SQL = """
 SELECT * FROM culture WHERE cultureid NOT LIKE '%ar%' AND cultureid <> 'AR'
 UNION ALL SELECT 'AR', 'Arabic', TIMESTAMP '2025-06-01 00:00:00'
@@ -269,3 +289,17 @@ def scd1_rerun_check(spark: SparkSession, folder: str) -> DataFrame:
                        stamp_column="modifieddate", as_of=AS_OF)
     twice = scd1_upsert(once, changes, [ADDRESS_KEY], CHANGE_ORDER, stamp_column="modifieddate", as_of=AS_OF)
     return table_differences(once, twice, [ADDRESS_KEY])
+
+
+def address_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of every address with the time it was valid (Type 2).
+
+    Changes that cannot be applied are kept in a quarantine table.
+    """
+    db = run_database(spark, "dim")
+    changes = _changes(spark, folder)
+    quarantine(spark, changes, f"{db}.address_changes_rejected", CHANGE_ID, ADDRESS_KEY, ADDRESS_REQUIRED)
+    history = version_history(
+        read(spark, folder, "address"), changes, ADDRESS_KEY, "modifieddate", ["loaded_at", CHANGE_ID], ADDRESS_REQUIRED
+    )
+    return warehouse.replace_table(spark, f"{db}.address_history", history)

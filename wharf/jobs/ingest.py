@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wharf.functions.binary import override_types
 from wharf.jobs.common import SCHEMA, catalog, read, run_database, source
 from wharf.operators import profile, verify
+from wharf.operators.constraints import constraint_violations
 from wharf.operators.ingest import ingest_schema
 
 # Row counts of every shop table (route fixed by its columns).
@@ -165,3 +166,8 @@ def warehouse_storage_report(spark: SparkSession, folder: str) -> DataFrame:
     database = _built(spark, folder)
     names = [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if not t.isTemporary]
     return verify.storage_report(spark, sorted(names))
+
+
+def source_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that break the NOT NULL, unique and length constraints of the source catalog, per column."""
+    return constraint_violations(spark, source(folder), catalog(spark, folder), SCHEMA)

@@ -68,6 +68,15 @@ SELECT p::INT AS partition, lower_bound::BIGINT AS lower_bound, upper_bound::BIG
 FROM parts
 """
 
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT salesorderid, productid FROM order_detail),
+n AS (SELECT productid, count(*)::DOUBLE AS n FROM b GROUP BY productid),
+p AS (SELECT x.productid AS product_a, y.productid AS product_b, count(*)::BIGINT AS n_orders
+      FROM b x JOIN b y ON x.salesorderid = y.salesorderid AND x.productid < y.productid GROUP BY 1, 2)
+SELECT p.*, p.n_orders * (SELECT count(DISTINCT salesorderid) FROM order_detail)::DOUBLE / (a.n * c.n) AS lift
+FROM p JOIN n a ON a.productid = p.product_a JOIN n c ON c.productid = p.product_b
+"""
+
 
 def sales_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines, units and exact revenue per product and order month."""
@@ -113,3 +122,8 @@ def import_partition_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_split_points(spark: SparkSession, folder: str) -> DataFrame:
     """Seven salesorderid boundaries cutting order_detail into eight nearly equal parts."""
     return profile.balanced_split_points(read(spark, folder, "order_detail"), "salesorderid", 8)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift over chance."""
+    return reports.bought_together(read(spark, folder, "order_detail"))

@@ -62,3 +62,20 @@ def orphan_order_lines(detail: DataFrame, header: DataFrame) -> DataFrame:
     return detail.select("salesorderdetailid", "salesorderid", "productid").join(
         header.select("salesorderid"), "salesorderid", "left_anti"
     ).select("salesorderdetailid", "salesorderid", "productid")
+
+
+def bought_together(detail: DataFrame) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than by chance (``lift``).
+
+    A product counts once per order, however many lines it has there.
+    """
+    baskets = detail.select("salesorderid", "productid").filter("salesorderid IS NOT NULL AND productid IS NOT NULL").distinct()
+    n_orders = detail.agg(F.countDistinct("salesorderid").cast("double")).scalar()
+    first = baskets.withColumnRenamed("productid", "product_a")
+    second = baskets.withColumnRenamed("productid", "product_b")
+    pairs = first.join(second, "salesorderid").filter("product_a < product_b")
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    held = baskets.groupBy("productid").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    held_a, held_b = (held.select(F.col("productid").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    lift = F.col("n_orders") * n_orders / (F.col("n_a") * F.col("n_b"))
+    return pairs.join(held_a, "product_a").join(held_b, "product_b").select("product_a", "product_b", "n_orders", lift.alias("lift"))
