@@ -6,6 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,12 +16,15 @@ from tokenizers import Tokenizer
 CUT = re.compile(r" (?=\S)")
 # A space that is not such a place.
 NO_CUT = re.compile(r" (?:\s|$)")
+# Letters and what follows them from an ASCII punctuation mark on: tokens do not cross from one to the other.
+WORD_AND_TAIL = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~].*)", re.DOTALL)
 # Distinct pieces a worker remembers before it starts afresh, which bounds its memory.
 REMEMBERED = 700_000
 # Stands between pieces that are encoded together: a word of one token, which no piece
 # without the digit has among its own.
 MARK = " 0"
 TOGETHER = 200
+ID_BYTES = 4
 # Characters split at a time; longer texts go through in several steps.
 STEP = 1_000_000
 
@@ -52,34 +56,52 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        # Where the vocabulary ignores case, pieces that differ only by it are encoded once.
+        upper, lower = self._ids([ascii_uppercase, ascii_lowercase])
+        self.ignores_case = upper == lower
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of one text as little-endian unsigned 32-bit integers."""
+        if self.ignores_case:
+            text = text.encode().lower().decode()
         return b"".join(map(self._encode, stretches(text)))
 
     def _encode(self, text: str) -> bytes:
         head, *pieces = CUT.split(text) if NO_CUT.search(text) else text.split(" ")
         new = set(pieces).difference(self.known)
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
+            if len(self.known) + len(self.tails) + len(new) > REMEMBERED:
                 self.known.clear()
+                self.tails.clear()
                 new = set(pieces)
             self._learn(new)
         return self._ids([head])[0] + b"".join(map(self.known.__getitem__, pieces))
 
     def _learn(self, new: set[str]) -> None:
-        """Encode new pieces, many in one text; only those that hold the mark's digit are encoded alone."""
-        alone = [piece for piece in new if MARK[1] in piece or len(self.mark) > 1]
-        self.known.update(zip(alone, self._ids([f" {piece}" for piece in alone]), strict=True))
-        joined = list(new.difference(alone))
+        """Encode new pieces, those with punctuation after a word in two parts that others share."""
+        parts = {piece: m.groups() for piece in new if (m := WORD_AND_TAIL.fullmatch(piece))}
+        words = new.difference(parts).union(word for word, _ in parts.values()).difference(self.known)
+        self.known.update(self._together(words, " "))
+        self.tails.update(self._together({tail for _, tail in parts.values()}.difference(self.tails), ""))
+        self.known.update((piece, self.known[word] + self.tails[tail]) for piece, (word, tail) in parts.items())
+
+    def _together(self, pieces: set[str], before: str) -> Iterator[tuple[str, bytes]]:
+        """Pieces, each with ``before`` in front, and their ids; many are encoded in one text.
+
+        Only those that hold the mark's digit are encoded alone.
+        """
+        alone = [piece for piece in pieces if MARK[1] in piece or len(self.mark) > 1]
+        yield from zip(alone, self._ids([before + piece for piece in alone]), strict=True)
+        joined = list(pieces.difference(alone))
         for at in range(0, len(joined), TOGETHER):
-            pieces = joined[at : at + TOGETHER]
-            (ids,) = self._ids([" " + f"{MARK} ".join(pieces)])
-            marks = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[0]) * 4
+            some = joined[at : at + TOGETHER]
+            (ids,) = self._ids([before + f"{MARK}{before}".join(some)])
+            marks = np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark[0]) * ID_BYTES
             ends = [*marks.tolist(), len(ids)]
-            starts = [0, *(marks + 4).tolist()]
-            self.known.update((piece, ids[a:b]) for piece, a, b in zip(pieces, starts, ends, strict=True))
+            starts = [0, *(marks + ID_BYTES).tolist()]
+            yield from ((piece, ids[a:b]) for piece, a, b in zip(some, starts, ends, strict=True))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
