@@ -101,7 +101,7 @@ class Kernel:
         self.known.update(self.compare(list(new)))
         found = np.zeros((len(texts), len(self.landmarks)))
         for row, own in zip(found, words, strict=True):
-            for values in filter(None.__ne__, map(self.known.__getitem__, own)):
+            for values in (v for v in map(self.known.__getitem__, own) if v is not None):
                 row += values
         return found
 
