@@ -179,5 +179,16 @@ def test_toxicity_separates_held_out_texts_and_tolerates_insertions(docs, empty)
     assert toxicity.fit(["a"], np.array([False])).scores([""])[0] < 0.5
 
 
+@pytest.mark.parametrize(("n_toxic", "n_clean", "n_insulting"), [(10, 60, 5), (300, 300, 30)])
+def test_insults_that_no_clean_text_has_become_landmarks(n_toxic, n_clean, n_insulting):
+    # Made up for this test: harmless nonsense words stand for insults.
+    insults = ["blorfig", "snarkle"]
+    texts = [PROSE + insults[i // n_insulting % 2] * (i < 2 * n_insulting) for i in range(n_toxic)] + [PROSE] * n_clean
+    classifier = toxicity.fit(texts, np.arange(len(texts)) < n_toxic)
+    assert set(classifier.kernel.landmarks) & {"blorfig", "blorf"} and set(classifier.kernel.landmarks) & {"snarkle", "snark"}
+    plain, *insulting = classifier.scores([PROSE, *(PROSE + word for word in insults)])
+    assert plain < 0.5 < min(insulting)
+
+
 def test_equal_texts_hash_alike():
     assert simhash.simhash("A b") == simhash.simhash("a  B\n") != simhash.simhash("")

@@ -18,13 +18,12 @@ from wharf.llm.corpus import documents, key_share, keyed_texts, slices, table, t
 # Subsequences of three characters within a stretch of five; each character skipped costs DECAY.
 STRETCH, DECAY = 5, 0.6
 SYMBOLS = 101  # characters are told apart up to their code's remainder
-LANDMARKS = 96
+# One landmark for every few toxic texts, so that few texts are not learnt by heart, within these bounds.
+TEXTS_EACH, FEWEST, LANDMARKS = 4, 12, 96
 # Kernel values up to this are taken for chance; those above are stretched to 0 to 1.
 FLOOR = 0.5
 # Labelled documents that the classifier is fitted on, at most.
 SAMPLE_ROWS = 8000
-EVIDENCE = 4.0  # least z-score of a landmark's share in toxic against clean documents
-LEAST = 6  # toxic documents that a landmark occurs in
 STEM = 5  # characters
 SAME = 0.7  # landmarks more alike than this are taken once
 REGULARIZATION, STEPS = 1e-3, 50
@@ -106,23 +105,33 @@ class Kernel:
         return found
 
 
+def evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Log-likelihood ratio of words that occur in so many toxic and clean texts, against equal shares in both.
+
+    A word that no clean text has counts in full. Words with a smaller share in toxic texts get 0.
+    """
+
+    def fit(found: np.ndarray, size: int, share: np.ndarray) -> np.ndarray:
+        rest = size - found
+        return found * np.log(np.maximum(found, 1) / (size * share)) + rest * np.log(np.maximum(rest, 1) / np.maximum(size * (1 - share), 1e-9))
+
+    share = (toxic + clean) / (n_toxic + n_clean)
+    return np.where(toxic * n_clean > clean * n_toxic, fit(toxic, n_toxic, share) + fit(clean, n_clean, share), 0.0)
+
+
 def choose_landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Words and stems that stand out in toxic texts, leaving out those that resemble one already taken."""
+    """The words and stems that stand out most in toxic texts, leaving out those that resemble one already taken."""
     counts = {label: Counter() for label in (True, False)}
     for text, label in zip(texts, toxic, strict=True):
         words = {NOT_IN_WORDS.sub("", word) for word in text.lower().split()}
         counts[bool(label)].update(words | {word[:STEM] for word in words})
-    sizes = {True: toxic.sum(), False: (~toxic).sum()}
-
-    def evidence(word: str) -> float:
-        a, b = (counts[label][word] + 0.5 for label in (True, False))
-        odds = np.log(a / (sizes[True] - a + 1)) - np.log(b / (sizes[False] - b + 1))
-        return odds / np.sqrt(1 / a + 1 / b)
-
-    ranked = sorted(((evidence(word), word) for word, n in counts[True].items() if n >= LEAST and len(word) > 2), reverse=True)
+    words = [word for word in counts[True] if len(word) > 2]
+    found = (np.array([counts[label][word] for word in words], float) for label in (True, False))
+    ranked = sorted(zip(evidence(*found, int(toxic.sum()), int((~toxic).sum())), words, strict=True), reverse=True)
+    most = min(max(int(toxic.sum()) // TEXTS_EACH, FEWEST), LANDMARKS)
     chosen: list[str] = []
-    for z, word in ranked:
-        if z < EVIDENCE or len(chosen) == LANDMARKS:
+    for ratio, word in ranked:
+        if ratio <= 0 or len(chosen) == most:
             break
         if not any(values.max() >= (SAME - FLOOR) / (1 - FLOOR) for _, values in Kernel(chosen).compare([word])):
             chosen.append(word)
