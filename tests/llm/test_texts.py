@@ -101,6 +101,19 @@ def test_fingerprints_show_equality_and_edits(spark):
     assert [(e.section, e.paragraphs) for e in rows[3].edits] == [(1, [1])] and rows[0].edits == []
 
 
+def test_edits_show_deleted_moved_and_repeated_parts(spark):
+    cases = {
+        ("a\n\nb\n\nc", "a\n\nc"): [(1, None, [0], [])],
+        ("a\n\nb\n\nc", "b\n\nc\n\na"): [(0, 2, [], [])],
+        ("a\n\nb", "a\n\nb\n\na"): [(None, 2, [], [0])],
+        ("a\nb\nc\n\nd", "a\nc\n\nd"): [(0, 0, [1], [])],
+        ("a\nb\n\nd", "a\nb\nb\n\nd"): [(0, 0, [], [2])],
+    }
+    df = spark.createDataFrame(list(cases), "a string, b string")
+    for r in df.select("a", "b", merkle.edits(merkle.tree(F.col("a")), merkle.tree(F.col("b"))).alias("edits")).collect():
+        assert [tuple(e) for e in r.edits] == cases[r.a, r.b]
+
+
 def test_quality_counts_and_cascade(docs, empty):
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(text.alias("text"), quality.n_words(text).alias("n"), quality.n_repeated_words(text).alias("r"), quality.n_duplicate_lines(text).alias("d")).collect()

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict, deque
+from itertools import zip_longest
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,21 +68,61 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a["root"] == b["root"], 1.0).otherwise(let(distinct, share))
 
 
+def moves(old: list[bytes], new: list[bytes]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Positions in ``old`` and ``new`` of equal digests: those that keep their order, and those that moved.
+
+    Each copy is matched once. As many as possible keep their order.
+    """
+    places = defaultdict(deque)
+    for i, digest in enumerate(old):
+        places[digest].append(i)
+    both = [(places[digest].popleft(), j) for j, digest in enumerate(new) if places[digest]]
+    ends: list[int] = []  # of the best ascending runs of each length
+    lengths = []
+    for i, _ in both:
+        lengths.append(at := bisect_left(ends, i))
+        ends[at : at + 1] = [i]
+    kept, wanted = [], len(ends) - 1
+    for pair, length in zip(reversed(both), reversed(lengths), strict=True):
+        if length == wanted and (not kept or pair[0] < kept[-1][0]):
+            kept.append(pair)
+            wanted -= 1
+    return kept[::-1], sorted(set(both) - set(kept))
+
+
+def compare_sections(old: list, new: list) -> list[tuple]:
+    """The edits between two lists of sections (digest and paragraphs' digests): see :func:`edits`."""
+    old, new = ([(bytes(digest), [bytes(p) for p in paragraphs]) for digest, paragraphs in side] for side in (old, new))
+    kept, moved = moves([digest for digest, _ in old], [digest for digest, _ in new])
+    found = [(i, j, [], []) for i, j in moved]
+    gone, come = {i for i, _ in kept + moved}, {j for _, j in kept + moved}
+    start = (-1, -1)
+    for end in [*kept, (len(old), len(new))]:
+        left = [i for i in range(start[0] + 1, end[0]) if i not in gone]
+        right = [j for j in range(start[1] + 1, end[1]) if j not in come]
+        for i, j in zip_longest(left, right):
+            before, after = old[i][1] if i is not None else [], new[j][1] if j is not None else []
+            same, _ = moves(before, after)
+            found.append((i, j, sorted(set(range(len(before))) - {a for a, _ in same}), sorted(set(range(len(after))) - {b for _, b in same})))
+        start = end
+    return sorted(found, key=lambda edit: (edit[1] is None, edit[1] or 0, edit[0] or 0))
+
+
 def edits(old: Column, new: Column) -> Column:
-    """Where ``new`` differs from ``old``: the positions (from 0) of its sections and,
-    within them, of the paragraphs that the old text does not have.
+    """Where two trees differ: sections that were changed, added, repeated, moved or deleted.
 
-    Whole sections that the old tree has are passed over by their digest.
+    Each edit has the position (from 0) of its section in the old text,
+    ``old_section``, and in the new one, ``section``; one of them is null where
+    the section was added or deleted. ``old_paragraphs`` and ``paragraphs`` are
+    the positions within them of lines that differ or moved; a section that moved
+    as a whole has none. Deleted sections come last.
     """
-    known = F.flatten(old["sections"]["paragraphs"])["digest"]
 
-    def changed(section: Column, at: Column) -> Column:
-        lines = F.transform(section["paragraphs"], lambda p, i: F.struct(i.alias("paragraph"), p["digest"].alias("digest")))
-        fresh = F.filter(lines, lambda p: ~F.array_contains(known, p["digest"]))
-        return F.struct(at.alias("section"), F.transform(fresh, lambda p: p["paragraph"]).alias("paragraphs"), section["digest"].alias("digest"))
+    def digests(tree: Column) -> Column:
+        return F.transform(tree["sections"], lambda s: F.struct(s["digest"], s["paragraphs"]["digest"]))
 
-    differing = F.filter(F.transform(new["sections"], changed), lambda s: ~F.array_contains(old["sections"]["digest"], s["digest"]))
-    return F.transform(differing, lambda s: F.struct(s["section"].alias("section"), s["paragraphs"].alias("paragraphs")))
+    compare = F.udf(compare_sections, "array<struct<old_section: int, section: int, old_paragraphs: array<int>, paragraphs: array<int>>>")
+    return F.when(old["root"] == new["root"], F.array()).otherwise(compare(digests(old), digests(new)))
 
 
 def edit_report(pairs: DataFrame) -> DataFrame:
