@@ -143,13 +143,27 @@ def test_language_model_counts_and_chances(docs, empty):
     assert pitman_yor.score(docs, F.lit(False)).count() == docs.count()
 
 
-def test_seating_gives_a_probability_distribution():
-    n = np.random.default_rng(0).integers(0, 9, (50, pitman_yor.CONTEXTS))
-    unseen = np.zeros((1, pitman_yor.CONTEXTS), np.int64)
-    tables = np.minimum(n, 1)
-    totals = pitman_yor.Totals(n.sum(0), tables.sum(0), 50)
-    tables, own, _ = pitman_yor.sweep(np.concatenate([n, unseen]), np.concatenate([tables, unseen]), totals, 50, np.random.default_rng(1))
-    assert (tables[:-1] <= n).all() and (tables[:-1] >= np.minimum(n, 1)).all() and own[-1] == 0
+def test_seating_gives_a_probability_distribution(spark):
+    n = np.random.default_rng(0).integers(0, 9, 800)
+    tables = pitman_yor.seat(n, np.full(800, 0.5), np.random.default_rng(1))
+    assert (tables <= n).all() and (tables >= np.minimum(n, 1)).all()
+    words = sorted({*PROSE.lower().split(), "unseen"})
+    rows = [(-1, PROSE * 3, True), *((i, f"{context} {word}", False) for i, (context, word) in enumerate((c, w) for c in ("the", "mill", "unseen") for w in words))]
+    texts = spark.createDataFrame([*rows, (-2, "the", False), (-3, "mill", False), (-4, "unseen", False)], "id long, text string, learn boolean")
+    prices, _ = pitman_yor.priced_pairs(pitman_yor.pair_counts(texts).localCheckpoint())
+    sums = {r.context: r.p for r in prices.groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect()}
+    assert [sums[pitman_yor.word_key(c)] for c in (b"the", b"mill", b"unseen")] == pytest.approx([1, 1, 1])
+
+
+def test_every_word_is_a_context(spark):
+    # Made up for this test: 40 pairs of words that always follow each other.
+    pairs = [f"left{i} right{i}" for i in range(40)]
+    rows = [(-1, " ".join(pairs * 20), True)] + [(i, f"left{i} right{j}", False) for i in range(40) for j in (i, (i + 1) % 40)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    found = Counter()
+    for r in pitman_yor.score(texts, F.col("learn")).where("doc_id >= 0").groupBy("doc_id").agg((F.max("score") - F.min("score")).alias("gap")).collect():
+        found[r.gap > 1] += 1
+    assert found == {True: 40}
 
 
 def test_segmentations_are_the_best_and_decode(docs, empty):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +14,12 @@ from pyspark.sql import functions as F
 from wharf.llm.corpus import documents, key_share, keyed_texts, rows, text_or_empty
 from wharf.llm.storage import store
 
-# A word's context is the latest of the corpus's 15 most frequent words before it (or none).
-CONTEXTS = 16
-# A word that is frequent in the corpus has at least this share somewhere.
-COMMON = 1 / 500
 DISCOUNT, STRENGTH = 0.75, 10.0
 BURN_IN, SAMPLES = 1, 2
-# Words with at least this share of all tokens are priced where texts are read: 100,000 at most.
+# Words and pairs with at least this share of all tokens are looked up where the data lie: 100,000 at most.
 FREQUENT = 1e-5
 HELD = 1_000_000  # counts that a task holds before it passes them on
-END = b""  # the end of a text, a word without letters
+END = b""  # the end of a text, a word without letters; it also stands before the first word
 
 
 def tokens(text: str) -> list[bytes]:
@@ -32,60 +27,39 @@ def tokens(text: str) -> list[bytes]:
     return [*text.encode().lower().split(), END]
 
 
-def in_context(words: list[bytes], signs: dict[bytes, int]) -> list[tuple[bytes, int]]:
-    """Each word with the number of the latest sign before it, 0 if there is none."""
-    found, context = [], 0
-    for word in words:
-        found.append((word, context))
-        context = signs.get(word, context)
-    return found
-
-
-def frequent_signs(texts: DataFrame) -> dict[bytes, int]:
-    """The most frequent words, numbered from 1. Tasks pass on only words that are common there."""
+def word_key(word: bytes) -> int:
+    """A word's 64-bit hash as a signed integer."""
+    return xxhash.xxh64_intdigest(word) - (1 << 63)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter = Counter()
-            for (text,) in rows([batch]):
-                found.update(text.encode().lower().split())
-            least = found.total() * COMMON
-            common = {word: n for word, n in found.items() if n >= least}
-            yield pa.RecordBatch.from_arrays([pa.array(list(common), pa.binary()), pa.array(list(common.values()), pa.int64())], ["word", "n"])
 
-    counted = texts.where("learn").select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(CONTEXTS - 1).collect()
-    return {bytes(word): i for i, (word, _) in enumerate(top, 1)}
+def in_context(text: str) -> Iterator[tuple[int, int]]:
+    """The keys of each word's context, which is the word before it, and of the word."""
+    keys = [word_key(word) for word in tokens(text)]
+    return zip([keys[-1], *keys[:-1]], keys, strict=True)
 
 
-def word_counts(texts: DataFrame, signs: dict[bytes, int]) -> DataFrame:
-    """Every distinct ``word`` of the texts with its ``contexts`` and the numbers ``n`` there.
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """Every distinct pair of ``context`` and ``word`` in the texts and its number ``n``.
 
-    Texts that are not to ``learn`` from add their words, but count none.
+    Texts that are not to ``learn`` from add their pairs, but count none.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
 
         def batch() -> pa.RecordBatch:
-            words, contexts = zip(*found, strict=True) if found else ((), ())
-            columns = [pa.array(words, pa.binary()), pa.array(contexts, pa.int32()), pa.array(list(found.values()), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["word", "context", "n"])
+            contexts, words = zip(*found, strict=True) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (contexts, words, list(found.values()))], ["context", "word", "n"])
 
         for text, learn in rows(batches):
-            if learn:
-                found.update(in_context(tokens(text), signs))
-            else:
-                found.update(dict.fromkeys(((word, 0) for word in tokens(text)), 0))
+            found.update(in_context(text) if learn else dict.fromkeys(in_context(text), 0))
             if len(found) > HELD:
                 yield batch()
                 found.clear()
         yield batch()
 
-    counted = texts.select("text", "learn").mapInArrow(count, "word binary, context int, n long").repartition("word")
-    cells = counted.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    both = F.collect_list(F.struct("context", "n")).alias("cells")  # one for each context at most
-    return cells.groupBy("word").agg(both).select("word", F.col("cells.context").alias("contexts"), F.col("cells.n").alias("n"))
+    counted = texts.select("text", "learn").mapInArrow(count, "context long, word long, n long")
+    return counted.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, new: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -106,105 +80,85 @@ def seat(customers: np.ndarray, new: np.ndarray, random: np.random.Generator) ->
     return tables
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Customers and tables of each context's restaurant, and the tables of their parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_tables: int
-
-
-def sweep(n: np.ndarray, tables: np.ndarray, totals: Totals, n_words: int, random: np.random.Generator) -> tuple:
-    """Seat all customers of some words anew, given the totals of the last sweep.
-
-    ``n`` and ``tables`` have a row per word and a column per context. The
-    tables of the contexts are the customers of the parent that they share,
-    whose own tables draw words evenly, words never seen counting as one.
-    Returns the tables, the parent's tables and the chance of each word in each context.
-    """
-    guests, size = tables.sum(1), STRENGTH + totals.tables.sum()
-    rest = (STRENGTH + DISCOUNT * totals.parent_tables) / (n_words + 1)
-    own = seat(guests, np.full(len(guests), rest), random)
-    base = ((guests - DISCOUNT * own + rest) / size)[:, None]
-    new = (STRENGTH + DISCOUNT * totals.tables) * base
-    tables = seat(n.ravel(), new.ravel(), random).reshape(n.shape)
-    return tables, own, (n - DISCOUNT * tables + new) / (STRENGTH + totals.customers)
-
-
-def dense(batch: pa.RecordBatch) -> np.ndarray:
-    """The counts of a batch of words as a table of words by contexts."""
-    contexts, n = batch.column("contexts"), batch.column("n")
-    table = np.zeros((batch.num_rows, CONTEXTS), np.int64)
-    at = np.repeat(np.arange(batch.num_rows), np.diff(np.asarray(contexts.offsets)))
-    table[at, np.asarray(contexts.flatten())] = np.asarray(n.flatten())
-    return table
-
-
-def gibbs(n: np.ndarray, history: list[Totals], n_words: int) -> Iterator[tuple]:
-    """One sweep after another, each given the totals of the one before over all words."""
-    tables, random = np.minimum(n, 1), np.random.default_rng(n.sum())
-    for totals in history:
-        tables, own, chance = sweep(n, tables, totals, n_words, random)
-        yield tables, own, chance
+def seat_all(df: DataFrame, customers: str, new: Column, turn: int) -> DataFrame:
+    """``df`` with the ``tables`` at which each row's customers sit, given the weight of a new one."""
+    df = df.drop("tables").withColumn("new", new)
+    fields = ", ".join(f"{name} {kind}" for name, kind in df.drop("new").dtypes)
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, weights = np.array(batch.column(customers)), np.array(batch.column("new"))
+            tables = seat(n, weights, np.random.default_rng([turn, int(n.sum())]))
+            kept = batch.drop_columns(["new"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(tables, pa.int64())], [*kept.schema.names, "tables"])
 
-def sample_totals(words: DataFrame, n_words: int) -> list[Totals]:
-    """The totals before each sweep. Words are seated where they lie; only sums are brought together."""
-    history: list[Totals] = []
+    return df.mapInArrow(apply, f"{fields}, tables long")
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = dense(batch)
-            tables, own = np.minimum(n, 1), np.minimum(n.sum(1), 1)
-            for tables, own, _ in gibbs(n, history, n_words):
-                pass
-            columns = [pa.array(np.arange(CONTEXTS)), pa.array(n.sum(0)), pa.array(tables.sum(0)), pa.array(np.full(CONTEXTS, own.sum()))]
-            yield pa.RecordBatch.from_arrays(columns, ["context", "customers", "tables", "own"])
-
-    for _ in range(BURN_IN + SAMPLES):
-        sums = words.mapInArrow(add_up, "context long, customers long, tables long, own long").groupBy("context")
-        found = np.zeros((CONTEXTS, 3), np.int64)
-        for context, *sizes in sums.agg(F.sum("customers"), F.sum("tables"), F.sum("own")).collect():
-            found[context] = sizes
-        history = [*history, Totals(found[:, 0], found[:, 1], int(found[0, 2]))]
-    return history
 
+def look_up(pairs: DataFrame, totals: DataFrame, key: str, least: float) -> DataFrame:
+    """Join pairs to the totals of their context or word.
 
-def word_key(word: bytes) -> int:
-    """A word's 64-bit hash as a signed integer."""
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
+    Totals of at least ``least`` customers go to every task, so no task gathers
+    the many pairs of a frequent word.
+    """
+    frequent = F.broadcast(totals.where(F.col(f"{key}_n") >= least))
+    rare = pairs.join(frequent.select(key), key, "left_anti").join(totals.where(F.col(f"{key}_n") < least), key)
+    return pairs.join(frequent, key).unionByName(rare)
 
 
-def priced_words(words: DataFrame, n_train: int, n_words: int) -> DataFrame:
-    """Log10 probabilities of every word: ``base`` by add-one counts, ``scores`` for each context."""
-    history = sample_totals(words, n_words)
+def priced_pairs(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Log10 probabilities of every pair's word, and the number of tokens learnt from.
 
-    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            n = dense(batch)
-            chance = sum(c for _, _, c in list(gibbs(n, history, n_words))[BURN_IN:]) / SAMPLES
-            total = n.sum(1)
-            scores = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, n.size + 1, CONTEXTS, dtype=np.int32)), pa.array(np.log10(chance).ravel().astype(np.float32))
-            )
-            keys = pa.array(map(word_key, batch.column("word").to_pylist()), pa.int64())
-            base = pa.array(np.log10((total + 1) / (n_train + n_words + 1)))
-            yield pa.RecordBatch.from_arrays([keys, batch.column("word"), pa.array(total), base, scores], ["key", "word", "total", "base", "scores"])
+    ``base`` is by add-one counts of words, ``score`` by the model; ``seen`` is 1 for words learnt.
 
-    return words.mapInArrow(price, "key long, word binary, total long, base double, scores array<float>")
+    Each context has a restaurant, whose tables are the customers of the parent
+    that all share. The parent's own tables draw words evenly, words never seen
+    counting as one. A pair seen once always has one table, so only the others
+    are seated anew in each sweep, given the totals of the last one.
+    """
+    single = F.count_if(F.col("n") == 1)
+    contexts, words = (store(pairs.groupBy(key).agg(F.sum("n").alias(f"{key}_n"), single.alias(f"{key}_single"))) for key in ("context", "word"))
+    n_train, n_words = (x or 0 for x in words.agg(F.sum("word_n"), F.count_if(F.col("word_n") > 0)).first())
+    least = max(1.0, FREQUENT * n_train)
+    seated = pairs.where("n > 1").withColumns({"tables": F.lit(1).cast("long"), "sampled": F.lit(0).cast("long")})
+    parent_tables = n_words
+
+    def tables_of(key: str, totals: DataFrame) -> DataFrame:
+        several = seated.groupBy(key).agg(F.sum("tables").alias("several"))
+        return totals.join(several, key, "left").withColumn(f"{key}_tables", F.col(f"{key}_single") + F.coalesce("several", F.lit(0))).drop("several")
+
+    for turn in range(BURN_IN + SAMPLES):
+        even = (STRENGTH + DISCOUNT * parent_tables) / (n_words + 1)
+        words = store(seat_all(tables_of("word", words), "word_tables", F.lit(even), turn))
+        guests, parent_tables = (x or 0 for x in words.agg(F.sum("word_tables"), F.sum("tables")).first())
+        even = (STRENGTH + DISCOUNT * parent_tables) / (n_words + 1)
+        words = words.withColumn(f"chance{turn}", (F.col("word_tables") - DISCOUNT * F.col("tables") + even) / (STRENGTH + guests)).drop("tables", "word_tables")
+        contexts = store(tables_of("context", contexts).withColumn(f"new{turn}", STRENGTH + DISCOUNT * F.col("context_tables")).drop("context_tables"))
+        if turn >= BURN_IN:
+            seated = seated.withColumn("sampled", F.col("sampled") + F.col("tables"))
+        if turn < BURN_IN + SAMPLES - 1:
+            known = look_up(look_up(seated, contexts.select("context", "context_n", f"new{turn}"), "context", least), words.select("word", "word_n", f"chance{turn}"), "word", least)
+            new = F.col(f"new{turn}") * F.col(f"chance{turn}")
+            seated = store(seat_all(known.select("context", "word", "n", "sampled", new.alias("weight")), "n", F.col("weight"), turn).drop("weight"))
+
+    turns = range(BURN_IN, BURN_IN + SAMPLES)
+    once = pairs.where("n <= 1").withColumn("sampled", SAMPLES * F.col("n"))
+    known = look_up(once.unionByName(seated.drop("tables")), contexts.select("context", "context_n", *(f"new{i}" for i in turns)), "context", least)
+    known = look_up(known, words.select("word", "word_n", *(f"chance{i}" for i in turns)), "word", least)
+    new = sum((F.col(f"new{i}") * F.col(f"chance{i}") for i in turns), F.lit(0.0))
+    chance = (F.col("n") + (new - DISCOUNT * F.col("sampled")) / SAMPLES) / (STRENGTH + F.col("context_n"))
+    base = F.log10((F.col("word_n") + 1) / (n_train + n_words + 1))
+    return known.select("context", "word", "n", (F.col("word_n") > 0).cast("long").alias("seen"), base.alias("base"), F.log10(chance).alias("score")), n_train
 
 
 def score(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text by a model learnt from all rows where ``learn`` holds.
 
-    Each context has a restaurant whose customers are the words that follow it;
-    all share one parent. Word counts are added up over the cluster and seated by
+    Every word has a restaurant whose customers are the words that follow it; all
+    share one parent. Pairs of words are counted over the cluster and seated by
     Gibbs sampling where they lie, and the predictive probabilities of several
     sweeps are averaged. A text's score adds the log10 probabilities of its words
-    and its end. Frequent words (a bounded number) are added where the text is
+    and its end. Frequent pairs (a bounded number) are added where the text is
     read; the others meet their probabilities in a join.
 
     Returns one row per input row: the id column, ``n_tokens``, ``n_known``
@@ -214,19 +168,14 @@ def score(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str =
     An empty table gives no rows.
     """
     texts = df.select(text_or_empty(text_col).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    signs = frequent_signs(texts)
-    words = store(word_counts(texts, signs))
-    total = F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b)
-    n_train, n_words = (x or 0 for x in words.select(total.alias("n")).agg(F.sum("n"), F.count_if(F.col("n") > 0)).first())
-    prices = store(priced_words(words, n_train, n_words))
-    top = prices.where(F.col("total") >= max(1.0, FREQUENT * n_train)).select("word", "base", "scores")
-    spark = df.sparkSession
-    frequent = spark.sparkContext.broadcast({bytes(word): (base, scores) for word, base, scores in top.toLocalIterator()})
-
-    names = ["row", "key", "context", "n", "id", "n_tokens", "n_known", "base", "score"]
+    prices, n_train = priced_pairs(store(pair_counts(texts)))
+    top = prices.where(F.col("n") >= max(1.0, FREQUENT * n_train)).drop("n")
+    found = {(context, word): price for context, word, *price in top.toLocalIterator()}
+    frequent = df.sparkSession.sparkContext.broadcast(found)
+    names = ["row", "context", "word", "n", "id", "n_tokens", "n_known", "base_sum", "score_sum"]
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per rare word of a text; the first also carries the sums over its frequent words."""
+        """A row per rare pair of a text; the first also carries the sums over its frequent pairs."""
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
                 yield found_in(batch.slice(start, 200))
@@ -235,36 +184,37 @@ def score(df: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str =
         price = frequent.value
         columns: list[list] = [[] for _ in names]
         for row, key, text in rows([batch]):
-            counts = Counter(in_context(tokens(text), signs))
-            rare = [(word_key(word), context, n) for (word, context), n in counts.items() if word not in price]
-            common = [(n, context, price[word]) for (word, context), n in counts.items() if word in price]
-            sums = (
-                key, counts.total(), sum(n for n, _, _ in common),
-                sum(n * base for n, _, (base, _) in common), sum(n * scores[c] for n, c, (_, scores) in common),
-            )
-            rare = rare or [(word_key(END), 0, 0)]
+            counts = Counter(in_context(text))
+            rare = [(*pair, n) for pair, n in counts.items() if pair not in price]
+            common = [(n, *price[pair]) for pair, n in counts.items() if pair in price]
+            sums = (key, counts.total(), *(sum(c[0] * c[i] for c in common) for i in (1, 2, 3)))
+            rare = rare or [(None, None, 0)]
             others = [None] * (len(rare) - 1)
             for column, values in zip(columns, ([row] * len(rare), *zip(*rare, strict=True), *([x, *others] for x in sums)), strict=True):
                 column += values
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), batch.schema.field("id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        kinds = [*[pa.int64()] * 4, batch.schema.field("id").type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     texts = keyed_texts(df, id_col, text_col).select(F.monotonically_increasing_id().alias("row"), "id", "text")
     schema = (
-        f"row long, key long, context int, n long, id {texts.schema['id'].dataType.simpleString()}, "
-        "n_tokens long, n_known long, base double, score double"
+        f"row long, context long, word long, n long, id {texts.schema['id'].dataType.simpleString()}, "
+        "n_tokens long, n_known long, base_sum double, score_sum double"
     )
-    seen = (F.col("total") > 0).cast("long").alias("seen")
-    priced = texts.mapInArrow(occurrences, schema).join(prices.select("key", seen, F.col("base").alias("word_base"), "scores"), "key")
-    per_word = priced.withColumn("word_score", F.get("scores", "context").cast("double"))
+    # Texts without rare pairs have a row without a pair; a row number in its place spreads these.
+    pairs = texts.mapInArrow(occurrences, schema).withColumn("context", F.coalesce("context", "row"))
+    priced = pairs.join(prices.drop("n"), ["context", "word"], "left")
+
+    def total(part: str, price: str) -> Column:
+        return F.coalesce(F.sum(part), F.lit(0)) + F.coalesce(F.sum(F.col("n") * F.col(price)), F.lit(0))
+
     return (
-        per_word.groupBy("row")
+        priced.groupBy("row")
         .agg(
             F.max("id").alias(id_col),
             F.sum("n_tokens").alias("n_tokens"),
-            (F.sum("n_known") + F.sum(F.col("n") * F.col("seen"))).alias("n_known"),
-            (F.sum("base") + F.sum(F.col("n") * F.col("word_base"))).alias("base_score"),
-            (F.sum("score") + F.sum(F.col("n") * F.col("word_score"))).alias("score"),
+            total("n_known", "seen").alias("n_known"),
+            total("base_sum", "base").alias("base_score"),
+            total("score_sum", "score").alias("score"),
         )
         .select(id_col, "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"), "base_score", "score")
     )
