@@ -49,3 +49,9 @@ def test_chats_read_back_and_loss_covers_the_answers(spark):
     assert got[1].learned == tricky + "more" and got[1].formatted.count(chat.TURN) == 2
     assert [tuple(t) for t in got[2].turns] == [("", ""), ("user", "a\nb")] and got[2].learned == ""
     assert chat.format_conversations(df.limit(0)).count() == 0
+
+
+def test_distrust_reaches_hosts_far_from_every_seed(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(45)], "source string, target string, n long")
+    ranks = url_trust.spread(links, spark.createDataFrame([("h0", 1)], "host string, weight long"))
+    assert {r.host for r in ranks.collect()} == {f"h{i}" for i in range(46)}

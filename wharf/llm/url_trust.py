@@ -14,8 +14,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The host of an absolute or protocol-relative link.
 LINK = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 DAMPING = 0.85
-# Steps between looks at the change, the change (in pages) that ends the spreading, and most looks.
-STEPS, TOLERANCE, LOOKS = 4, 1e-3, 10
+# Steps between looks at the change, and the change that ends the spreading, as a share of each host's rank.
+STEPS, TOLERANCE = 4, 1e-3
 
 
 @dataclass(frozen=True)
@@ -71,22 +71,23 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     A walk starts at a page of a seed, follows links of ``source`` to ``target``
     in proportion to ``n`` and returns to the seeds with probability 1 - 0.85
     at each step. Ranks are in pages, so those from different seeds compare.
-    Only hosts that are reached have a row. Steps end when none changes.
+    Only hosts that are reached have a row. Steps end when no
+    host is new and none changes noticeably for its rank, however far it is from the seeds.
     """
     total = links.groupBy("source").agg(F.sum("n").alias("total"))
     shares = materialize(links.join(total, "source").select("source", "target", (DAMPING * F.col("n") / F.col("total")).alias("share")))
     start = materialize(seeds.select("host", ((1 - DAMPING) * F.col("weight")).alias("rank")))
     ranks = start
-    for _ in range(LOOKS):
+    changing = True
+    while changing:
         before = ranks
         for _ in range(STEPS):
             passed = ranks.join(shares, F.col("host") == F.col("source")).select(F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
             ranks = start.union(passed).groupBy("host").agg(F.sum("rank").alias("rank"))
         ranks = materialize(ranks)
-        both = ranks.union(before.select("host", (-F.col("rank")).alias("rank")))
-        change = both.groupBy("host").agg(F.abs(F.sum("rank")).alias("change")).agg(F.max("change")).first()[0]
-        if (change or 0) < TOLERANCE:
-            break
+        both = ranks.select("host", "rank", F.col("rank").alias("change")).union(before.select("host", F.lit(0.0), -F.col("rank")))
+        hosts = both.groupBy("host").agg(F.sum("rank").alias("rank"), F.abs(F.sum("change")).alias("change"))
+        changing = not hosts.where(F.col("change") > TOLERANCE * F.col("rank")).isEmpty()
     return ranks
 
 
