@@ -58,6 +58,7 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, window, common)
     rng = random.Random(window)
     shared = [[rng.choice("abcdefgh") + rng.choice("ijklmnop") * 9 for _ in range(rng.randint(window, 3 * window))] for _ in range(4)]
     texts = [None, "", " \t\n", "one", "x " * 300, "x\n" * 90]
+    texts += [f"{a} " + " ".join(f"{a}{i % period}" for i in range(n)) for a, period, n in (("p", 7, 30), ("q", 11, 12 + window), ("r", 1, window + 1))]
     for _ in range(60):
         words = []
         for _ in range(rng.randint(0, 5)):

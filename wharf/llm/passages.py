@@ -56,6 +56,7 @@ class Stretches:
     start: np.ndarray  # its words before the stretch
     windows: np.ndarray
     phrase: np.ndarray  # hash of the phrase
+    several: np.ndarray  # whether the phrase occurs more than once in the stretch
     word: np.ndarray  # index of the first word in the batch
     data: bytes
     starts: np.ndarray  # where the batch's words start and end in the data
@@ -89,18 +90,24 @@ def stretches(texts: pa.Array, window: int) -> Stretches:
     whole = np.flatnonzero(text[: max(0, len(text) - window + 1)] == text[window - 1 :])
     if not len(whole):
         none = np.zeros(0, np.int64)
-        return Stretches(none, none, none, none.astype(np.uint64), none, data, starts, ends, hashes)
+        return Stretches(none, none, none, none.astype(np.uint64), none.astype(bool), none, data, starts, ends, hashes)
     length = max(1, window * 2 // 5)
     phrases = phrase_hashes(hashes, np.arange(len(hashes) - length + 1), length)
-    names = sliding_minimum(phrases, window - length + 1)[whole]
+    places = window - length + 1
+    names = sliding_minimum(phrases, places)[whole]
     new = np.ones(len(whole), bool)
     new[1:] = (np.diff(whole) != 1) | (names[1:] != names[:-1])
     run = np.flatnonzero(new)
     new |= (np.arange(len(whole)) - run[np.cumsum(new) - 1]) % LONGEST == 0
     run = np.flatnonzero(new)
-    word = whole[run]
-    first = np.searchsorted(starts, offsets)
-    return Stretches(text[word], word - first[text[word]], np.diff([*run, len(whole)]), names[run], word, data, starts, ends, hashes)
+    word, windows, phrase = whole[run], np.diff([*run, len(whole)]), names[run]
+    first, last = np.zeros(len(word), int), np.zeros(len(word), int)
+    for k in range(places):
+        after, before = word + windows - 1 + k, word + places - 1 - k
+        last = np.where(phrases[after] == phrase, after, last)
+        first = np.where(phrases[before] == phrase, before, first)
+    start = np.searchsorted(starts, offsets)[text[word]]
+    return Stretches(text[word], word - start, windows, phrase, first < last, word, data, starts, ends, hashes)
 
 
 def known_phrases(texts: DataFrame, window: int) -> DataFrame:
@@ -116,17 +123,18 @@ def known_phrases(texts: DataFrame, window: int) -> DataFrame:
 
         def combined() -> pa.RecordBatch:
             ids = pa.concat_arrays([x[0] for x in waiting])
-            start, phrase = (np.concatenate([x[i] for x in waiting]) for i in (1, 2))
+            start, phrase, several = (np.concatenate([x[i] for x in waiting]) for i in (1, 2, 3))
             waiting.clear()
             _, first, count = np.unique(phrase, return_index=True, return_counts=True)
             times = np.zeros(len(phrase), np.int32)
             times[first] = count
+            times[several & (times == 1)] = 2
             phrase = np.where(times > 0, phrase, mix(phrase + np.arange(len(phrase), dtype=np.uint64)))
             return pa.RecordBatch.from_arrays([ids, pa.array(start.astype(np.int32)), pa.array(phrase.view(np.int64)), pa.array(times)], names)
 
         for batch in slices(batches, 500):
             found = stretches(batch.column(1), window)
-            waiting.append((batch.column(0).take(pa.array(found.text)), found.start, found.phrase))
+            waiting.append((batch.column(0).take(pa.array(found.text)), found.start, found.phrase, found.several))
             if sum(len(x[0]) for x in waiting) > COMBINED:
                 yield combined()
         if waiting:
