@@ -77,6 +77,16 @@ SELECT p.*, p.n_orders * (SELECT count(DISTINCT salesorderid) FROM order_detail)
 FROM p JOIN n a ON a.productid = p.product_a JOIN n c ON c.productid = p.product_b
 """
 
+RETENTION_SQL = """
+WITH a AS (SELECT customerid, year(orderdate) * 12 + month(orderdate) - 1 AS m, sum(subtotal) AS subtotal FROM order_header GROUP BY 1, 2),
+c AS (SELECT *, min(m) OVER (PARTITION BY customerid) AS cohort FROM a),
+s AS (SELECT cohort, count(DISTINCT customerid) AS cohort_size FROM c GROUP BY 1),
+g AS (SELECT s.*, unnest(range((SELECT max(m) FROM a) - cohort + 1)) AS months_since FROM s)
+SELECT format('{:04d}-{:02d}', g.cohort // 12, g.cohort % 12 + 1) AS cohort, g.months_since::INT AS months_since, g.cohort_size,
+       count(c.customerid) AS n_active, coalesce(sum(c.subtotal), 0)::DECIMAL(38,4) AS subtotal_sum
+FROM g LEFT JOIN c ON c.cohort = g.cohort AND c.m = g.cohort + g.months_since GROUP BY g.cohort, g.months_since, g.cohort_size
+"""
+
 
 def sales_by_product_month(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines, units and exact revenue per product and order month."""
@@ -127,3 +137,8 @@ def balanced_split_points(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products bought in the same order, with their lift over chance."""
     return reports.bought_together(read(spark, folder, "order_detail"))
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each starting month who order again later, and their spending."""
+    return reports.customer_retention(read(spark, folder, "order_header"))

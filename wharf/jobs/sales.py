@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wharf.jobs.common import read, run_database
+from wharf.operators.clustering import file_ranges, write_clustered
 from wharf.operators.star import build_sales_star
 
 SALES_STAR_SQL = """
@@ -20,3 +21,13 @@ def sales_star_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build the sales star in a fresh database and return it joined, one row per order line."""
     tables = [read(spark, folder, name) for name in ("order_detail", "order_header", "product", "address")]
     return build_sales_star(spark, run_database(spark, "star"), *tables)
+
+
+def sales_fact_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the order lines so that filters on product, date or customer skip files, and describe each file."""
+    orders = read(spark, folder, "order_header").select("salesorderid", "orderdate", "customerid")
+    fact = read(spark, folder, "order_detail").join(orders, "salesorderid", "left")
+    table = f"{run_database(spark, 'star')}.fact_sales_clustered"
+    columns = ["productid", "orderdate", "customerid"]
+    write_clustered(spark, fact, table, columns)
+    return file_ranges(spark.table(table), columns)

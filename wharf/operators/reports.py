@@ -79,3 +79,27 @@ def bought_together(detail: DataFrame) -> DataFrame:
     held_a, held_b = (held.select(F.col("productid").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     lift = F.col("n_orders") * n_orders / (F.col("n_a") * F.col("n_b"))
     return pairs.join(held_a, "product_a").join(held_b, "product_b").select("product_a", "product_b", "n_orders", lift.alias("lift"))
+
+
+def customer_retention(header: DataFrame) -> DataFrame:
+    """How many customers of each starting month order again in the months after, and for how much.
+
+    A customer belongs to the month of the first order. Every cohort has a row
+    for each month up to the latest order in the table, also for those without
+    orders. Orders are summed per customer and month first, so a customer has no
+    more rows than months.
+    """
+    month = (F.year("orderdate") * 12 + F.month("orderdate") - 1).alias("month")
+    active = header.groupBy("customerid", month).agg(F.sum("subtotal").alias("subtotal"))
+    active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customerid")))
+    found = active.groupBy("cohort", (F.col("month") - F.col("cohort")).alias("months_since")).agg(
+        F.count("*").alias("n_active"), F.sum("subtotal").alias("subtotal_sum")
+    )
+    last = header.agg(F.max(month)).scalar()
+    later = F.explode(F.sequence(F.lit(0), last - F.col("cohort"))).alias("months_since")
+    grid = found.where("months_since = 0").select("cohort", later, F.col("n_active").alias("cohort_size"))
+    cohort = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return grid.join(found, ["cohort", "months_since"], "left").select(
+        cohort.alias("cohort"), "months_since", "cohort_size", F.coalesce("n_active", F.lit(0)).alias("n_active"),
+        F.coalesce("subtotal_sum", F.lit(0)).cast("decimal(38,4)").alias("subtotal_sum"),
+    )
