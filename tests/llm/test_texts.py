@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wharf.llm import merkle, packing, pieces, pitman_yor, quality, simhash, token_files, toxicity
+from wharf.llm import encoding, merkle, packing, pieces, pitman_yor, quality, simhash, token_files, toxicity
 from wharf.llm.encoding import Encoder, tokenizer_file
 
 PROSE = "The river bends north here, and the old mill stands by the water. Nobody has lived in it for years.\n"
@@ -36,6 +36,15 @@ def test_encoder_equals_the_tokenizer():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
 
 
+def test_encoder_stays_exact_while_it_forgets(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED", 40)
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json"))
+    for i in range(300):
+        text = f"the mill{i % 7}, river {'ab' * (i % 23)}! x{i}: the end; {PROSE}"
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) + len(encoder.older) < 100
+
+
 def test_packing_holds_every_id_once_without_padding(docs, empty):
     path = tokenizer_file("byte_bpe_50k.json")
     rows = packing.pack(docs, path, longest=64).collect()

@@ -18,8 +18,9 @@ CUT = re.compile(r" (?=\S)")
 NO_CUT = re.compile(r" (?:\s|$)")
 # Letters and what follows them from an ASCII punctuation mark on: tokens do not cross from one to the other.
 WORD_AND_TAIL = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~].*)", re.DOTALL)
-# Distinct pieces a worker remembers before it starts afresh, which bounds its memory.
-REMEMBERED = 700_000
+# Distinct pieces a worker remembers, which bounds its memory. The older half goes when
+# the newer one is full, but pieces met again in the meantime have moved over.
+REMEMBERED = 1_200_000
 # Stands between pieces that are encoded together: a word of one token, which no piece
 # without the digit has among its own.
 MARK = " 0"
@@ -60,6 +61,7 @@ class Encoder:
         upper, lower = self._ids([ascii_uppercase, ascii_lowercase])
         self.ignores_case = upper == lower
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
@@ -72,17 +74,25 @@ class Encoder:
         head, *pieces = CUT.split(text) if NO_CUT.search(text) else text.split(" ")
         new = set(pieces).difference(self.known)
         if new:
-            if len(self.known) + len(self.tails) + len(new) > REMEMBERED:
-                self.known.clear()
-                self.tails.clear()
+            if len(self.known) + len(new) > REMEMBERED // 2:
+                self.older, self.known = self.known, {}
                 new = set(pieces)
-            self._learn(new)
+            if len(self.tails) > REMEMBERED // 8:
+                self.tails.clear()
+            self._learn(self._unknown(new))
         return self._ids([head])[0] + b"".join(map(self.known.__getitem__, pieces))
 
+    def _unknown(self, pieces: set[str]) -> set[str]:
+        """Those pieces that have to be encoded; the others are among the newer ones afterwards."""
+        pieces = pieces.difference(self.known)
+        again = pieces.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
+        return pieces.difference(again)
+
     def _learn(self, new: set[str]) -> None:
         """Encode new pieces, those with punctuation after a word in two parts that others share."""
         parts = {piece: m.groups() for piece in new if (m := WORD_AND_TAIL.fullmatch(piece))}
-        words = new.difference(parts).union(word for word, _ in parts.values()).difference(self.known)
+        words = self._unknown(new.difference(parts).union(word for word, _ in parts.values()))
         self.known.update(self._together(words, " "))
         self.tails.update(self._together({tail for _, tail in parts.values()}.difference(self.tails), ""))
         self.known.update((piece, self.known[word] + self.tails[tail]) for piece, (word, tail) in parts.items())
