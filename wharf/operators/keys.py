@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,35 +77,29 @@ def foreign_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> Da
 
 def agreements(df: DataFrame) -> set[frozenset[str]]:
     """Sets of columns in which two of the first rows agree: none of them, nor any part of one, is a key."""
-    rows = df.limit(EVIDENCE_ROWS).collect() if df.columns else []
-    columns = []
+    rows = df.limit(EVIDENCE_ROWS).collect()
+    codes = np.zeros((len(rows), len(df.columns)), int)
     for i in range(len(df.columns)):
         number: dict = {}
-        columns.append([number.setdefault(repr(row[i]), len(number)) for row in rows])
-    found = set()
-    for i in range(len(rows)):
-        for j in range(i):
-            found.add(sum(1 << c for c, codes in enumerate(columns) if codes[i] == codes[j]))
-    return {frozenset(name for c, name in enumerate(df.columns) if mask >> c & 1) for mask in found}
+        codes[:, i] = [number.setdefault(repr(row[i]), len(number)) for row in rows]
+    found = {tuple(alike) for i in range(len(rows)) for alike in np.unique(codes[:i] == codes[i], axis=0).tolist()}
+    return {frozenset(name for name, same in zip(df.columns, alike) if same) for alike in found}
 
 
 def repeated_sets(df: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
     """Those of the column sets in which at least two rows agree.
 
-    One scan hashes every row once per set. A set whose hashes are all different
-    has no equal rows; only the others are grouped by their values.
+    One scan gives every row two 64-bit hashes per set, and rows are equal in a
+    set where both are. The shuffle carries hashes alone, whatever the columns hold.
     """
 
-    def present(names: tuple[str, ...]) -> list[Column]:
-        return [x for c in names for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    def hashes(names: tuple[str, ...]) -> list[Column]:
+        values = [x for c in names for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+        return [F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in (1, 2)]
 
-    entries = F.array(*(F.struct(F.lit(i).alias("place"), F.xxhash64(*present(s)).alias("hash")) for i, s in enumerate(sets)))
-    hashed = df.select(F.inline(entries)).groupBy("place", "hash").count().where("count > 1")
-    doubtful = sorted(r.place for r in hashed.select("place").distinct().collect())
-    if not doubtful:
-        return set()
-    alike = [df.groupBy(*(F.col(f"`{c}`") for c in sets[i])).count().where("count > 1").select(F.lit(i).alias("place")) for i in doubtful]
-    return {sets[r.place] for r in union_all(alike).distinct().collect()}
+    entries = F.array(*(F.struct(F.lit(i).alias("place"), *hashes(s)) for i, s in enumerate(sets)))
+    alike = df.select(F.inline(entries)).groupBy("place", "hash1", "hash2").count().where("count > 1")
+    return {sets[r.place] for r in alike.select("place").distinct().collect()}
 
 
 def minimal_keys(df: DataFrame) -> list[tuple[str, ...]]:
