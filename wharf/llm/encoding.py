@@ -85,7 +85,7 @@ class Encoder:
     def _unknown(self, pieces: set[str]) -> set[str]:
         """Those pieces that have to be encoded; the others are among the newer ones afterwards."""
         pieces = pieces.difference(self.known)
-        again = pieces.intersection(self.older)
+        again = {piece for piece in pieces if piece in self.older}
         self.known.update(zip(again, map(self.older.__getitem__, again), strict=True))
         return pieces.difference(again)
 
