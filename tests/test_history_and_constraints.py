@@ -36,7 +36,9 @@ def test_second_sync_logs_nothing(spark, db):
     log = sync_snapshot(spark, f"{db}.copy", snapshot, "k", "t")
     assert {tuple(r) for r in log.collect()} == {(1, "delete", old, None), (3, "update", old, new), (4, "insert", None, new)}
     assert sorted(spark.table(f"{db}.copy").collect()) == sorted(snapshot.collect(), key=lambda r: r.k)
+    n = log.count()
     assert sync_snapshot(spark, f"{db}.copy", snapshot, "k", "t").count() == 0
+    assert n == log.count() == spark.table(f"{db}.copy_sync").count()
 
 
 def test_dimension_gets_a_row_for_every_fact_key(spark):

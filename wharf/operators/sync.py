@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.session import run_token
 from wharf.sources import warehouse
 
 
@@ -23,16 +24,18 @@ def snapshot_changes(copy: DataFrame, snapshot: DataFrame, key: str) -> DataFram
 def sync_snapshot(spark: SparkSession, table: str, snapshot: DataFrame, key: str, time: str) -> DataFrame:
     """Make ``table`` hold exactly the rows of ``snapshot`` (keys unique and not null).
 
-    Returns the log, kept as ``<table>_sync``: the key, ``change``, and ``time``
-    of the old and the new row. The changes are written before they are applied,
-    so the snapshot is read once and may change meanwhile. The old copy stays
-    until the new one is complete. A rerun after a stop ends in the same copy
-    and logs what was still to do.
+    Returns the log of this sync: the key, ``change``, and ``time`` of the old and
+    the new row. ``<table>_sync`` keeps the logs of all syncs, told apart by ``run``.
+    The changes are written there before they are applied, so the snapshot is read
+    once and may change meanwhile. The old copy stays until the new one is
+    complete. A rerun after a stop ends in the same copy and logs what was still
+    to do.
     """
-    log = f"{table}_sync"
+    run, log = run_token(), f"{table}_sync"
     warehouse.recover(spark, table)
-    warehouse.replace_table(spark, log, snapshot_changes(spark.table(table), snapshot, key))
-    logged = spark.table(log)
+    changes = snapshot_changes(spark.table(table), snapshot, key).withColumn("run", F.lit(run))
+    warehouse.load(changes, log, "append")
+    logged = spark.table(log).where(F.col("run") == run)
     changed = logged.select(key)
     incoming = logged.filter("change <> 'delete'").select("new.*")
     warehouse.replace_table(spark, table, lambda copy: copy.join(changed, key, "left_anti").unionByName(incoming))
