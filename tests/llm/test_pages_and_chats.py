@@ -51,6 +51,17 @@ def test_chats_read_back_and_loss_covers_the_answers(spark):
     assert chat.format_conversations(df.limit(0)).count() == 0
 
 
+def test_loss_stretches_of_long_chats_equal_a_plain_count(spark):
+    # Made-up turns of many lengths, some longer than a block.
+    turns = [(1, i, ("user", "assistant")[i * i % 3 % 2], f"é{i} <s> " * (i * 37 % 400)) for i in range(60)]
+    (row,) = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    expected = [t for _, _, role, t in turns if role == "assistant"]
+    broken = [t.replace("<s>", f"<{chat.BREAK}s>") for t in expected]
+    assert [row.formatted[s.start : s.start + s.length] for s in row.loss] == broken
+    df = spark.createDataFrame([row])
+    assert df.select(chat.learned_text(F.col("formatted"), F.col("loss"))).first()[0] == "".join(expected)
+
+
 def test_distrust_reaches_hosts_far_from_every_seed(spark):
     links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(45)], "source string, target string, n long")
     ranks = url_trust.spread(links, spark.createDataFrame([("h0", 1)], "host string, weight long"))

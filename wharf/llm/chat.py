@@ -13,6 +13,7 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # (<|...|>, <s>, </s>, [INST], [/INST]) is broken up after its first character.
 BREAK = "​"
 CONTROL = r"(?=\||/?s>|/?INST\])"
+BLOCK = 1024  # characters
 
 
 def escape(text: Column) -> Column:
@@ -25,6 +26,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[]){BREAK}({BREAK}*){CONTROL}", "$1$2")
 
 
+def running_sums(numbers: Column) -> Column:
+    """For each place in an array of integers, the sum up to and including it.
+
+    Every step adds what stands 1, 2, 4, ... places before, so the work grows
+    with the array's length times its logarithm.
+    """
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int"))
+
+    def add(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - F.pow(F.lit(2), step).cast("int")), F.lit(0)))
+
+    return F.aggregate(steps, numbers, add)
+
+
 def format_conversations(
     df: DataFrame,
     id_col: str = "conv_id",
@@ -64,15 +79,14 @@ def format_conversations(
 
     def strings(pieces: Column) -> Column:
         formatted = F.concat(F.array_join(F.transform(pieces, lambda p: F.concat(p["before"], p["text"])), ""), F.lit(END))
+        ends = running_sums(F.transform(pieces, lambda p: F.length(p["before"]) + F.length(p["text"])))
 
-        def add(state: Column, p: Column) -> Column:
-            start, length = state["at"] + F.length(p["before"]), F.length(p["text"])
-            stretch = F.array(F.struct(start.alias("start"), length.alias("length")))
-            loss = F.when(p["role"] == learned_role, F.concat(state["loss"], stretch)).otherwise(state["loss"])
-            return F.struct((start + length).alias("at"), loss.alias("loss"))
+        def stretch(p: Column, end: Column) -> Column:
+            length = F.length(p["text"])
+            return F.when(p["role"] == learned_role, F.struct((end - length).alias("start"), length.alias("length")))
 
-        nothing = F.struct(F.lit(0).alias("at"), F.lit([]).cast("array<struct<start:int,length:int>>").alias("loss"))
-        return F.struct(formatted.alias("formatted"), F.aggregate(pieces, nothing, add)["loss"].alias("loss"))
+        loss = F.filter(F.zip_with(pieces, ends, stretch), lambda s: s.isNotNull())
+        return F.struct(formatted.alias("formatted"), loss.alias("loss"))
 
     result = let(let(F.sort_array("turns"), merged), strings)
     return grouped.select(F.col("id").alias(id_col), result.alias("result")).select(id_col, "result.*")
@@ -96,8 +110,21 @@ def read_turns(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, loss: Column) -> Column:
-    """All text under the loss mask, as it was before formatting."""
-    return F.array_join(F.transform(loss, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["length"]))), "")
+    """All text under the loss mask, as it was before formatting.
+
+    The string is cut into blocks first, so each stretch is found without
+    counting characters from the beginning.
+    """
+
+    def read(blocks: Column) -> Column:
+        def stretch(s: Column) -> Column:
+            first = F.floor(s["start"] / BLOCK).cast("int")
+            n = F.floor((s["start"] + s["length"]) / BLOCK).cast("int") - first + 1
+            return unescape(F.substring(F.array_join(F.slice(blocks, first + 1, n), ""), s["start"] % BLOCK + 1, s["length"]))
+
+        return F.array_join(F.transform(loss, stretch), "")
+
+    return let(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), read)
 
 
 def formatting_report(conversations: DataFrame) -> DataFrame:
