@@ -90,21 +90,20 @@ CONTENT_RULES = {"symbol_heavy": symbol_heavy, "shouting": shouting, "line_loops
 def order_rules(df: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names by rejections per second, best first, measured on at most ``sample_rows`` rows.
 
-    The order decides how much work later rules are spared, never which rows are
-    rejected: every row is judged by all rules until one rejects it.
+    The sample is the first rows of the table: Spark opens only as many partitions
+    as it needs for them, and only the verdicts leave their tasks. The order
+    decides how much work later rules are spared, never which rows are rejected:
+    every row is judged by all rules until one rejects it.
     """
-    sample = df.limit(sample_rows).persist()
 
-    def measure(rule: Column) -> tuple[float, int]:
+    def measure(verdict: Column) -> tuple[float, int]:
         start = time.perf_counter()
-        rejected = sample.agg(F.count_if(rule)).first()[0]
-        return time.perf_counter() - start, rejected
-
-    try:
-        idle = min(measure(F.lit(False))[0] for _ in range(2))
-        found = {name: measure(rule) for name, rule in rules.items()}
-    finally:
-        sample.unpersist()
+        verdicts = df.select(verdict.alias("rejected")).take(sample_rows)
+        return time.perf_counter() - start, sum(bool(v.rejected) for v in verdicts)
+
+    reading = F.xxhash64(*(F.col(f"`{name}`") for name in df.columns)) == 0
+    idle = min(measure(reading)[0] for _ in range(2))
+    found = {name: measure(rule) for name, rule in rules.items()}
     return sorted(rules, key=lambda name: (-found[name][1] / max(found[name][0] - idle, 1e-3), name))
 
 
@@ -117,17 +116,21 @@ def rejected_by(df: DataFrame, rules: dict[str, Column], sample_rows: int = SAMP
 
 
 def keep_good(df: DataFrame, text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows that no rule rejects, with all their columns; null texts count as empty (too short)."""
+    """The rows that no rule rejects, with all their columns.
+
+    Null texts count as empty (too short). Repeated rows are judged alike and all
+    stay or all go. An empty table gives no rows.
+    """
     text = text_or_empty(text_col)
     rules = {name: rule(text) for name, rule in (BASE_RULES | CONTENT_RULES).items()}
-    return df.where(rejected_by(df, rules, sample_rows).isNull())
+    return df.where(rejected_by(df.select(F.col(f"`{text_col}`")), rules, sample_rows).isNull())
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     texts = documents(spark, folder).select("doc_id", text_or_empty("text").alias("text"))
     text = F.col("text")
-    content = rejected_by(texts, {name: rule(text) for name, rule in CONTENT_RULES.items()})
+    content = rejected_by(texts.select("text"), {name: rule(text) for name, rule in CONTENT_RULES.items()})
     counted = texts.select(
         "doc_id",
         n_words(text).cast("long").alias("n_words"),
