@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.components import components
-from wharf.llm.corpus import documents, keyed_texts, rows
+from wharf.llm.corpus import documents, free_name, keyed_texts, rows
 from wharf.llm.storage import materialize
 
 BITS = 64
@@ -157,14 +157,16 @@ def deduplicate(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", *
     """Keep one document of every group of :func:`duplicate_groups`, with all its columns.
 
     The one with the smallest id stays. Where several rows share that id, one of
-    each different text stays.
+    each different text stays. Null and empty texts are one group. An empty table
+    gives no rows.
     """
     groups = duplicate_groups(df, id_col, text_col, **options)
     first = F.col("id").eqNullSafe(F.col("component"))
-    kept = materialize(groups.where(first).groupBy(F.col("id").alias("_id")).agg(F.count("*").alias("_n")))
-    same_id = F.col(f"`{id_col}`").eqNullSafe(F.col("_id"))
-    once = df.join(kept.where("_n = 1"), same_id, "left_semi")
-    repeated = kept.where("_n > 1")
+    kept_id = free_name(df, "kept_id")
+    kept = materialize(groups.where(first).groupBy(F.col("id").alias(kept_id)).agg(F.count("*").alias("copies")))
+    same_id = F.col(f"`{id_col}`").eqNullSafe(F.col(kept_id))
+    once = df.join(kept.where("copies = 1").select(kept_id), same_id, "left_semi")
+    repeated = kept.where("copies > 1").select(kept_id)
     if repeated.isEmpty():
         return once
     return once.unionByName(df.join(repeated, same_id, "left_semi").dropDuplicates([id_col, text_col]))
