@@ -8,9 +8,11 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from wharf.llm import encoding, merkle, packing, pieces, pitman_yor, quality, simhash, token_files, toxicity
 from wharf.llm.encoding import Encoder, tokenizer_file
+from wharf.llm.storage import store
 
 PROSE = "The river bends north here, and the old mill stands by the water. Nobody has lived in it for years.\n"
 # Made up for these tests: null, empty, blank, long, repeated and nearly equal texts.
@@ -82,6 +84,8 @@ def test_near_duplicates_equal_brute_force(docs, empty):
             group[p] = min(group[q] for q in group if (p ^ q).bit_count() <= simhash.RADIUS)
     got = Counter((r.id, r.print % 2**64, r.component) for r in simhash.duplicate_groups(docs).collect())
     assert got == Counter((i, p, group[p]) for i, p in prints)
+    kept = simhash.deduplicate(docs.withColumns({"kept_id": F.lit(5), "_id": F.lit(6), "copies": F.lit(7)}))
+    assert kept.columns == [*docs.columns, "kept_id", "_id", "copies"] and kept.where("kept_id = 5").count() == kept.count()
     kept = simhash.deduplicate(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {0, 3, 4}
     assert simhash.duplicate_groups(empty).count() == simhash.deduplicate(empty).count() == 0
@@ -136,6 +140,13 @@ def test_quality_counts_and_cascade(docs, empty):
     assert quality.keep_good(empty).count() == 0
 
 
+def test_rules_are_measured_on_few_partitions(spark):
+    rows = spark.range(0, 3000, 1, 300)
+    reached = F.when(F.spark_partition_id() > 100, F.raise_error(F.lit("a partition too many")).cast("boolean"))
+    rules = {"never": reached.isNotNull(), "always": F.coalesce(reached, F.lit(True))}
+    assert quality.order_rules(rows, rules, sample_rows=50) == ["always", "never"]
+
+
 def test_language_model_counts_and_chances(docs, empty):
     learn = F.col("doc_id") != 5
     rows = pitman_yor.score(docs, learn).collect()
@@ -159,7 +170,7 @@ def test_seating_gives_a_probability_distribution(spark):
     words = sorted({*PROSE.lower().split(), "unseen"})
     rows = [(-1, PROSE * 3, True), *((i, f"{context} {word}", False) for i, (context, word) in enumerate((c, w) for c in ("the", "mill", "unseen") for w in words))]
     texts = spark.createDataFrame([*rows, (-2, "the", False), (-3, "mill", False), (-4, "unseen", False)], "id long, text string, learn boolean")
-    prices, _ = pitman_yor.priced_pairs(pitman_yor.pair_counts(texts).localCheckpoint())
+    prices, _ = pitman_yor.priced_pairs(store(pitman_yor.pair_counts(texts)))
     sums = {r.context: r.p for r in prices.groupBy("context").agg(F.sum(F.pow(F.lit(10.0), "score")).alias("p")).collect()}
     assert [sums[pitman_yor.word_key(c)] for c in (b"the", b"mill", b"unseen")] == pytest.approx([1, 1, 1])
 
@@ -175,25 +186,45 @@ def test_every_word_is_a_context(spark):
     assert found == {True: 40}
 
 
-def test_segmentations_are_the_best_and_decode(docs, empty):
+def test_pieces_equal_the_model_and_decode(spark, small, docs, empty):
     path = tokenizer_file("piece_bpe_32k.model")
-    segmenter = pieces.Segmenter(path)
-
-    def all_ways(word, end):
-        if not end:
-            return [0.0]
-        return [cost + rest for start, cost, _ in segmenter.edges(word, end) for rest in all_ways(word, start)]
-
-    for word in ("▁hello", "▁riverbed", "▁日x"):
-        assert [c for c, _ in segmenter.segment(word)] == pytest.approx(sorted(all_ways(word, len(word)))[:3])
-    both = sorted(a + b for a in all_ways("▁the", 4) for b in all_ways("▁mill", 5))[:3]
-    assert [-score for score, _ in segmenter.encode("the mill")] == pytest.approx(both)
-    best = pieces.encode(docs.where("doc_id != 3"), path).select("doc_id", F.col("segmentations")[0]["ids"].alias("ids"))
-    for r in pieces.decode(best, path).collect():
-        assert r.decoded == (TEXTS[r.doc_id] or "")
+    model = SentencePieceProcessor(model_file=path)
+    stored = spark.read.parquet(f"{small}/documents.parquet")
+    for df in (stored, docs.withColumn("decoded", F.lit(1))):
+        found = pieces.encode(df, path).join(df.select("doc_id", F.col("text").alias("original")), "doc_id").where("doc_id != 3")
+        for r in pieces.decode(found, path).collect():
+            assert np.frombuffer(r.ids, "<u4").tolist() == model.encode(r.original or "")
+            assert r.decoded == model.decode(model.encode(r.original or ""))
+            assert all(model.decode(np.frombuffer(s.ids, "<u4").tolist()) == r.decoded for s in r.segmentations)
+    assert pieces.decode(docs.select("doc_id", F.lit(None).cast("binary").alias("ids"), F.lit(1).alias("decoded")), path).where("decoded is null").count() == docs.count()
     assert pieces.encode(empty, path).count() == 0
 
 
+def test_segmentations_are_the_likeliest():
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    costs = np.random.default_rng(5).uniform(1, 9, model.get_piece_size())
+    segmenter = pieces.Segmenter(model, costs)
+
+    def all_ways(text):
+        """Every division of a text into pieces, each with its cost and ids."""
+        if not text:
+            yield 0.0, ()
+        for end in range(1, len(text) + 1):
+            own = model.piece_to_id(text[:end])
+            ids = [own] if own != model.unk_id() else [model.piece_to_id(f"<0x{b:02X}>") for b in text[:end].encode()] if end == 1 else []
+            if ids:
+                yield from ((costs[ids].sum() + cost, (*ids, *rest)) for cost, rest in all_ways(text[end:]))
+
+    for text in ("riverbed", "日本 x", "the mill", "a a a", "a", " a "):
+        expected = sorted(all_ways("▁" + text.replace(" ", "▁")))[:3]
+        found = segmenter.segment(text)
+        assert [-score for score, _ in found] == pytest.approx([cost for cost, _ in expected])
+        assert len({ids for _, ids in found}) == len(found)
+        for score, ids in found:
+            assert costs[np.frombuffer(ids, "<u4")].sum() == pytest.approx(-score)
+
+
 def test_toxicity_separates_held_out_texts_and_tolerates_insertions(docs, empty):
     # Made up for this test: harmless nonsense words stand for insults.
     insults = ["blorfig", "snarkle", "grumpot", "wizzock"]

@@ -1,11 +1,14 @@
-"""SentencePiece encoding with the best few segmentations, and decoding."""
+"""SentencePiece encoding, the likeliest few segmentations of every text, and decoding."""
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from math import inf
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,159 +16,270 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wharf.llm.corpus import documents, keyed_texts, slices
+from wharf.llm.corpus import documents, keyed_texts, rows, slices, text_or_empty
 from wharf.llm.encoding import tokenizer_file
 
 BEST = 3
 SPACE = "▁"
-# Pieces hold spaces at their start only, so a text's words are segmented one by one.
+# Pieces hold spaces at their start only, so a text's words are encoded one by one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+# Distinct words a worker remembers, which bounds its memory.
 REMEMBERED = 600_000
-NEVER = 1e8  # cost of pieces that the model lists but does not use
 
 
-class Segmenter:
-    """Finds the ``best`` segmentations of a text by the sum of its pieces' scores.
+def words_of(text: str) -> list[str]:
+    """The words of a text with the spaces before them; the model puts one before the text."""
+    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-    Characters without a piece are spelt in byte pieces. A space is put before
-    the text, as the model expects; :meth:`decode` removes it again. The sign ▁ itself
-    is read as a space, as in the model's own encoder.
+
+class Remembering:
+    """Results by word. When the newer half is full the older one goes, save for words met again."""
+
+    def __init__(self) -> None:
+        self.known: dict = {}
+        self.older: dict = {}
+
+    def learn(self, words: list[str]) -> Iterator:
+        """The results of new words."""
+        raise NotImplementedError
+
+    def look_up(self, words: list[str]) -> Iterator:
+        """The result of every word."""
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) + len(new) > REMEMBERED // 2:
+                self.older, self.known = self.known, {}
+                new = set(words)
+            again = {word: self.older[word] for word in new if word in self.older}
+            self.known.update(again)
+            new = list(new.difference(again))
+            self.known.update(zip(new, self.learn(new), strict=True))
+        return map(self.known.__getitem__, words)
+
+
+class Encoder(Remembering):
+    """The model's own encoding: little-endian unsigned 32-bit ids."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.model = SentencePieceProcessor(model_file=path)
+        # The model gives no ids for an empty text, which a lone space would be without the one put before it.
+        self.known[SPACE] = array("I", [self.model.piece_to_id(SPACE)]).tobytes()
+
+    def learn(self, words: list[str]) -> Iterator[bytes]:
+        space = self.model.piece_to_id(SPACE)
+        found = self.model.encode([word[1:].replace(SPACE, " ") for word in words], num_threads=1)
+        return (array("I", ids or [space]).tobytes() for ids in found)
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(self.look_up(words_of(text)))
+
+    def decode(self, ids: bytes) -> str:
+        return self.model.decode(np.frombuffer(ids, "<u4").tolist())
+
+
+class Segmenter(Remembering):
+    """Finds the ``best`` segmentations of a text by the sum of its pieces' ``costs``, one for each id.
+
+    Characters without a piece are spelt in byte pieces.
     """
 
-    def __init__(self, path: str, best: int = BEST):
-        self.model, self.best = SentencePieceProcessor(model_file=path), best
-        size = self.model.get_piece_size()
-        kinds = (self.model.is_byte, self.model.is_control, self.model.is_unknown, self.model.is_unused)
+    def __init__(self, model: SentencePieceProcessor, costs: np.ndarray, best: int = BEST):
+        super().__init__()
+        self.best = best
+        size = model.get_piece_size()
+        kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         plain = [i for i in range(size) if not any(kind(i) for kind in kinds)]
-        self.pieces = {self.model.id_to_piece(i): (-self.model.get_score(i), i) for i in plain}
-        self.bytes = {int(self.model.id_to_piece(i)[3:5], 16): i for i in range(size) if self.model.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
-        # Spelling a character in bytes costs more than any piece that the model would choose.
-        self.byte_cost = max(cost for cost, _ in self.pieces.values() if cost < NEVER) + 10
-        self.known: dict[str, list[tuple[float, bytes]]] = {}
-
-    def edges(self, word: str, end: int) -> Iterator[tuple[int, float, tuple[int, ...]]]:
-        """The pieces that end at a place in the word: where they start, what they cost, their ids."""
-        for start in range(max(0, end - self.longest), end):
-            if found := self.pieces.get(word[start:end]):
-                yield start, found[0], (found[1],)
-        if word[end - 1] not in self.pieces:
-            spelt = tuple(self.bytes[b] for b in word[end - 1].encode())
-            yield end - 1, self.byte_cost * len(spelt), spelt
-
-    def segment(self, word: str) -> list[tuple[float, bytes]]:
-        """Costs and ids of the best segmentations of one word, cheapest first.
-
-        A forward pass finds the least cost of every prefix. The search then runs
-        backward from the end, ordered by the cost so far plus that of the prefix
-        left, which is exact: each path it finishes is the next best.
-        """
-        least, lattice = [0.0], [[]]
+        self.costs = {model.id_to_piece(i): float(costs[i]) for i in plain}
+        self.ids = {model.id_to_piece(i): array("I", [i]).tobytes() for i in plain}
+        self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
+        self.byte_costs = {byte: float(costs[i]) for byte, i in self.bytes.items()}
+        self.longest = max(map(len, self.costs))
+        self.searched: dict[str, list[tuple[float, bytes]]] = {}
+
+    def spell(self, character: str) -> None:
+        """Make a piece of a character that has none, out of its bytes."""
+        spelt = character.encode()
+        self.costs[character] = sum(self.byte_costs[b] for b in spelt)
+        self.ids[character] = array("I", [self.bytes[b] for b in spelt]).tobytes()
+
+    def least_costs(self, word: str) -> tuple[list[float], float, list[int]]:
+        """Forward Viterbi pass: the least cost of every prefix, the word's second least, where last pieces start."""
+        for character in set(word).difference(self.costs):
+            self.spell(character)
+        cost_of = self.costs.get
+        first, second, starts = [0.0], [inf], [0]
         for end in range(1, len(word) + 1):
-            lattice.append(list(self.edges(word, end)))
-            least.append(min(least[start] + cost for start, cost, _ in lattice[end]))
-        queue: list[tuple] = [(least[-1], 0, len(word), 0.0, None)]
+            a = b = inf
+            last = 0
+            for start in range(max(0, end - self.longest), end):
+                cost = cost_of(word[start:end])
+                if cost is not None:
+                    total = first[start] + cost
+                    if total < a:
+                        a, b, last = total, min(a, second[start] + cost), start
+                    elif total < b:
+                        b = total
+            first.append(a)
+            second.append(b)
+            starts.append(last)
+        return first, second[-1], starts
+
+    def search(self, word: str, least: list[float], best: int) -> list[tuple[float, bytes]]:
+        """Costs and ids of the ``best`` segmentations of a word, cheapest first.
+
+        The search runs backward from the end, ordered by the cost so far plus the
+        least cost of the prefix left. That is exact, so each path it finishes is
+        the next best.
+        """
+        queue: list[tuple] = [(least[-1], 0, len(word), 0.0, b"")]
         found, pushed = [], 0
-        while queue and len(found) < self.best:
-            total, _, end, behind, path = heappop(queue)
+        while queue and len(found) < best:
+            total, _, end, behind, ids = heappop(queue)
             if not end:
-                ids: list[int] = []
-                while path:
-                    ids += path[0]
-                    path = path[1]
-                found.append((total, np.array(ids, "<u4").tobytes()))
+                found.append((total, ids))
                 continue
-            for start, cost, ids_ in lattice[end]:
-                pushed += 1
-                heappush(queue, (least[start] + cost + behind, pushed, start, cost + behind, (ids_, path)))
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                cost = self.costs.get(piece)
+                if cost is not None:
+                    pushed -= 1
+                    heappush(queue, (least[start] + cost + behind, pushed, start, cost + behind, self.ids[piece] + ids))
         return found
 
-    def encode(self, text: str) -> list[tuple[float, bytes]]:
-        """Scores and ids (little-endian unsigned 32-bit integers) of the text's best segmentations."""
-        if not text:
+    def learn(self, words: list[str]) -> Iterator[tuple[float, float, bytes]]:
+        """The least cost of each word, how much more its second segmentation costs, and the ids of the first."""
+        for word in words:
+            least, second, starts = self.least_costs(word)
+            ids, end = b"", len(word)
+            while end:
+                ids, end = self.ids[word[starts[end] : end]] + ids, starts[end]
+            yield least[-1], second - least[-1], ids
+
+    def ways(self, word: str) -> list[tuple[float, bytes]]:
+        """The best segmentations of a word that may change in a text."""
+        if word not in self.searched:
+            if len(self.searched) > REMEMBERED // 8:
+                self.searched.clear()
+            self.searched[word] = self.search(word, self.least_costs(word)[0], self.best)
+        return self.searched[word]
+
+    def segment(self, text: str) -> list[tuple[float, bytes]]:
+        """Scores and ids of the text's best segmentations.
+
+        The next best texts change only words whose second way costs least more
+        than their first, so only these few are searched.
+        """
+        words = words_of(text)
+        if not words:
             return [(0.0, b"")]
-        words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = set(words)
-        for word in new:
-            self.known[word] = self.segment(word)
-        chosen = [self.known[word] for word in words]
-        ids = [ways[0][1] for ways in chosen]
-        cost = sum(ways[0][0] for ways in chosen)
-        # The next best texts change only words whose second way costs least more than their first.
-        extra = ((ways[1][0] - ways[0][0], at) for at, ways in enumerate(chosen) if len(ways) > 1)
-        changes: list[tuple[float, tuple]] = [(0.0, ())]
-        for _, at in nsmallest(self.best - 1, extra):
-            ways = chosen[at]
-            changes = nsmallest(self.best, ((more + w - ways[0][0], (*way, (at, i))) for more, way in changes for i, (w, _) in enumerate(ways)))
-        return [(-cost - more, b"".join(spliced(ids, [(at, chosen[at][i][1]) for at, i in way if i]))) for more, way in changes]
+        costs, margins, ids = zip(*self.look_up(words), strict=True)
+        total, parts = sum(costs), list(ids)
+        choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+        for margin, at in nsmallest(self.best - 1, zip(margins, range(len(words)), strict=True)):
+            if margin < inf:
+                ways = [(cost - costs[at], way) for cost, way in self.ways(words[at])]
+                both = ((more + m, chosen | {at: way}) for more, chosen in choices for m, way in ways)
+                choices = nsmallest(self.best, both, key=itemgetter(0))
+        found = []
+        for more, chosen in choices:
+            for at, way in chosen.items():
+                parts[at] = way
+            found.append((-total - more, b"".join(parts)))
+        return found
 
-    def decode(self, ids: bytes) -> str:
-        """The text of a segmentation."""
-        return self.model.decode(np.frombuffer(ids, "<u4").tolist())
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """This worker's encoder for a model file."""
+    return Encoder(path)
 
-def spliced(parts: list[bytes], changes: list[tuple[int, bytes]]) -> list[bytes]:
-    """The parts with some of them exchanged."""
-    if changes:
-        parts = parts.copy()
-        for at, part in changes:
-            parts[at] = part
-    return parts
 
+@lru_cache(maxsize=1)
+def segmenter(path: str, costs: bytes, best: int) -> Segmenter:
+    """This worker's segmenter for a model file and the costs of its pieces."""
+    return Segmenter(encoder(path).model, np.frombuffer(costs), best)
 
-@lru_cache(maxsize=2)
-def segmenter(path: str, best: int) -> Segmenter:
-    """This worker's segmenter for a model file."""
-    return Segmenter(path, best)
 
+def piece_costs(df: DataFrame, model: str, text_col: str = "text") -> np.ndarray:
+    """What each piece of the model costs: its negative log probability in the encoded texts.
+
+    Every piece counts once more than it occurs. The result has one number for
+    each id, whatever the size of the table.
+    """
 
-def encode(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", best: int = BEST) -> DataFrame:
-    """The ``best`` segmentations of every text with a SentencePiece model file.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(model)
+        found = np.zeros(own.model.get_piece_size(), np.int64)
+        for (text,) in rows(batches):
+            found += np.bincount(np.frombuffer(own.encode(text), "<u4"), minlength=len(found))
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["piece", "n"])
 
-    Returns one row per input row: the id column and ``segmentations``, an array
-    of ``score`` (sum of the pieces' scores) and ``ids`` (little-endian unsigned
-    32-bit integers), best first; of equal scores any may come first. A text may
-    have fewer. Null and empty texts have one without ids. Other columns are left
-    out; an empty table gives no rows.
+    counted = df.select(text_or_empty(text_col).alias("text")).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts = np.ones(encoder(model).model.get_piece_size())
+    for piece, n in counted.collect():
+        counts[piece] += n
+    return np.log(counts.sum()) - np.log(counts)
+
+
+def encode(
+    df: DataFrame,
+    model: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    best: int = BEST,
+    costs: np.ndarray | None = None,
+) -> DataFrame:
+    """Every text in the pieces of a SentencePiece model file, and its ``best`` likeliest segmentations.
+
+    Returns one row per input row: the id column, ``ids`` (the model's own
+    encoding, little-endian unsigned 32-bit integers) and ``segmentations``, an
+    array of ``score`` (log probability by the pieces' ``costs``, which are those
+    of :func:`piece_costs` over the same table unless given) and ``ids``, best
+    first; of equal scores any may come first. A text may have fewer. Null and
+    empty texts have one without ids. Other columns are left out; repeated rows
+    each give a row; an empty table gives none.
     """
+    shared = df.sparkSession.sparkContext.broadcast((piece_costs(df, model, text_col) if costs is None else costs).tobytes())
+    kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, others = encoder(model), segmenter(model, shared.value, best)
         for batch in slices(batches, 200):
-            found = [[{"score": s, "ids": i} for s, i in segmenter(model, best).encode(text)] for text in batch.column("text").to_pylist()]
-            kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found, kind)], ["id", "segmentations"])
+            texts = batch.column("text").to_pylist()
+            found = [[{"score": s, "ids": i} for s, i in others.segment(text)] for text in texts]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array(map(own.encode, texts), pa.binary()), pa.array(found, kind)], ["id", "ids", "segmentations"]
+            )
 
     texts = keyed_texts(df, id_col, text_col)
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, segmentations array<struct<score:double,ids:binary>>"
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, ids binary, segmentations array<struct<score:double,ids:binary>>"
     return texts.mapInArrow(apply, schema).withColumnRenamed("id", id_col)
 
 
 def decode(df: DataFrame, model: str, ids_col: str = "ids") -> DataFrame:
-    """Add ``decoded``, the text of the ids in ``ids_col``; null ids give null."""
+    """Add ``decoded``, the text of the ids in ``ids_col``, in place of any column of that name; null ids give null."""
+    ids = df.select(F.col(f"`{ids_col}`").alias("ids"), F.struct(*(F.col(f"`{c}`") for c in df.columns if c.lower() != "decoded")).alias("rest"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            back = segmenter(model, BEST).decode
-            texts = [None if ids is None else back(ids) for ids in batch.column(ids_col).to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            back = encoder(model).decode
+            texts = [None if ids is None else back(ids) for ids in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], ["rest", "decoded"])
 
-    return df.mapInArrow(apply, df.withColumn("decoded", F.lit("").cast("string")).schema)
+    done = ids.mapInArrow(apply, ids.select("rest", F.lit(None).cast("string").alias("decoded")).schema)
+    return done.select("rest.*", "decoded")
 
 
 def segmentation_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The best segmentations of all documents in figures, and the digest of the text decoded from the first."""
+    """All documents in pieces: their number and digest, the scores of the likeliest segmentations, and the digest of the text decoded."""
     model = tokenizer_file("piece_bpe_32k.model")
-    best = F.col("segmentations")[0]
-    encoded = encode(documents(spark, folder), model).select(
-        "doc_id", "segmentations.score", best["ids"].alias("ids"), F.crc32(best["ids"]).alias("ids_crc32")
-    )
+    encoded = encode(documents(spark, folder), model).select("doc_id", "ids", F.col("segmentations.score").alias("scores"))
     return decode(encoded, model).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
-        "ids_crc32",
-        F.col("score").alias("scores"),
+        F.crc32("ids").alias("ids_crc32"),
+        "scores",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
