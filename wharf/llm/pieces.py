@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wharf.llm.corpus import documents, keyed_texts, rows, slices, text_or_empty
+from wharf.llm.corpus import documents, keyed_texts, slices
 from wharf.llm.encoding import tokenizer_file
+from wharf.llm.storage import store
 
 BEST = 3
 SPACE = "▁"
 # Pieces hold spaces at their start only, so a text's words are encoded one by one.
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Distinct words a worker remembers, which bounds its memory.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 
 
 def words_of(text: str) -> list[str]:
@@ -32,69 +33,27 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-class Remembering:
-    """Results by word. When the newer half is full the older one goes, save for words met again."""
-
-    def __init__(self) -> None:
-        self.known: dict = {}
-        self.older: dict = {}
-
-    def learn(self, words: list[str]) -> Iterator:
-        """The results of new words."""
-        raise NotImplementedError
-
-    def look_up(self, words: list[str]) -> Iterator:
-        """The result of every word."""
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED // 2:
-                self.older, self.known = self.known, {}
-                new = set(words)
-            again = {word: self.older[word] for word in new if word in self.older}
-            self.known.update(again)
-            new = list(new.difference(again))
-            self.known.update(zip(new, self.learn(new), strict=True))
-        return map(self.known.__getitem__, words)
-
-
-class Encoder(Remembering):
-    """The model's own encoding: little-endian unsigned 32-bit ids."""
-
-    def __init__(self, path: str):
-        super().__init__()
-        self.model = SentencePieceProcessor(model_file=path)
-        # The model gives no ids for an empty text, which a lone space would be without the one put before it.
-        self.known[SPACE] = array("I", [self.model.piece_to_id(SPACE)]).tobytes()
-
-    def learn(self, words: list[str]) -> Iterator[bytes]:
-        space = self.model.piece_to_id(SPACE)
-        found = self.model.encode([word[1:].replace(SPACE, " ") for word in words], num_threads=1)
-        return (array("I", ids or [space]).tobytes() for ids in found)
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(self.look_up(words_of(text)))
-
-    def decode(self, ids: bytes) -> str:
-        return self.model.decode(np.frombuffer(ids, "<u4").tolist())
-
-
-class Segmenter(Remembering):
+class Segmenter:
     """Finds the ``best`` segmentations of a text by the sum of its pieces' ``costs``, one for each id.
 
     Characters without a piece are spelt in byte pieces.
     """
 
     def __init__(self, model: SentencePieceProcessor, costs: np.ndarray, best: int = BEST):
-        super().__init__()
         self.best = best
         size = model.get_piece_size()
         kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         plain = [i for i in range(size) if not any(kind(i) for kind in kinds)]
-        self.costs = {model.id_to_piece(i): float(costs[i]) for i in plain}
+        names = [model.id_to_piece(i) for i in plain]
+        # Beginnings of pieces are listed too, at a cost that rules them out, so a search knows when to stop.
+        self.costs = {name[:end]: inf for name in names for end in range(1, len(name))}
+        self.costs |= {name: float(costs[i]) for name, i in zip(names, plain, strict=True)}
         self.ids = {model.id_to_piece(i): array("I", [i]).tobytes() for i in plain}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.byte_costs = {byte: float(costs[i]) for byte, i in self.bytes.items()}
         self.longest = max(map(len, self.costs))
+        self.known: dict[str, tuple[float, float, bytes]] = {}
+        self.older: dict[str, tuple[float, float, bytes]] = {}
         self.searched: dict[str, list[tuple[float, bytes]]] = {}
 
     def spell(self, character: str) -> None:
@@ -105,24 +64,22 @@ class Segmenter(Remembering):
 
     def least_costs(self, word: str) -> tuple[list[float], float, list[int]]:
         """Forward Viterbi pass: the least cost of every prefix, the word's second least, where last pieces start."""
-        for character in set(word).difference(self.costs):
+        for character in set(word).difference(self.ids):
             self.spell(character)
-        cost_of = self.costs.get
-        first, second, starts = [0.0], [inf], [0]
-        for end in range(1, len(word) + 1):
-            a = b = inf
-            last = 0
-            for start in range(max(0, end - self.longest), end):
+        cost_of, size = self.costs.get, len(word)
+        first, second, starts = [0.0] + [inf] * size, [inf] * (size + 1), [0] * (size + 1)
+        for start in range(size):
+            least, next_least = first[start], second[start]
+            for end in range(start + 1, size + 1):
                 cost = cost_of(word[start:end])
-                if cost is not None:
-                    total = first[start] + cost
-                    if total < a:
-                        a, b, last = total, min(a, second[start] + cost), start
-                    elif total < b:
-                        b = total
-            first.append(a)
-            second.append(b)
-            starts.append(last)
+                if cost is None:
+                    break
+                total = least + cost
+                if total < first[end]:
+                    second[end] = min(first[end], next_least + cost)
+                    first[end], starts[end] = total, start
+                elif total < second[end]:
+                    second[end] = total
         return first, second[-1], starts
 
     def search(self, word: str, least: list[float], best: int) -> list[tuple[float, bytes]]:
@@ -141,20 +98,33 @@ class Segmenter(Remembering):
                 continue
             for start in range(max(0, end - self.longest), end):
                 piece = word[start:end]
-                cost = self.costs.get(piece)
-                if cost is not None:
+                if piece in self.ids:
+                    cost = self.costs[piece]
                     pushed -= 1
                     heappush(queue, (least[start] + cost + behind, pushed, start, cost + behind, self.ids[piece] + ids))
         return found
 
-    def learn(self, words: list[str]) -> Iterator[tuple[float, float, bytes]]:
-        """The least cost of each word, how much more its second segmentation costs, and the ids of the first."""
-        for word in words:
-            least, second, starts = self.least_costs(word)
-            ids, end = b"", len(word)
-            while end:
-                ids, end = self.ids[word[starts[end] : end]] + ids, starts[end]
-            yield least[-1], second - least[-1], ids
+    def learn(self, word: str) -> tuple[float, float, bytes]:
+        """The least cost of a word, how much more its second segmentation costs, and the ids of the first."""
+        least, second, starts = self.least_costs(word)
+        ids, end = [], len(word)
+        while end:
+            ids.append(self.ids[word[starts[end] : end]])
+            end = starts[end]
+        return least[-1], second - least[-1], b"".join(reversed(ids))
+
+    def look_up(self, words: list[str]) -> Iterator[tuple[float, float, bytes]]:
+        """What :meth:`learn` finds for every word, new or remembered.
+
+        When the newer half of the memory is full the older one goes, save for words met again.
+        """
+        new = set(words).difference(self.known)
+        if len(self.known) + len(new) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+            new = set(words)
+        for word in new:
+            self.known[word] = self.older.get(word) or self.learn(word)
+        return map(self.known.__getitem__, words)
 
     def ways(self, word: str) -> list[tuple[float, bytes]]:
         """The best segmentations of a word that may change in a text."""
@@ -190,72 +160,68 @@ class Segmenter(Remembering):
 
 
 @lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """This worker's encoder for a model file."""
-    return Encoder(path)
+def processor(path: str) -> SentencePieceProcessor:
+    """This worker's copy of a model."""
+    return SentencePieceProcessor(model_file=path)
 
 
 @lru_cache(maxsize=1)
 def segmenter(path: str, costs: bytes, best: int) -> Segmenter:
     """This worker's segmenter for a model file and the costs of its pieces."""
-    return Segmenter(encoder(path).model, np.frombuffer(costs), best)
+    return Segmenter(processor(path), np.frombuffer(costs), best)
 
 
-def piece_costs(df: DataFrame, model: str, text_col: str = "text") -> np.ndarray:
-    """What each piece of the model costs: its negative log probability in the encoded texts.
+def piece_costs(encoded: DataFrame, model: str, ids_col: str = "ids") -> np.ndarray:
+    """What each piece of the model costs: its negative log probability in encoded texts.
 
     Every piece counts once more than it occurs. The result has one number for
     each id, whatever the size of the table.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(model)
-        found = np.zeros(own.model.get_piece_size(), np.int64)
-        for (text,) in rows(batches):
-            found += np.bincount(np.frombuffer(own.encode(text), "<u4"), minlength=len(found))
+        found = np.zeros(processor(model).get_piece_size(), np.int64)
+        for batch in slices(batches, 200):
+            ids = np.frombuffer(b"".join(filter(None, batch.column(0).to_pylist())), "<u4")
+            found += np.bincount(ids, minlength=len(found))
         seen = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(found[seen])], ["piece", "n"])
 
-    counted = df.select(text_or_empty(text_col).alias("text")).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    counts = np.ones(encoder(model).model.get_piece_size())
+    counted = encoded.select(F.col(f"`{ids_col}`")).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    counts = np.ones(processor(model).get_piece_size())
     for piece, n in counted.collect():
         counts[piece] += n
     return np.log(counts.sum()) - np.log(counts)
 
 
-def encode(
-    df: DataFrame,
-    model: str,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    best: int = BEST,
-    costs: np.ndarray | None = None,
-) -> DataFrame:
+def encode(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", best: int = BEST) -> DataFrame:
     """Every text in the pieces of a SentencePiece model file, and its ``best`` likeliest segmentations.
 
     Returns one row per input row: the id column, ``ids`` (the model's own
     encoding, little-endian unsigned 32-bit integers) and ``segmentations``, an
-    array of ``score`` (log probability by the pieces' ``costs``, which are those
-    of :func:`piece_costs` over the same table unless given) and ``ids``, best
-    first; of equal scores any may come first. A text may have fewer. Null and
-    empty texts have one without ids. Other columns are left out; repeated rows
-    each give a row; an empty table gives none.
+    array of ``score`` (log probability by the pieces' frequencies in the encoded
+    table) and ``ids``, best first; of equal scores any may come first. A text may
+    have fewer. Null and empty texts have one without ids. Other columns are left
+    out; repeated rows each give a row; an empty table gives none.
     """
-    shared = df.sparkSession.sparkContext.broadcast((piece_costs(df, model, text_col) if costs is None else costs).tobytes())
-    kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, others = encoder(model), segmenter(model, shared.value, best)
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            texts = batch.column("text").to_pylist()
-            found = [[{"score": s, "ids": i} for s, i in others.segment(text)] for text in texts]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(map(own.encode, texts), pa.binary()), pa.array(found, kind)], ["id", "ids", "segmentations"]
-            )
+            found = [np.array(processor(model).encode(text, num_threads=1), "<u4").tobytes() for text in batch.column("text").to_pylist()]
+            yield batch.append_column("ids", pa.array(found, pa.binary()))
+
+    def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = segmenter(model, costs.value, best).segment
+        kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
+        for batch in slices(batches, 100):
+            found = [[{"score": s, "ids": i} for s, i in segment(text)] for text in batch.column("text").to_pylist()]
+            yield batch.drop_columns(["text"]).append_column("segmentations", pa.array(found, kind))
 
     texts = keyed_texts(df, id_col, text_col)
-    schema = f"id {texts.schema['id'].dataType.simpleString()}, ids binary, segmentations array<struct<score:double,ids:binary>>"
-    return texts.mapInArrow(apply, schema).withColumnRenamed("id", id_col)
+    id_type = texts.schema["id"].dataType.simpleString()
+    encoded = store(texts.mapInArrow(own, f"id {id_type}, text string, ids binary"))
+    costs = df.sparkSession.sparkContext.broadcast(piece_costs(encoded, model).tobytes())
+    schema = f"id {id_type}, ids binary, segmentations array<struct<score:double,ids:binary>>"
+    return encoded.mapInArrow(likeliest, schema).withColumnRenamed("id", id_col)
 
 
 def decode(df: DataFrame, model: str, ids_col: str = "ids") -> DataFrame:
@@ -264,8 +230,8 @@ def decode(df: DataFrame, model: str, ids_col: str = "ids") -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 200):
-            back = encoder(model).decode
-            texts = [None if ids is None else back(ids) for ids in batch.column("ids").to_pylist()]
+            back = processor(model).decode
+            texts = [None if ids is None else back(np.frombuffer(ids, "<u4").tolist()) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("rest"), pa.array(texts, pa.string())], ["rest", "decoded"])
 
     done = ids.mapInArrow(apply, ids.select("rest", F.lit(None).cast("string").alias("decoded")).schema)
