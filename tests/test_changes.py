@@ -122,3 +122,13 @@ def test_late_changes_for_a_hot_key_within_hours_and_days(spark):
             expected[r[0]] = (late, ooo)
     assert got == expected
     assert sum(1 for v in expected.values() if v[1]) > 50
+
+
+def test_late_changes_of_a_key_busy_for_an_hour(spark):
+    rnd = random.Random(3)
+    rows = []
+    for cid in range(400):
+        event = BASE + timedelta(seconds=rnd.randrange(3600), microseconds=rnd.choice([0, 5, 10]))
+        rows.append((cid, 1, "a", event, event + timedelta(seconds=rnd.randrange(300))))
+    got = {r.change_id for r in ch.late_changes(spark.createDataFrame(rows, SCHEMA), "k", "change_id", "m", "l").where("out_of_order").collect()}
+    assert got == {r[0] for r in rows if any(o[3] > r[3] and o[4] < r[4] for o in rows)}

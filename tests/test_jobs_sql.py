@@ -102,3 +102,21 @@ def test_storage_report_after_build(spark, small):
         exact = duckdb.sql(f"SELECT count(*) FROM '{small}/{table}.parquet'").fetchall()[0][0]
         assert r["row_count"] == exact
         assert r["n_files"] >= 1 and r["bytes"] > 0
+
+
+def test_checks_read_a_named_build_without_another_copy(spark, small, db):
+    built = {r.table_name: r.row_count for r in ingest.warehouse_build(spark, small, db).collect()}
+    databases = {d.name for d in spark.catalog.listDatabases()}
+    checked = ingest.ingest_reconciliation(spark, small, db).collect()
+    assert {r.table_name: r.warehouse_rows for r in checked} == built and all(r.matches for r in checked)
+    assert {r.n_mismatch for r in ingest.binary_roundtrip_check(spark, small, db).collect()} == {0}
+    assert {d.name for d in spark.catalog.listDatabases()} == databases
+
+
+def test_pairs_of_a_huge_order(spark):
+    from wharf.operators.reports import bought_together
+
+    lines = spark.range(60).selectExpr("1L AS salesorderid", "id AS productid").union(spark.createDataFrame([(2, 3), (2, 4), (2, 4), (3, 9)], "a long, b long"))
+    got = {(r.product_a, r.product_b): (r.n_orders, r.lift) for r in bought_together(lines, part_products=7).collect()}
+    assert len(got) == 60 * 59 // 2
+    assert got.pop((3, 4)) == (2, 1.5) and got[(0, 9)] == (1, 1.5) and {n for n, _ in got.values()} == {1}

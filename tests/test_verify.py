@@ -71,3 +71,17 @@ def test_reconciliation_flags_a_lost_row(spark, db):
     warehouse.load(src.df.filter("id < 3").select("id", "name", F.hex("blob").alias("blob"), F.hex("guid").alias("guid")), f"{db}.t", "errorifexists")
     row = verify.ingest_reconciliation(spark, src, _catalog(spark), "s", db).first()
     assert (row["source_rows"], row["warehouse_rows"], int(row["source_key_sum"]), int(row["warehouse_key_sum"]), row["matches"]) == (3, 2, 6, 3, False)
+
+
+def test_binary_roundtrip_pairs_rows_by_a_key_of_two_columns(spark, db):
+    class Photos:
+        def read(self, spark, table):
+            rows = [(1, b"\x01", "same", b"a"), (1, b"\x02", "same", b"b"), (2, b"\x01", "same", None)]
+            return spark.createDataFrame(rows, "album bigint, tag binary, name string, photo binary")
+
+    columns = [("album", "int", "PRI"), ("tag", "binary", "PRI"), ("name", "varchar", ""), ("photo", "blob", "")]
+    cat = spark.createDataFrame([("s", "t", name, at, kind, key) for at, (name, kind, key) in enumerate(columns, 1)], CATALOG)
+    stored = Photos().read(spark, "t").select("album", F.hex("tag").alias("tag"), "name", F.hex("photo").alias("photo"))
+    warehouse.load(stored, f"{db}.t", "errorifexists")
+    got = {r.column_name: (r.n_values, r.n_mismatch) for r in verify.binary_roundtrip_check(spark, Photos(), cat, "s", db).collect()}
+    assert got == {"tag": (3, 0), "photo": (2, 0)}

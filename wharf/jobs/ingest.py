@@ -96,53 +96,54 @@ BLOB_SIZE_PROFILE_SQL = "\nUNION ALL ".join(
 )
 
 
-def _ingest(spark: SparkSession, folder: str, routes=None) -> DataFrame:
-    database = run_database(spark, SCHEMA)
-    return ingest_schema(spark, source(folder), catalog(spark, folder), SCHEMA, database, routes=routes)
+def _ingest(spark: SparkSession, folder: str, database: str | None, routes=None) -> DataFrame:
+    """Copy the tables into ``database``, or into a fresh one; tables already there are kept."""
+    return ingest_schema(spark, source(folder), catalog(spark, folder), SCHEMA, database or run_database(spark, SCHEMA), routes=routes)
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Copy every table of the source schema into a fresh warehouse database,
-    binary values as hexadecimal text; one row per table with route and rows."""
-    return _ingest(spark, folder).select("table_name", "route", "row_count")
+def warehouse_build(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Copy every table of the source schema into a warehouse database, binary
+    values as hexadecimal text; one row per table with route and rows."""
+    return _ingest(spark, folder, database).select("table_name", "route", "row_count")
 
 
-def ingest_plain_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_plain_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Copy the plain-route tables; one row per table with rows and converted columns."""
-    return _ingest(spark, folder, ["plain"]).select("table_name", "row_count", "converted_columns")
+    return _ingest(spark, folder, database, ["plain"]).select("table_name", "row_count", "converted_columns")
 
 
-def ingest_varbinary_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_varbinary_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Copy the varbinary-route tables; one row per table with rows and converted columns."""
-    return _ingest(spark, folder, ["varbinary"]).select("table_name", "row_count", "converted_columns")
+    return _ingest(spark, folder, database, ["varbinary"]).select("table_name", "row_count", "converted_columns")
 
 
-def ingest_blob_tables(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_blob_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Copy the blob-route tables; one row per table with rows and converted columns."""
-    return _ingest(spark, folder, ["blob"]).select("table_name", "row_count", "converted_columns")
+    return _ingest(spark, folder, database, ["blob"]).select("table_name", "row_count", "converted_columns")
 
 
-def _built(spark: SparkSession, folder: str) -> str:
-    database = run_database(spark, SCHEMA)
-    ingest_schema(spark, source(folder), catalog(spark, folder), SCHEMA, database)
+def _built(spark: SparkSession, folder: str, database: str | None) -> str:
+    """The database to check: the one given, as it is, or a fresh build."""
+    if database is None:
+        database = run_database(spark, SCHEMA)
+        _ingest(spark, folder, database)
     return database
 
 
-def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then compare every table with its source by rows and key sum."""
-    database = _built(spark, folder)
+def ingest_reconciliation(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Compare every table of a build (a fresh one by default) with its source by rows and key sum."""
+    database = _built(spark, folder, database)
     return verify.ingest_reconciliation(spark, source(folder), catalog(spark, folder), SCHEMA, database)
 
 
-def schema_conformance_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then compare every table's columns with the source catalog."""
-    database = _built(spark, folder)
-    return verify.schema_conformance_check(spark, catalog(spark, folder), SCHEMA, database)
+def schema_conformance_check(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Compare every table's columns in a build (a fresh one by default) with the source catalog."""
+    return verify.schema_conformance_check(spark, catalog(spark, folder), SCHEMA, _built(spark, folder, database))
 
 
-def binary_roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then check that every stored hex text decodes to the source bytes."""
-    database = _built(spark, folder)
+def binary_roundtrip_check(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Check that every hex text stored by a build (a fresh one by default) decodes to the source bytes."""
+    database = _built(spark, folder, database)
     return verify.binary_roundtrip_check(spark, source(folder), catalog(spark, folder), SCHEMA, database)
 
 
@@ -161,9 +162,9 @@ def column_cardinality_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return profile.column_cardinality_estimate(spark, source(folder), catalog(spark, folder), SCHEMA)
 
 
-def warehouse_storage_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the warehouse, then report rows, files and bytes of every table."""
-    database = _built(spark, folder)
+def warehouse_storage_report(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Rows, files and bytes of every table of a build (a fresh one by default)."""
+    database = _built(spark, folder, database)
     names = [f"{database}.{t.name}" for t in spark.catalog.listTables(database) if not t.isTemporary]
     return verify.storage_report(spark, sorted(names))
 

@@ -109,10 +109,10 @@ def late_changes(
     gathering a key in one task, as a three-level scan:
 
     1. changes are reduced to the earliest arrival per (key, event time);
-    2. within each (key, hour) a window takes the minimum over later event
-       times of that hour;
-    3. per (key, hour) minima feed a window over the later hours of the same
-       day (at most 24 rows per window);
+    2. within each (key, second) a window takes the minimum over later event
+       times of that second (at most a million, one per microsecond);
+    3. per (key, second) minima feed a window over the later seconds of the same
+       day (at most 86,400 rows per window);
     4. per (key, day) minima feed a window over the key's later days (one row
        per day, bounded by the feed's time span);
     5. the smallest of the three is joined back to the changes.
@@ -127,20 +127,20 @@ def late_changes(
         .groupBy(key, event_ts)
         .agg(F.min(arrival_ts).alias("_first_arrival"))
         .withColumn("_day", F.col(event_ts).cast("date"))
-        .withColumn("_hour", F.hour(F.col(event_ts)))
+        .withColumn("_second", F.hour(event_ts) * 3600 + F.minute(event_ts) * 60 + F.second(event_ts))
     )
 
     def later(partition: list[str], order: str) -> Window:
         return Window.partitionBy(*partition).orderBy(F.col(order)).rowsBetween(1, Window.unboundedFollowing)
 
-    in_hour = per_time.select(
-        key, event_ts, "_day", "_hour",
-        F.min("_first_arrival").over(later([key, "_day", "_hour"], event_ts)).alias("_later_in_hour"),
+    in_second = per_time.select(
+        key, event_ts, "_day", "_second",
+        F.min("_first_arrival").over(later([key, "_day", "_second"], event_ts)).alias("_later_in_second"),
     )
-    hours = (
-        per_time.groupBy(key, "_day", "_hour")
-        .agg(F.min("_first_arrival").alias("_hour_first"))
-        .select(key, "_day", "_hour", F.min("_hour_first").over(later([key, "_day"], "_hour")).alias("_later_hours"))
+    seconds = (
+        per_time.groupBy(key, "_day", "_second")
+        .agg(F.min("_first_arrival").alias("_second_first"))
+        .select(key, "_day", "_second", F.min("_second_first").over(later([key, "_day"], "_second")).alias("_later_seconds"))
     )
     days = (
         per_time.groupBy(key, "_day")
@@ -148,9 +148,9 @@ def late_changes(
         .select(key, "_day", F.min("_day_first").over(later([key], "_day")).alias("_later_days"))
     )
     suffix = (
-        in_hour.join(hours, [key, "_day", "_hour"])
+        in_second.join(seconds, [key, "_day", "_second"])
         .join(days, [key, "_day"])
-        .select(key, event_ts, F.least("_later_in_hour", "_later_hours", "_later_days").alias("_min_later_arrival"))
+        .select(key, event_ts, F.least("_later_in_second", "_later_seconds", "_later_days").alias("_min_later_arrival"))
     )
     joined = valid.join(suffix, [key, event_ts], "left")
     out_of_order = F.coalesce(F.col("_min_later_arrival") < F.col(arrival_ts), F.lit(False))

@@ -64,16 +64,21 @@ def orphan_order_lines(detail: DataFrame, header: DataFrame) -> DataFrame:
     ).select("salesorderdetailid", "salesorderid", "productid")
 
 
-def bought_together(detail: DataFrame) -> DataFrame:
+def bought_together(detail: DataFrame, part_products: int = 1000) -> DataFrame:
     """Pairs of products that share an order, and how much more often than by chance (``lift``).
 
-    A product counts once per order, however many lines it has there.
+    A product counts once per order, however many lines it has there. In an
+    order of many products, one side of the pairs is dealt out by product and the
+    other copied to each part, so no task makes all of the order's pairs.
     """
     baskets = detail.select("salesorderid", "productid").filter("salesorderid IS NOT NULL AND productid IS NOT NULL").distinct()
     n_orders = detail.agg(F.countDistinct("salesorderid").cast("double")).scalar()
-    first = baskets.withColumnRenamed("productid", "product_a")
-    second = baskets.withColumnRenamed("productid", "product_b")
-    pairs = first.join(second, "salesorderid").filter("product_a < product_b")
+    large = baskets.groupBy("salesorderid").agg(F.ceil(F.count(F.lit(1)) / part_products).alias("parts")).where("parts > 1")
+    dealt = baskets.join(large, "salesorderid", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    first = dealt.select("salesorderid", F.pmod(F.xxhash64("productid"), "parts").alias("part"), F.col("productid").alias("product_a"))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    second = dealt.select("salesorderid", every_part, F.col("productid").alias("product_b"))
+    pairs = first.join(second, ["salesorderid", "part"]).filter("product_a < product_b")
     pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
     held = baskets.groupBy("productid").agg(F.count(F.lit(1)).cast("double").alias("n"))
     held_a, held_b = (held.select(F.col("productid").alias(f"product_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")

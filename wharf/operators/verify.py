@@ -97,8 +97,8 @@ def schema_conformance_check(spark: SparkSession, catalog: DataFrame, schema: st
 def binary_roundtrip_check(spark: SparkSession, source, catalog: DataFrame, schema: str, database: str) -> DataFrame:
     """Per binary column: non-NULL source values and values that did not survive.
 
-    Source and warehouse rows are paired by the table's primary key (all
-    non-binary columns when there is no single-column key). Both sides are
+    Source and warehouse rows are paired by the table's declared primary key,
+    or by all non-binary columns where none is declared. Both sides are
     reduced to :func:`content_key` of the bytes before the join (the decoded
     text on the warehouse side), so blobs are never shuffled whole. A value
     fails when the decoded text differs from the source bytes, when exactly
@@ -108,23 +108,22 @@ def binary_roundtrip_check(spark: SparkSession, source, catalog: DataFrame, sche
         F.array_sort(F.collect_list(F.struct("ordinal_position", "column_name"))).alias("cols")
     )
     binary_cols = {r["table_name"]: [c["column_name"] for c in r["cols"]] for r in bin_rows.collect()}
-    keys = _keys(catalog, schema)
+    declared = in_schema(catalog, schema).filter("column_key = 'PRI'").groupBy("table_name").agg(F.collect_list("column_name").alias("names"))
+    keys = {r["table_name"]: r["names"] for r in declared.collect()}
     parts = []
     for table in sorted(binary_cols):
         cols = binary_cols[table]
         src_df = source.read(spark, table)
         wh_df = spark.table(f"{database}.{table.lower()}")
-        if table in keys:
-            key_names = [keys[table][0]]
-        else:
-            lowered = {c.lower() for c in cols}
-            key_names = [f.name for f in src_df.schema.fields if f.name.lower() not in lowered]
+        lowered = {c.lower() for c in cols}
+        key_names = keys.get(table) or [f.name for f in src_df.schema.fields if f.name.lower() not in lowered]
+        stored_keys = [F.unhex(_col(wh_df, k)) if k.lower() in lowered else _col(wh_df, k) for k in key_names]
         src = src_df.select(
             *[_col(src_df, k).alias(f"_k{i}") for i, k in enumerate(key_names)],
             *[content_key(_col(src_df, c)).alias(f"_s{j}") for j, c in enumerate(cols)],
         )
         wh = wh_df.select(
-            *[_col(wh_df, k).alias(f"_k{i}") for i, k in enumerate(key_names)],
+            *[k.alias(f"_k{i}") for i, k in enumerate(stored_keys)],
             F.lit(True).alias("_present"),
             *[content_key(F.unhex(_col(wh_df, c))).alias(f"_w{j}") for j, c in enumerate(cols)],
             *[_col(wh_df, c).isNull().alias(f"_wn{j}") for j, c in enumerate(cols)],
