@@ -218,12 +218,17 @@ def test_segmentations_are_the_likeliest():
 
     for text in ("riverbed", "日本 x", "the mill", "a a a", "a", " a "):
         expected = sorted(all_ways("▁" + text.replace(" ", "▁")))[:3]
-        found = segmenter.segment(text)
+        found = segmenter.segment([text])[0]
         assert [-score for score, _ in found] == pytest.approx([cost for cost, _ in expected])
         assert len({ids for _, ids in found}) == len(found)
         for score, ids in found:
             assert costs[np.frombuffer(ids, "<u4")].sum() == pytest.approx(-score)
 
+    # Made-up words: one pass over all of them finds what each has alone.
+    words = {"▁the", "the", "▁", "▁▁▁", "x\0", "\0", "日本", "▁🧿!", "▁riverbed" * 9, "ﷺ", "straße", "▁internationalisation"}
+    assert dict(segmenter.learn_together(list(words))) == {word: segmenter.learn(word) for word in words}
+    assert segmenter.segment([]) == [] and segmenter.segment(["", "a"])[0] == [(0.0, b"")]
+
 
 def test_toxicity_separates_held_out_texts_and_tolerates_insertions(docs, empty):
     # Made up for this test: harmless nonsense words stand for insults.

@@ -22,15 +22,10 @@ from wharf.llm.storage import store
 
 BEST = 3
 SPACE = "▁"
-# Pieces hold spaces at their start only, so a text's words are encoded one by one.
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Distinct words a worker remembers, which bounds its memory.
 REMEMBERED = 500_000
-
-
-def words_of(text: str) -> list[str]:
-    """The words of a text with the spaces before them; the model puts one before the text."""
-    return WORD.findall(SPACE + text.replace(" ", SPACE)) if text else []
+# Longer words are segmented one by one.
+TOGETHER = 40
 
 
 class Segmenter:
@@ -52,10 +47,27 @@ class Segmenter:
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in range(size) if model.is_byte(i)}
         self.byte_costs = {byte: float(costs[i]) for byte, i in self.bytes.items()}
         self.longest = max(map(len, self.costs))
+        # Pieces hold spaces at their start only, and no piece holds a character outside ``letters``, so parts
+        # between these are segmented one by one.
+        letters = re.escape("".join(set("".join(names)) - {SPACE}))
+        self.word = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|.", re.DOTALL)
+        # The same pieces as a tree of characters, for many words at a time. An edge is its upper node and a character.
+        nodes = {"": 0} | {name: i for i, name in enumerate(self.costs, 1)}
+        edges = np.array([nodes[name[:-1]] << 21 | ord(name[-1]) for name in self.costs])
+        order = np.argsort(edges)
+        self.edges, self.below = edges[order], order + 1
+        self.node_costs = np.array([inf, *self.costs.values()])
+        self.node_ids = np.zeros(len(nodes), "<u4")
+        self.node_ids[[nodes[name] for name in names]] = plain
+        self.without_piece = np.array([ord(c) for c in set("".join(names)).difference(self.ids)], np.uint32)
         self.known: dict[str, tuple[float, float, bytes]] = {}
         self.older: dict[str, tuple[float, float, bytes]] = {}
         self.searched: dict[str, list[tuple[float, bytes]]] = {}
 
+    def words_of(self, text: str) -> list[str]:
+        """The words of a text with the spaces before them; the model puts one before the text."""
+        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
+
     def spell(self, character: str) -> None:
         """Make a piece of a character that has none, out of its bytes."""
         spelt = character.encode()
@@ -113,18 +125,69 @@ class Segmenter:
             end = starts[end]
         return least[-1], second - least[-1], b"".join(reversed(ids))
 
-    def look_up(self, words: list[str]) -> Iterator[tuple[float, float, bytes]]:
-        """What :meth:`learn` finds for every word, new or remembered.
+    def learn_together(self, words: list[str]) -> Iterator[tuple[str, tuple[float, float, bytes]]]:
+        """Every word and what :meth:`learn` finds for it, thousands of words of like length at a time."""
+        yield from ((word, self.learn(word)) for word in words if len(word) > TOGETHER)
+        short = sorted((word for word in words if len(word) <= TOGETHER), key=len, reverse=True)
+        for start in range(0, len(short), 4000):
+            yield from self.forward(short[start : start + 4000])
+
+    def forward(self, short: list[str]) -> Iterator[tuple[str, tuple[float, float, bytes]]]:
+        """One Viterbi pass over words, the longest first."""
+        lengths = np.array([len(word) for word in short])
+        longest = int(lengths[0])
+        letters = np.array(short, f"<U{longest}").view("<u4").reshape(len(short), longest)
+        reaching = [int(np.count_nonzero(lengths >= size)) for size in range(longest + 1)]  # words of at least a length come first
+        first, second = (np.full((longest + 1, len(short)), inf) for _ in range(2))
+        last = np.zeros((longest + 1, len(short)), np.int64)  # the last piece's node and length
+        first[0] = 0
+        for start in range(longest):
+            row = np.flatnonzero(first[start, : reaching[start + 1]] < inf)
+            node = np.zeros(len(row), np.int64)
+            for end in range(start + 1, longest + 1):
+                reached = np.searchsorted(row, reaching[end])
+                row = row[:reached]
+                edge = node[:reached] << 21 | letters[row, end - 1]
+                at = np.minimum(np.searchsorted(self.edges, edge), len(self.edges) - 1)
+                found = self.edges[at] == edge
+                row, node = row[found], self.below[at[found]]
+                if not len(row):
+                    break
+                cost = self.node_costs[node]
+                total, least = first[start, row] + cost, first[end, row]
+                better = total < least
+                second[end, row] = np.where(better, np.minimum(least, second[start, row] + cost), np.minimum(second[end, row], total))
+                first[end, row] = np.minimum(least, total)
+                last[end, row[better]] = node[better] << 8 | end - start
+        every = np.arange(len(short))
+        least, margins = first[lengths, every], second[lengths, every]
+        spelt = np.isinf(least) | np.isin(letters, self.without_piece).any(axis=1)
+        margins = np.where(spelt, 0, margins) - np.where(spelt, 0, least)
+        # Pieces are read from a word's end and written from the right.
+        ids, begin = np.zeros((len(short), longest), "<u4"), np.full(len(short), longest)
+        row, end = every[~spelt], lengths[~spelt]
+        while len(row):
+            piece = last[end, row]
+            begin[row] -= 1
+            ids[row, begin[row]] = self.node_ids[piece >> 8]
+            end = end - (piece & 255)
+            row, end = row[end > 0], end[end > 0]
+        written, width = ids.tobytes(), 4 * longest
+        for i, (word, cost, margin, skip, odd) in enumerate(zip(short, least.tolist(), margins.tolist(), begin.tolist(), spelt.tolist(), strict=True)):
+            yield word, self.learn(word) if odd else (cost, margin, written[i * width + 4 * skip : (i + 1) * width])
+
+    def prepare(self, words: set[str]) -> None:
+        """Learn the words that are not remembered.
 
         When the newer half of the memory is full the older one goes, save for words met again.
         """
-        new = set(words).difference(self.known)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED // 2:
             self.older, self.known = self.known, {}
-            new = set(words)
-        for word in new:
-            self.known[word] = self.older.get(word) or self.learn(word)
-        return map(self.known.__getitem__, words)
+            new = words
+        met = new.intersection(self.older)
+        self.known.update((word, self.older[word]) for word in met)
+        self.known.update(self.learn_together(list(new - met)))
 
     def ways(self, word: str) -> list[tuple[float, bytes]]:
         """The best segmentations of a word that may change in a text."""
@@ -134,16 +197,21 @@ class Segmenter:
             self.searched[word] = self.search(word, self.least_costs(word)[0], self.best)
         return self.searched[word]
 
-    def segment(self, text: str) -> list[tuple[float, bytes]]:
-        """Scores and ids of the text's best segmentations.
+    def segment(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
+        """Scores and ids of each text's best segmentations."""
+        split = [self.words_of(text) for text in texts]
+        self.prepare(set().union(*split))
+        return [self.best_of(words) for words in split]
+
+    def best_of(self, words: list[str]) -> list[tuple[float, bytes]]:
+        """The best segmentations of a text of known words.
 
         The next best texts change only words whose second way costs least more
         than their first, so only these few are searched.
         """
-        words = words_of(text)
         if not words:
             return [(0.0, b"")]
-        costs, margins, ids = zip(*self.look_up(words), strict=True)
+        costs, margins, ids = zip(*map(self.known.__getitem__, words), strict=True)
         total, parts = sum(costs), list(ids)
         choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
         for margin, at in nsmallest(self.best - 1, zip(margins, range(len(words)), strict=True)):
@@ -212,8 +280,8 @@ def encode(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "t
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = segmenter(model, costs.value, best).segment
         kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
-        for batch in slices(batches, 100):
-            found = [[{"score": s, "ids": i} for s, i in segment(text)] for text in batch.column("text").to_pylist()]
+        for batch in slices(batches, 500):
+            found = [[{"score": s, "ids": i} for s, i in ways] for ways in segment(batch.column("text").to_pylist())]
             yield batch.drop_columns(["text"]).append_column("segmentations", pa.array(found, kind))
 
     texts = keyed_texts(df, id_col, text_col)
