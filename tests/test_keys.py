@@ -6,6 +6,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from wharf.operators import keys
 
@@ -30,6 +31,22 @@ def test_minimal_keys_equal_brute_force(spark, monkeypatch, evidence):
     assert keys.minimal_keys(spark.createDataFrame(rows + rows[:1], schema)) == []
 
 
+def test_minimal_keys_with_few_rows_seen_of_each_set(spark, monkeypatch):
+    monkeypatch.setattr(keys, "EVIDENCE_ROWS", 0)
+    monkeypatch.setattr(keys, "SHARED_ROWS", 30)
+    rng = random.Random(7)
+    columns = ["a", "b", "c", "d"]
+    rows = list({tuple(rng.choice([None, *range(9)]) for _ in columns) for _ in range(150)})
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    assert set(keys.minimal_keys(df)) == brute_force_keys(rows, columns)
+
+
+def test_keys_of_wide_tables_are_found_without_trying_all_column_sets(spark):
+    same = [F.lit(i).alias(f"same{i}") for i in range(40)]
+    df = spark.range(60).select(*same, "id", (F.col("id") % 6).alias("sixth"), F.floor(F.col("id") / 6).alias("tens"))
+    assert keys.minimal_keys(df) == [("id",), ("sixth", "tens")]
+
+
 def test_exact_comparison_of_key_values(spark):
     df = spark.createDataFrame([("a", b"x", None, 1), ("A", b"x", None, 1), ("a ", b"x", 1.0, 1)], "t string, b binary, n double, i int")
     assert keys.minimal_keys(df) == [("t",)]

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Mapping
-from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +17,8 @@ INTEGERS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 LONGEST_TEXT = 32
 # Rows looked at on the driver to rule out column sets before any table is read in full.
 EVIDENCE_ROWS = 1000
+# Rows looked at for each column set in which rows of the whole table agree.
+SHARED_ROWS = 1000
 
 
 def comparable(df: DataFrame) -> dict[str, Column]:
@@ -75,55 +77,84 @@ def foreign_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> Da
     )
 
 
-def agreements(df: DataFrame) -> set[frozenset[str]]:
-    """Sets of columns in which two of the first rows agree: none of them, nor any part of one, is a key."""
-    rows = df.limit(EVIDENCE_ROWS).collect()
-    codes = np.zeros((len(rows), len(df.columns)), int)
-    for i in range(len(df.columns)):
-        number: dict = {}
-        codes[:, i] = [number.setdefault(repr(row[i]), len(number)) for row in rows]
-    found = {tuple(alike) for i in range(len(rows)) for alike in np.unique(codes[:i] == codes[i], axis=0).tolist()}
-    return {frozenset(name for name, same in zip(df.columns, alike) if same) for alike in found}
+def codes(df: DataFrame) -> list[Column]:
+    """A 64-bit hash of each column, in which null differs from every value."""
+    return [F.xxhash64(F.col(f"`{c}`"), F.col(f"`{c}`").isNull()).alias(f"code{i}") for i, c in enumerate(df.columns)]
 
 
-def repeated_sets(df: DataFrame, sets: list[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """Those of the column sets in which at least two rows agree.
+def agreements(rows: list[Row]) -> set[frozenset[int]]:
+    """Places of the columns in which two of the rows of :func:`codes` agree, for every two of them."""
+    table = np.array([tuple(row) for row in rows], np.int64)
+    found: set[bytes] = set()
+    for i in range(1, len(table)):
+        alike = np.packbits(table[:i] == table[i], axis=1)
+        found.update(alike.view(f"V{alike.shape[1]}").ravel().tolist())
+    return {frozenset(np.flatnonzero(np.unpackbits(np.frombuffer(alike, np.uint8))).tolist()) for alike in found}
+
+
+def narrowed(keys: set[frozenset[int]], agreed: set[frozenset[int]], n_columns: int) -> set[frozenset[int]]:
+    """The minimal column sets that contain one of ``keys`` and lie within none of ``agreed``."""
+    for alike in sorted(agreed, key=len, reverse=True):
+        refuted = {key for key in keys if key <= alike}
+        keys = keys - refuted
+        longer = {key | {c} for key in refuted for c in range(n_columns) if c not in alike}
+        keys |= {key for key in longer if not any(other <= key for other in keys)}
+    return keys
 
-    One scan gives every row two 64-bit hashes per set, and rows are equal in a
-    set where both are. The shuffle carries hashes alone, whatever the columns hold.
-    """
 
-    def hashes(names: tuple[str, ...]) -> list[Column]:
-        values = [x for c in names for x in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
-        return [F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in (1, 2)]
+def hashed(df: DataFrame, sets: Mapping[int, frozenset[int]], *kept: str) -> DataFrame:
+    """A row per row and column set: the set's number ``place``, one ``hash`` of its values, and the codes ``kept``."""
+    entries = (F.struct(F.lit(i).alias("place"), F.xxhash64(F.lit(i), *(f"code{c}" for c in sorted(s))).alias("hash")) for i, s in sets.items())
+    return df.select(*codes(df)).select(*kept, F.inline(F.array(*entries)))
 
-    entries = F.array(*(F.struct(F.lit(i).alias("place"), *hashes(s)) for i, s in enumerate(sets)))
-    alike = df.select(F.inline(entries)).groupBy("place", "hash1", "hash2").count().where("count > 1")
-    return {sets[r.place] for r in alike.select("place").distinct().collect()}
+
+def shared_values(df: DataFrame, sets: list[frozenset[int]]) -> tuple[set[frozenset[int]], set[frozenset[int]]]:
+    """Test column sets on all rows: what rows that share values in one agree in, and the sets whose such rows were all seen.
+
+    One scan gives every row a hash per set, so the shuffle carries hashes alone,
+    whatever the columns hold. Of the rows that share a hash, ``SHARED_ROWS`` a set
+    are fetched as codes; a set without any is among those seen in full.
+    """
+    numbered = dict(enumerate(sets))
+    by_place = Window.partitionBy("place")
+    repeated = hashed(df, numbered).groupBy("place", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = repeated.withColumn("nth", F.row_number().over(by_place.orderBy("n", "hash"))).where(F.col("nth") <= SHARED_ROWS).collect()
+    n_rows = Counter()
+    for r in repeated:
+        n_rows[r.place] += r.n
+    seen = {s for i, s in numbered.items() if n_rows[i] <= SHARED_ROWS}
+    if not repeated:
+        return set(), seen
+
+    wanted = df.sparkSession.createDataFrame([(r.place, r.hash) for r in repeated], "place int, hash long")
+    row = [f"code{i}" for i in range(len(df.columns))]
+    met = hashed(df, {i: numbered[i] for i in n_rows}, *row).join(F.broadcast(wanted), ["place", "hash"])
+    met = met.withColumn("nth", F.row_number().over(by_place.orderBy("hash"))).where(F.col("nth") <= SHARED_ROWS)
+    alike: dict[int, list[Row]] = defaultdict(list)
+    for place, *values in met.select("place", *row).collect():
+        alike[place].append(values)
+    return set().union(*map(agreements, alike.values())), seen
 
 
 def minimal_keys(df: DataFrame) -> list[tuple[str, ...]]:
     """All minimal sets of columns that identify the rows, null being equal to null.
 
-    Sets are tried by size. Only those are built whose parts all fail to identify
-    the rows; of these, sets in which rows are already known to agree need no
-    test. The rest of a size is tested together. A table in which a whole row
-    occurs twice has none; in one with a single row, or none, every column is a
-    key. The number of sets can double with every column.
+    Two rows that agree in some columns rule out every set within these. What is
+    tested on the whole table are only the smallest sets that no two known rows
+    rule out. Each turns out to be a key, or gives rows that rule it out and
+    most of the sets around it. Once all rows that share values in a set are known,
+    larger sets need no test. A table in which a whole row occurs twice has no key;
+    in one with a single row, or none, every column is a key.
     """
-    known = agreements(df)
-    failed: set[tuple[str, ...]] = {()}
-    keys: list[tuple[str, ...]] = []
-    place = {c: i for i, c in enumerate(df.columns)}
-    for size in range(1, len(df.columns) + 1):
-        longer = {(*s, c) for s in failed for c in df.columns if not s or place[c] > place[s[-1]]}
-        whole = (s for s in longer if all(part in failed for part in combinations(s, size - 1)))
-        sets = sorted(whole, key=lambda s: [place[c] for c in s])
-        open_sets = [s for s in sets if not any(known_set.issuperset(s) for known_set in known)]
-        repeated = repeated_sets(df, open_sets) if open_sets else set()
-        keys += [s for s in open_sets if s not in repeated]
-        failed = set(sets).difference(keys)
-    return keys
+    n_columns = len(df.columns)
+    first = agreements(df.limit(EVIDENCE_ROWS).select(*codes(df)).collect())
+    keys = narrowed({frozenset([c]) for c in range(n_columns)}, first, n_columns)
+    seen: set[frozenset[int]] = set()
+    while untested := [key for key in keys if not any(key >= s for s in seen)]:
+        agreed, seen_now = shared_values(df, sorted(untested, key=sorted))
+        seen |= seen_now
+        keys = narrowed(keys, agreed, n_columns)
+    return [tuple(df.columns[c] for c in key) for key in sorted(map(sorted, keys), key=lambda key: (len(key), key))]
 
 
 def key_report(tables: Mapping[str, DataFrame]) -> DataFrame:
