@@ -12,6 +12,7 @@ from tests.duck import assert_same, rows
 from wharf.functions.binary import override_types
 from wharf.jobs import privacy
 from wharf.jobs.common import read
+from wharf.operators import matching
 from wharf.operators.erasure import ADDRESS_DATA, ORDER_DATA, erase_lapsed_customers
 from wharf.operators.matching import match_groups
 from wharf.sources import warehouse
@@ -62,6 +63,19 @@ def test_groups_of_typed_addresses_equal_brute_force(spark):
     assert match_groups(df.limit(0), "id", ["one", "two"], "city").count() == 0
 
 
+def test_chains_of_pairs_share_a_representative(spark):
+    pairs = [(i + 1, i) for i in range(40)] + [(100, i) for i in range(50, 60)] + [(200, 300)]
+    roots = dict(map(tuple, matching.representatives(spark.createDataFrame(pairs, "a long, b long")).collect()))
+    groups = [range(41), [*range(50, 60), 100], [200, 300]]
+    assert set(roots) == {i for group in groups for i in group}
+    assert [len({roots[i] for i in group}) for group in groups] == [1, 1, 1] and len(set(roots.values())) == 3
+
+
+def test_keys_of_texts_carry_numbers_only(spark):
+    texts = spark.createDataFrame([(1, 0, "12", "12 long street name")], "node long, letters long, digits string, text string")
+    assert {kind for _, kind in matching.keyed(texts, matching.ASKED, 4).dtypes} == {"bigint"}
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 def test_erasure_log_matches_reference_sql(spark, folder_name):
     folder = data_folder(folder_name)

@@ -20,68 +20,79 @@ def address_digits(*columns: str) -> Column:
     return F.regexp_replace(F.concat_ws("", *columns), "[^0-9]", "")
 
 
-def part(length: Column, number: int) -> tuple[Column, Column]:
-    """Where one of the ``PARTS`` parts of a text of this length starts (from 0), and its own length."""
-    start, end = (F.floor(length * n / PARTS).cast("int") for n in (number, number + 1))
-    return start, end - start
+# By how much a text may be shorter than the one that looks for it, which of its parts both have, and
+# by how much that part is moved there: by no more than the edits on its one side allow.
+ASKED = [(less, i, moved) for less in range(EDITS + 1) for i in range(PARTS) for moved in range(-((EDITS - less) // 2), (EDITS + less) // 2 + 1)]
+HELD = [(0, i, 0) for i in range(PARTS)]
 
 
-def keys_held() -> Column:
-    """The parts of a text, by which others are found; texts too short to have any are found by their length alone."""
-    n = F.length("text")
-    parts = F.array(*(F.struct(n.alias("size"), F.lit(i).alias("part"), F.substring("text", a + 1, m).alias("piece")) for i in range(PARTS) for a, m in [part(n, i)]))
-    return F.when(n >= PARTS, parts).otherwise(F.array(F.struct(F.lit(-1).alias("size"), F.lit(-1).alias("part"), F.lit("").alias("piece"))))
+def keyed(texts: DataFrame, places: list[tuple[int, int, int]], longest_tiny: int) -> DataFrame:
+    """``node``, ``letters`` and hashed ``key`` of each part of the texts that ``places`` name.
 
+    Of two texts within ``EDITS`` edits, the shorter one has a part that no edit
+    touches. The longer one finds it by the keys of ``ASKED``, the shorter one by
+    those of ``HELD``. Texts of up to ``longest_tiny`` characters also have a key
+    of their digits alone, for those too short to have parts.
+    """
+    each = F.array(*(F.struct(*(F.lit(x).alias(name) for x, name in zip(place, ("less", "part", "moved"), strict=True))) for place in [*places, (0, -1, 0)]))
+    n, number = F.length("text"), F.col("part")
+    size = n - F.col("less")
+    start, end = (F.floor(size * i / PARTS).cast("int") for i in (number, number + 1))
+    at = start + F.col("moved")
+    fits = (size >= PARTS) & (at >= 0) & (at + end - start <= n)
+    piece = F.xxhash64("digits", size, number, F.col("text").substr(at + 1, end - start))
+    key = F.when(number >= 0, F.when(fits, piece)).when(n <= longest_tiny, F.xxhash64("digits"))
+    return texts.select("node", "letters", "digits", "text", F.inline(each)).select("node", "letters", key.alias("key")).where("key is not null")
 
-def keys_asked() -> Column:
-    """The keys of all texts within ``EDITS`` edits that are not longer.
 
-    Such a text has at least one part that no edit touches. It then stands in this
-    text too, moved by no more than the edits on its one side allow.
-    """
-    n = F.length("text")
-    asked = []
-    for shorter in range(EDITS + 1):
-        size = n - shorter
-        for i in range(PARTS):
-            start, length = part(size, i)
-            for shift in range(-((EDITS - shorter) // 2), (EDITS + shorter) // 2 + 1):
-                fits = (size >= PARTS) & (start + shift >= 0) & (start + shift + length <= n)
-                piece = F.substring("text", start + shift + 1, length)
-                asked.append(F.when(fits, F.struct(size.alias("size"), F.lit(i).alias("part"), piece.alias("piece"))))
-    tiny = F.when(n < PARTS + EDITS, F.struct(F.lit(-1).alias("size"), F.lit(-1).alias("part"), F.lit("").alias("piece")))
-    return F.array_distinct(F.array_compact(F.array(*asked, tiny)))
+def letter_parity() -> Column:
+    """A bit for each letter, set if the text has an odd number of it; an edit changes two bits at most."""
+
+    def flipped(bits: Column, letter: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64))
+
+    return F.aggregate(F.split("text", ""), F.lit(0).cast("long"), flipped)
 
 
 def matching_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``node`` whose ``text`` is at most ``EDITS`` edits apart and whose ``digits`` agree."""
-    held = texts.select(F.col("node").alias("b"), "digits", F.col("text").alias("other"), F.explode(keys_held()).alias("key"))
-    asked = texts.select(F.col("node").alias("a"), "digits", "text", F.explode(keys_asked()).alias("key"))
-    met = asked.join(held, ["digits", "key"]).where("a <> b").where(F.levenshtein("text", "other", EDITS) >= 0)
-    return met.select("a", "b").distinct()
+    """Pairs ``a`` > ``b`` of ``node`` whose ``text`` is at most ``EDITS`` edits apart and whose ``digits`` agree.
+
+    Texts meet by hashes of their keys. The many rows of keys carry no text, which
+    only those pairs fetch whose ``letters`` (:func:`letter_parity`) allow a match.
+    """
+
+    asking = keyed(texts, ASKED, PARTS + EDITS - 1).withColumnsRenamed({"node": "asking", "letters": "other_letters"})
+    met = asking.join(keyed(texts, HELD, PARTS - 1).withColumnRenamed("node", "held"), "key")
+    met = met.where("asking <> held").where(F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * EDITS)
+    met = met.select(F.greatest("asking", "held").alias("a"), F.least("asking", "held").alias("b")).distinct()
+    one, other = (texts.select(F.col("node").alias(node), F.struct("digits", "text").alias(f"text_{node}")) for node in ("a", "b"))
+    compared = met.join(one, "a").join(other, "b").where("text_a.digits = text_b.digits")
+    return compared.where(F.levenshtein("text_a.text", "text_b.text", EDITS) >= 0).select("a", "b")
 
 
-def smallest_reachable(pairs: DataFrame) -> DataFrame:
-    """For each node of ``pairs`` (``a``, ``b``) the smallest one that a chain of pairs leads to, as ``root``.
+def representatives(pairs: DataFrame) -> DataFrame:
+    """For each ``node`` of ``pairs`` (``a``, ``b``) one that chains of pairs lead to, as ``root``; all nodes of a chain share it.
 
-    Nodes take the smallest root among their neighbours, then that root's own,
-    until none changes. Each step is stored, so a lost executor costs one step.
+    Every node joins its smallest neighbour, if that is smaller than itself. The
+    pairs left between different ones are far fewer, and are joined in the same
+    way until none is left. Each step is stored, so a lost executor costs one step.
     """
-    scratch_dir(pairs.sparkSession)
-    links = pairs.union(pairs.select("b", "a")).distinct().checkpoint()
-    roots = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-    roots = roots.select("node", F.least("node", "root").alias("root")).checkpoint()
-    while True:
-        offered = links.join(roots, F.col("b") == F.col("node")).groupBy("a").agg(F.min("root").alias("offered"))
-        nearer = roots.join(offered, F.col("node") == F.col("a"))
-        nearer = nearer.select("node", "root", F.least("root", "offered").alias("nearer"))
-        further = roots.select(F.col("node").alias("_node"), F.col("root").alias("further"))
-        moved = nearer.join(further, F.col("nearer") == F.col("_node"))
-        moved = moved.select("node", F.least("nearer", "further").alias("root"), (F.least("nearer", "further") < F.col("root")).alias("moved"))
-        moved = moved.checkpoint()
-        roots = moved.select("node", "root")
-        if moved.where("moved").isEmpty():
-            return roots
+    steps = []
+    links = pairs.checkpoint()
+    while not links.isEmpty():
+        nearest = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        nearest = nearest.select("node", F.least("node", "root").alias("root")).checkpoint()
+        steps.append(nearest)
+        for end in ("a", "b"):
+            links = links.join(nearest.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
+        links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    if not steps:
+        return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    roots = steps.pop()
+    while steps:
+        further = roots.select(F.col("node").alias("root"), F.col("root").alias("further"))
+        roots = steps.pop().join(further, "root", "left").select("node", F.coalesce("further", "root").alias("root"))
+    return roots
 
 
 def match_groups(records: DataFrame, id_col: str, lines: list[str], city: str) -> DataFrame:
@@ -99,8 +110,8 @@ def match_groups(records: DataFrame, id_col: str, lines: list[str], city: str) -
     typed = records.select(*own, address_digits(*lines).alias("_digits"), address_text(*lines, city).alias("_text"))
     scratch_dir(records.sparkSession)
     texts = typed.groupBy(F.col("_digits").alias("digits"), F.col("_text").alias("text"))
-    texts = texts.agg(F.min(id_col).alias("first"), F.count("*").alias("n")).withColumn("node", F.monotonically_increasing_id()).checkpoint()
-    rooted = texts.join(smallest_reachable(matching_pairs(texts)), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    texts = texts.agg(F.min(id_col).alias("first"), F.count("*").alias("n")).withColumns({"node": F.monotonically_increasing_id(), "letters": letter_parity()}).checkpoint()
+    rooted = texts.join(representatives(matching_pairs(texts)), "node", "left").withColumn("root", F.coalesce("root", "node"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("group_id"), F.sum("n").alias("group_size"))
     named = rooted.join(groups, "root").select("digits", "text", "group_id", "group_size")
     same = (F.col("_digits") == F.col("digits")) & (F.col("_text") == F.col("text"))
