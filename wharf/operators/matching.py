@@ -73,15 +73,16 @@ def matching_pairs(texts: DataFrame) -> DataFrame:
 def representatives(pairs: DataFrame) -> DataFrame:
     """For each ``node`` of ``pairs`` (``a``, ``b``) one that chains of pairs lead to, as ``root``; all nodes of a chain share it.
 
-    Every node joins its smallest neighbour, if that is smaller than itself. The
-    pairs left between different ones are far fewer, and are joined in the same
+    Every node joins the first among itself and its neighbours, in an order drawn
+    anew for each step, so that long chains shrink as fast as others. The pairs left between different ones are far fewer, and are joined in the same
     way until none is left. Each step is stored, so a lost executor costs one step.
     """
     steps = []
     links = pairs.checkpoint()
     while not links.isEmpty():
-        nearest = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        nearest = nearest.select("node", F.least("node", "root").alias("root")).checkpoint()
+        drawn = {end: F.struct(F.xxhash64(F.lit(len(steps)), end).alias("draw"), F.col(end).alias("root")) for end in ("a", "b")}
+        nearest = links.union(links.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min(F.least(drawn["a"], drawn["b"])).alias("first"))
+        nearest = nearest.select("node", "first.root").checkpoint()
         steps.append(nearest)
         for end in ("a", "b"):
             links = links.join(nearest.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
