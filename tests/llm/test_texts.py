@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -38,6 +39,19 @@ def test_encoder_equals_the_tokenizer():
             assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected
 
 
+def test_many_texts_at_once_equal_the_tokenizer(monkeypatch):
+    # Made up for this test: spaces at either end, in a row and before other white space, words of every kind.
+    odd = ["", " ", " x y", "x ", "a  b", "\n a \x1c b", "The mill's END, 0 10 x0", "Ünïted x", *filter(None, TEXTS)]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        encoder = Encoder(tokenizer_file(name))
+        looked_up = []
+        monkeypatch.setattr(encoder, "_prepare", lambda pieces, prepare=encoder._prepare, seen=looked_up: (seen.append(len(pieces)), prepare(pieces)))
+        for texts in (odd, [PROSE] * 50, []):
+            ids, bounds = encoder.encode_all(pa.array(texts, pa.string()))
+            assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert looked_up[-1] <= len(set(PROSE.split(" ")))
+
+
 def test_encoder_stays_exact_while_it_forgets(monkeypatch):
     monkeypatch.setattr(encoding, "REMEMBERED", 40)
     encoder = Encoder(tokenizer_file("byte_bpe_50k.json"))

@@ -43,6 +43,12 @@ def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
             yield batch.slice(start, size)
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of about ``size`` bytes, so that what is made of one at a time stays small."""
+    for batch in batches:
+        yield from slices(iter([batch]), max(1, batch.num_rows * size // max(batch.nbytes, 1)))
+
+
 def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as tuples, one at a time."""
     for batch in slices(batches, 500):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wharf.llm.corpus import documents, keyed_texts, rows
+from wharf.llm.corpus import documents, keyed_texts, portions
 from wharf.llm.encoding import encoder, tokenizer_file
 from wharf.session import run_token, scratch_dir
 
@@ -24,7 +24,7 @@ LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",
     "compression": "zstd",
 }
-ROWS_A_BATCH = 500
+BYTES_A_BATCH = 4_000_000  # of text that is encoded at once
 
 
 def write_tokens(
@@ -52,22 +52,11 @@ def write_tokens(
     """
 
     def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, end_id.to_bytes(4, "little")
-
-        def batch() -> pa.RecordBatch:
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.diff(ends).astype(np.int64)), tokens], names)
-
-        keys, ids = [], []
-        for key, text in rows(batches):
-            keys.append(key)
-            ids.append(encode(text) + end)
-            if len(keys) == ROWS_A_BATCH:
-                yield batch()
-                keys, ids = [], []
-        if keys:
-            yield batch()
+        for batch in portions(batches, BYTES_A_BATCH):
+            ids, bounds = encoder(tokenizer).encode_all(batch.column("text"))
+            ends = (bounds + np.arange(len(bounds))).astype(np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.insert(ids, bounds[1:], end_id).view("<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(ends).astype(np.int64)), tokens], names)
 
     names = ["id", "n_tokens", "tokens"]
     texts = keyed_texts(df, id_col, text_col)
