@@ -74,6 +74,20 @@ def test_packing_holds_every_id_once_without_padding(docs, empty):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_packing_encodes_many_texts_at_once(monkeypatch):
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json"))
+    looked_up = []
+    monkeypatch.setattr(encoder, "_prepare", lambda pieces, prepare=encoder._prepare: (looked_up.append(pieces), prepare(pieces)))
+    cut = packing.cut(pa.RecordBatch.from_pydict({"id": range(51), "text": [PROSE] * 50 + [""]}), encoder, 64, 0).to_pylist()
+    own = encoder.encode(PROSE) + bytes(4)
+    assert len(looked_up) == 2  # once for the batch, once for the line above
+    for i in range(51):
+        rows = [r for r in cut if r["id"] == i]
+        assert b"".join(r["ids"] for r in rows) == (own if i < 50 else bytes(4))
+        assert [r["start"] for r in rows] == [sum(q["length"] for q in rows[:k]) for k in range(len(rows))]
+        assert {r["doc_tokens"] for r in rows} == {sum(r["length"] for r in rows)}
+
+
 def test_token_files_round_trip_in_order(spark, docs, empty, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     for delta in (False, True):

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm.corpus import documents, keyed_texts, rows
-from wharf.llm.encoding import encoder, tokenizer_file
+from wharf.llm.corpus import documents, keyed_texts, portions
+from wharf.llm.encoding import Encoder, encoder, tokenizer_file
 
 LONGEST = 1024
 END_ID = 0
 ID_BYTES = 4
-ROWS_A_BATCH = 2000
+BYTES_A_BATCH = 4_000_000  # of text that is encoded at once
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:
@@ -23,6 +25,25 @@ def binary_lengths(n: int, longest: int) -> list[int]:
     return [longest] * (n // longest) + [1 << b for b in reversed(range(rest.bit_length())) if rest >> b & 1]
 
 
+def cut(texts: pa.RecordBatch, encoder: Encoder, longest: int, end_id: int) -> pa.RecordBatch:
+    """The pieces of many texts, which are encoded together: one row for each, as in :func:`pack`."""
+    ids, bounds = encoder.encode_all(texts.column("text"))
+    totals = np.diff(bounds) + 1
+    lengths = [binary_lengths(n, longest) for n in totals.tolist()]
+    rows = np.repeat(np.arange(len(lengths)), list(map(len, lengths)))
+    # Pieces follow each other without gaps, so all of them share one buffer.
+    ends = np.cumsum([0, *chain.from_iterable(lengths)])
+    buffers = [None, pa.py_buffer((ends * ID_BYTES).astype(np.int32)), pa.py_buffer(np.insert(ids, bounds[1:], end_id))]
+    starts = ends[:-1] - (np.cumsum(totals) - totals)[rows]
+    return pa.RecordBatch.from_pydict({
+        "id": texts.column("id").take(pa.array(rows)),
+        "start": starts,
+        "length": np.diff(ends),
+        "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+        "doc_tokens": totals[rows],
+    })
+
+
 def pack(
     df: DataFrame,
     tokenizer: str,
@@ -50,27 +71,14 @@ def pack(
     if longest & (longest - 1) or longest < 1:
         raise ValueError("longest must be a power of two")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
-        end = end_id.to_bytes(ID_BYTES, "little")
-        found: list[tuple] = []
-        for key, text in rows(batches):
-            ids = encode(text) + end
-            total, start = len(ids) // ID_BYTES, 0
-            for length in binary_lengths(total, longest):
-                found.append((key, start, length, ids[start * ID_BYTES : (start + length) * ID_BYTES], total))
-                start += length
-                if len(found) == ROWS_A_BATCH:
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names)
-                    found = []
-        if found:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names)
-
-    names = ["id", "start", "length", "ids", "doc_tokens"]
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, BYTES_A_BATCH):
+            yield cut(batch, encoder(tokenizer), longest, end_id)
+
     texts = keyed_texts(df, id_col, text_col)
     schema = f"id {texts.schema['id'].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long"
     return (
-        texts.mapInArrow(cut, schema)
+        texts.mapInArrow(cut_all, schema)
         .withColumnRenamed("id", id_col)
         .withColumn("sequence_id", F.monotonically_increasing_id())
     )
