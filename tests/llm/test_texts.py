@@ -228,6 +228,23 @@ def test_pieces_equal_the_model_and_decode(spark, small, docs, empty):
     assert pieces.encode(empty, path).count() == 0
 
 
+def test_pieces_of_many_texts_are_encoded_once(monkeypatch):
+    model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    # Made up for this test: spaces, and the character that spells them, at either end and in a row.
+    odd = ["", " ", "  ", " a", "a ", "a  b", "a   b", "▁", " ▁ a▁ b ▁▁c▁", " \n x  \n", "\0 é🧿  y", *filter(None, TEXTS)]
+    encoded = []
+    whole = model.encode
+    expected = [[whole(text) for text in texts] for texts in (odd, [PROSE] * 50, [])]
+    monkeypatch.setattr(model, "encode", lambda names, **options: (encoded.extend(names), whole(names, **options))[1])
+    for texts, ids in zip((odd, [PROSE] * 50, []), expected, strict=True):
+        encoded.clear()
+        found = pieces.model_ids(model, pa.array(texts, pa.string())).to_pylist()
+        assert [np.frombuffer(own, "<u4").tolist() for own in found] == ids
+        assert len(encoded) == len(set(encoded)) and (texts == odd or len(encoded) <= len(set(PROSE.split(" "))))
+    monkeypatch.setattr(pieces, "reads_parts", lambda model: False)
+    assert [np.frombuffer(own, "<u4").tolist() for own in pieces.model_ids(model, pa.array(odd)).to_pylist()] == expected[0]
+
+
 def test_segmentations_are_the_likeliest():
     path = tokenizer_file("piece_bpe_32k.model")
     model = SentencePieceProcessor(model_file=path)

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from itertools import chain, pairwise
 from math import inf
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from wharf.llm.corpus import documents, keyed_texts, slices
+from wharf.llm.corpus import documents, keyed_texts, portions, slices
 from wharf.llm.encoding import tokenizer_file
 from wharf.llm.storage import store
 
@@ -26,6 +28,8 @@ SPACE = "▁"
 REMEMBERED = 500_000
 # Longer words are segmented one by one.
 TOGETHER = 40
+ID_BYTES = 4
+BYTES_A_BATCH = 4_000_000  # of text that is encoded at once
 
 
 class Segmenter:
@@ -64,10 +68,6 @@ class Segmenter:
         self.older: dict[str, tuple[float, float, bytes]] = {}
         self.searched: dict[str, list[tuple[float, bytes]]] = {}
 
-    def words_of(self, text: str) -> list[str]:
-        """The words of a text with the spaces before them; the model puts one before the text."""
-        return self.word.findall(SPACE + text.replace(" ", SPACE)) if text else []
-
     def spell(self, character: str) -> None:
         """Make a piece of a character that has none, out of its bytes."""
         spelt = character.encode()
@@ -127,10 +127,9 @@ class Segmenter:
 
     def learn_together(self, words: list[str]) -> Iterator[tuple[str, tuple[float, float, bytes]]]:
         """Every word and what :meth:`learn` finds for it, thousands of words of like length at a time."""
-        yield from ((word, self.learn(word)) for word in words if len(word) > TOGETHER)
         short = sorted((word for word in words if len(word) <= TOGETHER), key=len, reverse=True)
-        for start in range(0, len(short), 4000):
-            yield from self.forward(short[start : start + 4000])
+        passes = (self.forward(short[start : start + 4000]) for start in range(0, len(short), 4000))
+        return chain(((word, self.learn(word)) for word in words if len(word) > TOGETHER), chain.from_iterable(passes))
 
     def forward(self, short: list[str]) -> Iterator[tuple[str, tuple[float, float, bytes]]]:
         """One Viterbi pass over words, the longest first."""
@@ -172,9 +171,13 @@ class Segmenter:
             ids[row, begin[row]] = self.node_ids[piece >> 8]
             end = end - (piece & 255)
             row, end = row[end > 0], end[end > 0]
-        written, width = ids.tobytes(), 4 * longest
-        for i, (word, cost, margin, skip, odd) in enumerate(zip(short, least.tolist(), margins.tolist(), begin.tolist(), spelt.tolist(), strict=True)):
-            yield word, self.learn(word) if odd else (cost, margin, written[i * width + 4 * skip : (i + 1) * width])
+        written, width = ids.tobytes(), ID_BYTES * longest
+        starts = (every * width + ID_BYTES * begin).tolist()
+        found = [written[start:end] for start, end in zip(starts, range(width, len(written) + 1, width), strict=True)]
+        learnt = list(zip(least.tolist(), margins.tolist(), found, strict=True))
+        for i in np.flatnonzero(spelt).tolist():
+            learnt[i] = self.learn(short[i])
+        return zip(short, learnt, strict=True)
 
     def prepare(self, words: set[str]) -> None:
         """Learn the words that are not remembered.
@@ -198,34 +201,87 @@ class Segmenter:
         return self.searched[word]
 
     def segment(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
-        """Scores and ids of each text's best segmentations."""
-        split = [self.words_of(text) for text in texts]
-        self.prepare(set().union(*split))
-        return [self.best_of(words) for words in split]
-
-    def best_of(self, words: list[str]) -> list[tuple[float, bytes]]:
-        """The best segmentations of a text of known words.
+        """Scores and ids of each text's best segmentations.
 
         The next best texts change only words whose second way costs least more
         than their first, so only these few are searched.
         """
+        names, places, bounds = parts(pa.array(texts, pa.string()))
+        split = [self.word.findall(SPACE + name) if name else [] for name in names]
+        words = list(chain.from_iterable(split))
         if not words:
-            return [(0.0, b"")]
+            return [[(0.0, b"")] for _ in texts]
+        self.prepare(set(words))
         costs, margins, ids = zip(*map(self.known.__getitem__, words), strict=True)
-        total, parts = sum(costs), list(ids)
-        choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
-        for margin, at in nsmallest(self.best - 1, zip(margins, range(len(words)), strict=True)):
-            if margin < inf:
-                ways = [(cost - costs[at], way) for cost, way in self.ways(words[at])]
-                both = ((more + m, chosen | {at: way}) for more, chosen in choices for m, way in ways)
-                choices = nsmallest(self.best, both, key=itemgetter(0))
+        # From the words of each distinct part to the words of each text.
+        ends = np.cumsum([0, *map(len, split)])
+        spread = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.arange(len(words)))).take(pa.array(places))
+        at, bounds = np.array(spread.flatten()), np.cumsum([0, *np.diff(ends)[places]])[bounds]
+        costs, margins = np.array(costs)[at], np.array(margins)[at]
+        ends, written = placed(ids, at)
         found = []
-        for more, chosen in choices:
-            for at, way in chosen.items():
-                parts[at] = way
-            found.append((-total - more, b"".join(parts)))
+        for start, end in pairwise(bounds.tolist()):
+            few = start + np.argsort(margins[start:end], kind="stable")[: self.best - 1]
+            ways = [(i, costs[i], self.ways(words[at[i]])) for i in few.tolist() if margins[i] < inf]
+            total = sum(costs[start:end].tolist())
+            found.append([(-total - more, self.joined(written, ends, start, end, chosen)) for more, chosen in self.cheapest(ways)])
         return found
 
+    def cheapest(self, words: list[tuple[int, float, list[tuple[float, bytes]]]]) -> list[tuple[float, dict[int, bytes]]]:
+        """The best joint choices of ways for a few words, given by place, least cost and ways, and what each costs more."""
+        choices: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+        for place, least, ways in words:
+            both = ((more + (cost - least), chosen | {place: way}) for more, chosen in choices for cost, way in ways)
+            choices = nsmallest(self.best, both, key=itemgetter(0))
+        return choices
+
+    @staticmethod
+    def joined(written: memoryview, ends: np.ndarray, start: int, end: int, chosen: dict[int, bytes]) -> bytes:
+        """The ids of the words from ``start`` to ``end``, some of them replaced by the ``chosen`` ones."""
+        found, done = [], ends[start]
+        for place in sorted(chosen):
+            found += written[done : ends[place]], chosen[place]
+            done = ends[place + 1]
+        return b"".join([*found, written[done : ends[end]]])
+
+
+def parts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct parts of texts between single spaces, each text's parts among them, and the bounds of each text.
+
+    The model reads a part as if a space stood before it, and pieces hold spaces at
+    their start only, so none crosses parts. Other spaces stay within a part, in the
+    model's own spelling.
+    """
+    for spaces in ("  ", f"{SPACE} "):
+        texts = pc.replace_substring(texts, spaces, 2 * SPACE)
+    if pc.any(pc.or_(pc.starts_with(texts, " "), pc.ends_with(texts, " "))).as_py():
+        texts = pc.replace_substring_regex(texts, r"\A | \z", SPACE)
+    split = pc.split_pattern(texts, " ")
+    coded = split.values.dictionary_encode()
+    return coded.dictionary.to_pylist(), np.array(coded.indices), np.array(split.offsets)
+
+
+@lru_cache(maxsize=1)
+def reads_parts(model: SentencePieceProcessor) -> bool:
+    """Whether a model's ids of a text are those of its :func:`parts`: it only respells spaces, which begin its pieces."""
+    spaces_and_ligature = " \ufb01  b\t "
+    names = map(model.id_to_piece, range(model.get_piece_size()))
+    return model.normalize(spaces_and_ligature) == SPACE + spaces_and_ligature.replace(" ", SPACE) and not any(SPACE in name.lstrip(SPACE) for name in names)
+
+
+def placed(ids: Iterable[bytes], places: np.ndarray) -> tuple[np.ndarray, memoryview]:
+    """The ids at each place, one after another, and where each place's begin and end."""
+    found = pa.array(ids, pa.large_binary()).take(pa.array(places))
+    return np.frombuffer(found.buffers()[1], np.int64, len(places) + 1), memoryview(found.buffers()[2] or b"")
+
+
+def model_ids(model: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
+    """The model's ids of each text; where the model allows it, every distinct part of the texts is encoded once."""
+    names, places, bounds = parts(texts) if reads_parts(model) else (texts.to_pylist(), np.arange(len(texts)), np.arange(len(texts) + 1))
+    found = (array("I", ids).tobytes() for ids in model.encode(names, num_threads=1))
+    ends, written = placed(found, places)
+    return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends[bounds].astype(np.int32)), pa.py_buffer(written)])
+
 
 @lru_cache(maxsize=1)
 def processor(path: str) -> SentencePieceProcessor:
@@ -273,14 +329,13 @@ def encode(df: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "t
     """
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 200):
-            found = [np.array(processor(model).encode(text, num_threads=1), "<u4").tobytes() for text in batch.column("text").to_pylist()]
-            yield batch.append_column("ids", pa.array(found, pa.binary()))
+        for batch in portions(batches, BYTES_A_BATCH):
+            yield batch.append_column("ids", model_ids(processor(model), batch.column("text")))
 
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment = segmenter(model, costs.value, best).segment
         kind = pa.list_(pa.struct([("score", pa.float64()), ("ids", pa.binary())]))
-        for batch in slices(batches, 500):
+        for batch in portions(batches, BYTES_A_BATCH):
             found = [[{"score": s, "ids": i} for s, i in ways] for ways in segment(batch.column("text").to_pylist())]
             yield batch.drop_columns(["text"]).append_column("segmentations", pa.array(found, kind))
 
