@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -275,6 +277,27 @@ def test_segmentations_are_the_likeliest():
     assert segmenter.segment([]) == [] and segmenter.segment(["", "a"])[0] == [(0.0, b"")]
 
 
+def test_remembered_words_take_little_memory(monkeypatch):
+    model = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    costs = np.random.default_rng(5).uniform(1, 9, model.get_piece_size())
+    segmenter = pieces.Segmenter(model, costs)
+    segmenter.segment(["the mill"])
+    # Made up for this test: 30,000 words that occur once.
+    texts = [" ".join(f"mill{i}" for i in range(start, start + 1000)) for start in range(0, 30_000, 1000)]
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    found = segmenter.segment(texts)[:2]
+    gc.collect()
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 120 * 30_000
+
+    monkeypatch.setattr(pieces, "REMEMBERED", 1500)
+    forgetful = pieces.Segmenter(model, costs)
+    assert [forgetful.segment([text])[0] for text in (*texts[:2], texts[0])] == [*found, found[0]]
+    assert len(forgetful.known) <= 1500
+
+
 def test_toxicity_separates_held_out_texts_and_tolerates_insertions(docs, empty):
     # Made up for this test: harmless nonsense words stand for insults.
     insults = ["blorfig", "snarkle", "grumpot", "wizzock"]

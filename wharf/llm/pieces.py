@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain, pairwise
@@ -28,6 +28,7 @@ SPACE = "▁"
 REMEMBERED = 500_000
 # Longer words are segmented one by one.
 TOGETHER = 40
+WORDS_A_PASS = 8000
 ID_BYTES = 4
 BYTES_A_BATCH = 4_000_000  # of text that is encoded at once
 
@@ -55,6 +56,8 @@ class Segmenter:
         # between these are segmented one by one.
         letters = re.escape("".join(set("".join(names)) - {SPACE}))
         self.word = re.compile(f"{SPACE}*[{letters}]+|{SPACE}+|.", re.DOTALL)
+        # Finds parts of a text, without the space in front, that are empty or more than one word.
+        self.not_one_word = f"\\A\\z|[^{letters}]"
         # The same pieces as a tree of characters, for many words at a time. An edge is its upper node and a character.
         nodes = {"": 0} | {name: i for i, name in enumerate(self.costs, 1)}
         edges = np.array([nodes[name[:-1]] << 21 | ord(name[-1]) for name in self.costs])
@@ -64,8 +67,7 @@ class Segmenter:
         self.node_ids = np.zeros(len(nodes), "<u4")
         self.node_ids[[nodes[name] for name in names]] = plain
         self.without_piece = np.array([ord(c) for c in set("".join(names)).difference(self.ids)], np.uint32)
-        self.known: dict[str, tuple[float, float, bytes]] = {}
-        self.older: dict[str, tuple[float, float, bytes]] = {}
+        self.known = learnt_words({})
         self.searched: dict[str, list[tuple[float, bytes]]] = {}
 
     def spell(self, character: str) -> None:
@@ -128,7 +130,7 @@ class Segmenter:
     def learn_together(self, words: list[str]) -> Iterator[tuple[str, tuple[float, float, bytes]]]:
         """Every word and what :meth:`learn` finds for it, thousands of words of like length at a time."""
         short = sorted((word for word in words if len(word) <= TOGETHER), key=len, reverse=True)
-        passes = (self.forward(short[start : start + 4000]) for start in range(0, len(short), 4000))
+        passes = (self.forward(short[start : start + WORDS_A_PASS]) for start in range(0, len(short), WORDS_A_PASS))
         return chain(((word, self.learn(word)) for word in words if len(word) > TOGETHER), chain.from_iterable(passes))
 
     def forward(self, short: list[str]) -> Iterator[tuple[str, tuple[float, float, bytes]]]:
@@ -179,18 +181,21 @@ class Segmenter:
             learnt[i] = self.learn(short[i])
         return zip(short, learnt, strict=True)
 
-    def prepare(self, words: set[str]) -> None:
-        """Learn the words that are not remembered.
+    def look_up(self, words: pa.Array) -> pa.Table:
+        """What is known of each of the words; those that are not remembered are learnt.
 
-        When the newer half of the memory is full the older one goes, save for words met again.
+        When the memory is full, only the words asked for stay.
         """
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED // 2:
-            self.older, self.known = self.known, {}
-            new = words
-        met = new.intersection(self.older)
-        self.known.update((word, self.older[word]) for word in met)
-        self.known.update(self.learn_together(list(new - met)))
+        at = pc.index_in(words, self.known["word"])
+        if at.null_count:
+            new = words.filter(at.is_null()).unique()
+            if len(self.known) + len(new) > REMEMBERED:
+                self.known = self.known.take(at.drop_null().unique())
+                at = pc.index_in(words, self.known["word"])
+            found = learnt_words(dict(self.learn_together(plain_list(new))))
+            at = pc.coalesce(at, pc.add(pc.index_in(words, found["word"]), len(self.known)))
+            self.known = pa.concat_tables([self.known, found]).combine_chunks()
+        return self.known.take(at)
 
     def ways(self, word: str) -> list[tuple[float, bytes]]:
         """The best segmentations of a word that may change in a text."""
@@ -200,6 +205,20 @@ class Segmenter:
             self.searched[word] = self.search(word, self.least_costs(word)[0], self.best)
         return self.searched[word]
 
+    def split(self, names: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The words of parts of texts, the places of each part's words among them, and the bounds of each part."""
+        several = pc.match_substring_regex(names, self.not_one_word)
+        odd = [self.word.findall(SPACE + name) if name else [] for name in plain_list(names.filter(several))]
+        single = pc.binary_join_element_wise(SPACE, names.filter(pc.invert(several)), "").cast(pa.large_string())
+        several = several.to_numpy(zero_copy_only=False)
+        sizes = np.ones(len(names), np.int64)
+        sizes[several] = [len(words) for words in odd]
+        order = np.empty(sizes.sum(), np.int64)
+        in_odd = np.repeat(several, sizes)
+        order[~in_odd] = np.arange(len(single))
+        order[in_odd] = np.arange(len(single), len(order))
+        return pa.concat_arrays([single, pa.array(chain.from_iterable(odd), pa.large_string())]), order, np.append(0, np.cumsum(sizes))
+
     def segment(self, texts: list[str]) -> list[list[tuple[float, bytes]]]:
         """Scores and ids of each text's best segmentations.
 
@@ -207,22 +226,19 @@ class Segmenter:
         than their first, so only these few are searched.
         """
         names, places, bounds = parts(pa.array(texts, pa.string()))
-        split = [self.word.findall(SPACE + name) if name else [] for name in names]
-        words = list(chain.from_iterable(split))
-        if not words:
+        words, order, ends = self.split(names)
+        if not len(words):
             return [[(0.0, b"")] for _ in texts]
-        self.prepare(set(words))
-        costs, margins, ids = zip(*map(self.known.__getitem__, words), strict=True)
+        known = self.look_up(words)
         # From the words of each distinct part to the words of each text.
-        ends = np.cumsum([0, *map(len, split)])
-        spread = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.arange(len(words)))).take(pa.array(places))
+        spread = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(order)).take(pa.array(places))
         at, bounds = np.array(spread.flatten()), np.cumsum([0, *np.diff(ends)[places]])[bounds]
-        costs, margins = np.array(costs)[at], np.array(margins)[at]
-        ends, written = placed(ids, at)
+        costs, margins = known["cost"].to_numpy()[at], known["margin"].to_numpy()[at]
+        ends, written = placed(known["ids"].combine_chunks(), at)
         found = []
         for start, end in pairwise(bounds.tolist()):
             few = start + np.argsort(margins[start:end], kind="stable")[: self.best - 1]
-            ways = [(i, costs[i], self.ways(words[at[i]])) for i in few.tolist() if margins[i] < inf]
+            ways = [(i, costs[i], self.ways(words[at[i]].as_py())) for i in few.tolist() if margins[i] < inf]
             total = sum(costs[start:end].tolist())
             found.append([(-total - more, self.joined(written, ends, start, end, chosen)) for more, chosen in self.cheapest(ways)])
         return found
@@ -245,7 +261,19 @@ class Segmenter:
         return b"".join([*found, written[done : ends[end]]])
 
 
-def parts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+def plain_list(texts: pa.Array) -> list[str]:
+    """The strings of an array without nulls."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def learnt_words(found: dict[str, tuple[float, float, bytes]]) -> pa.Table:
+    """Words and what :meth:`Segmenter.learn` finds for them, in columns, which take a fraction of the memory of objects."""
+    costs, margins, ids = zip(*found.values(), strict=True) if found else ((), (), ())
+    kinds = {"word": pa.large_string(), "cost": pa.float64(), "margin": pa.float64(), "ids": pa.large_binary()}
+    return pa.table([list(found), costs, margins, ids], pa.schema(kinds.items()))
+
+
+def parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct parts of texts between single spaces, each text's parts among them, and the bounds of each text.
 
     The model reads a part as if a space stood before it, and pieces hold spaces at
@@ -258,7 +286,7 @@ def parts(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         texts = pc.replace_substring_regex(texts, r"\A | \z", SPACE)
     split = pc.split_pattern(texts, " ")
     coded = split.values.dictionary_encode()
-    return coded.dictionary.to_pylist(), np.array(coded.indices), np.array(split.offsets)
+    return coded.dictionary, np.array(coded.indices), np.array(split.offsets)
 
 
 @lru_cache(maxsize=1)
@@ -269,17 +297,17 @@ def reads_parts(model: SentencePieceProcessor) -> bool:
     return model.normalize(spaces_and_ligature) == SPACE + spaces_and_ligature.replace(" ", SPACE) and not any(SPACE in name.lstrip(SPACE) for name in names)
 
 
-def placed(ids: Iterable[bytes], places: np.ndarray) -> tuple[np.ndarray, memoryview]:
+def placed(ids: pa.Array, places: np.ndarray) -> tuple[np.ndarray, memoryview]:
     """The ids at each place, one after another, and where each place's begin and end."""
-    found = pa.array(ids, pa.large_binary()).take(pa.array(places))
+    found = ids.take(pa.array(places))
     return np.frombuffer(found.buffers()[1], np.int64, len(places) + 1), memoryview(found.buffers()[2] or b"")
 
 
 def model_ids(model: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
     """The model's ids of each text; where the model allows it, every distinct part of the texts is encoded once."""
-    names, places, bounds = parts(texts) if reads_parts(model) else (texts.to_pylist(), np.arange(len(texts)), np.arange(len(texts) + 1))
-    found = (array("I", ids).tobytes() for ids in model.encode(names, num_threads=1))
-    ends, written = placed(found, places)
+    names, places, bounds = parts(texts) if reads_parts(model) else (texts, np.arange(len(texts)), np.arange(len(texts) + 1))
+    found = (array("I", ids).tobytes() for ids in model.encode(plain_list(names), num_threads=1))
+    ends, written = placed(pa.array(found, pa.large_binary()), places)
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends[bounds].astype(np.int32)), pa.py_buffer(written)])
 
 
