@@ -7,7 +7,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from math import inf
 from operator import itemgetter
 
@@ -192,7 +192,7 @@ class Segmenter:
             if len(self.known) + len(new) > REMEMBERED:
                 self.known = self.known.take(at.drop_null().unique())
                 at = pc.index_in(words, self.known["word"])
-            found = learnt_words(dict(self.learn_together(plain_list(new))))
+            found = pa.concat_tables(learnt_words(dict(some)) for some in batched(self.learn_together(plain_list(new)), WORDS_A_PASS))
             at = pc.coalesce(at, pc.add(pc.index_in(words, found["word"]), len(self.known)))
             self.known = pa.concat_tables([self.known, found]).combine_chunks()
         return self.known.take(at)
@@ -306,7 +306,8 @@ def placed(ids: pa.Array, places: np.ndarray) -> tuple[np.ndarray, memoryview]:
 def model_ids(model: SentencePieceProcessor, texts: pa.Array) -> pa.Array:
     """The model's ids of each text; where the model allows it, every distinct part of the texts is encoded once."""
     names, places, bounds = parts(texts) if reads_parts(model) else (texts, np.arange(len(texts)), np.arange(len(texts) + 1))
-    found = (array("I", ids).tobytes() for ids in model.encode(plain_list(names), num_threads=1))
+    some = (plain_list(names[start : start + WORDS_A_PASS]) for start in range(0, len(names), WORDS_A_PASS))
+    found = (array("I", ids).tobytes() for few in some for ids in model.encode(few, num_threads=1))
     ends, written = placed(pa.array(found, pa.large_binary()), places)
     return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends[bounds].astype(np.int32)), pa.py_buffer(written)])
 
